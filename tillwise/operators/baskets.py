@@ -165,7 +165,7 @@ def itemsets_apriori(
 
 
 def _mask_has(mask: Column, i: Column) -> Column:
-    return F.shiftright(mask, i).bitwiseAND(F.lit(1)) == F.lit(1)
+    return F.getbit(mask, i) == F.lit(1)
 
 
 def rule_candidates(itemsets: DataFrame) -> DataFrame:
@@ -177,7 +177,7 @@ def rule_candidates(itemsets: DataFrame) -> DataFrame:
     multi = itemsets.where((F.col("size") >= 2) & (F.col("size") <= MAX_RULE_ITEMS))
     masks = multi.select(
         "items", "support",
-        F.explode(F.sequence(F.lit(1), F.shiftleft(F.lit(1), F.col("size")) - 2)).alias("mask"),
+        F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.col("size")).cast("int") - 2)).alias("mask"),
     )
     return masks.select(
         F.filter("items", lambda x, i: _mask_has(F.col("mask"), i)).alias("antecedents"),

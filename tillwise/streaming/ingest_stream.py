@@ -15,14 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.session import new_work_folder
 from tillwise.sources import ingest
-from tillwise.sources.tables import RECEIPT_LINES_SCHEMA, RETAIL_LINES_SCHEMA, table_path
+from tillwise.sources.tables import RECEIPT_LINES_SCHEMA, RETAIL_LINES_SCHEMA
 
 
 def _start(
     spark: SparkSession, source: str, schema, validate, typed_cols, out_folder: str,
-    available_now: bool, max_files_per_trigger: int | None,
+    available_now: bool, max_files_per_trigger: int | None, file_glob: str | None = None,
 ) -> list[StreamingQuery]:
     reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     validated = validate(reader.parquet(source))
@@ -46,7 +48,7 @@ def _start(
 
 def start_retail_ingest(
     spark: SparkSession, source: str, out_folder: str, available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, file_glob: str | None = None,
 ) -> list[StreamingQuery]:
     """Start ingesting retail line files from ``source`` into ``out_folder``/typed and /quarantine.
 
@@ -54,16 +56,16 @@ def start_retail_ingest(
     the order they arrived; late lines are accepted like any other.
     """
     return _start(spark, source, RETAIL_LINES_SCHEMA, ingest.validate_retail_lines,
-                  ingest.RETAIL_TYPED_COLUMNS, out_folder, available_now, max_files_per_trigger)
+                  ingest.RETAIL_TYPED_COLUMNS, out_folder, available_now, max_files_per_trigger, file_glob)
 
 
 def start_receipt_ingest(
     spark: SparkSession, source: str, out_folder: str, available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, file_glob: str | None = None,
 ) -> list[StreamingQuery]:
     """Start ingesting receipt line files from ``source`` into ``out_folder``/typed and /quarantine."""
     return _start(spark, source, RECEIPT_LINES_SCHEMA, ingest.validate_receipt_lines,
-                  ingest.RECEIPT_TYPED_COLUMNS, out_folder, available_now, max_files_per_trigger)
+                  ingest.RECEIPT_TYPED_COLUMNS, out_folder, available_now, max_files_per_trigger, file_glob)
 
 
 def run_to_completion(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
@@ -85,12 +87,12 @@ def read_quarantine(spark: SparkSession, out_folder: str) -> DataFrame:
 def stream_retail_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the retail lines table as a stream until caught up; returns the typed table."""
     out = new_work_folder(spark, "retail-stream")
-    run_to_completion(start_retail_ingest(spark, table_path(tables_dir, "retail_lines"), out))
+    run_to_completion(start_retail_ingest(spark, tables_dir, out, file_glob="retail_lines.parquet"))
     return read_typed(spark, out).select(*ingest.RETAIL_TYPED_COLUMNS)
 
 
 def stream_receipt_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the receipt lines table as a stream until caught up; returns the typed table."""
     out = new_work_folder(spark, "receipt-stream")
-    run_to_completion(start_receipt_ingest(spark, table_path(tables_dir, "receipt_lines"), out))
+    run_to_completion(start_receipt_ingest(spark, tables_dir, out, file_glob="receipt_lines.parquet"))
     return read_typed(spark, out).select(*ingest.RECEIPT_TYPED_COLUMNS)
