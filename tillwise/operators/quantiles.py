@@ -38,20 +38,21 @@ def _positions(n: int, probs: list[float]) -> list[tuple[int, int, float]]:
     return out
 
 
-def _order_statistics(df: DataFrame, col: str, n: int, ranks: list[int]) -> dict[int, float]:
+def _order_statistics(df: DataFrame, col: str, n: int, distinct: int, ranks: list[int]) -> dict[int, float]:
     """Exact values at the given 0-based ranks of the non-null values of ``col``."""
     c = F.col(col)
     result: dict[int, float] = {}
-    # Per rank: lower bound (inclusive), upper bound (inclusive), rows strictly below lower.
-    state = {r: [None, None, 0, n] for r in ranks}  # lo, hi, below, size of bracket
+    # Per rank: lower and upper bound (inclusive), rows below the lower bound, rows in
+    # the bracket and (estimated) distinct values in it.
+    state = {r: [None, None, 0, n, distinct] for r in ranks}
     for _ in range(_MAX_ROUNDS):
         pending = [r for r in ranks if r not in result]
         if not pending:
             break
         # Collect brackets that are small enough.
-        small = [r for r in pending if state[r][3] <= BRACKET_LIMIT]
+        small = [r for r in pending if state[r][4] <= 0.8 * BRACKET_LIMIT]
         for r in small:
-            lo, hi, below, _size = state[r]
+            lo, hi, below, _size, _distinct = state[r]
             cond = c.isNotNull()
             if lo is not None:
                 cond = cond & (c >= F.lit(lo))
@@ -72,10 +73,9 @@ def _order_statistics(df: DataFrame, col: str, n: int, ranks: list[int]) -> dict
         if not pending:
             break
         # Narrow the wide brackets with one sketch pass, then count them in one pass.
-        qs: list[float] = []
         sketch_cols = []
         for r in pending:
-            lo, hi, below, size = state[r]
+            lo, hi, below, size, _distinct = state[r]
             local = r - below
             margin = 2.0 * size / SKETCH_ACCURACY + 1.0
             q_lo = max(0.0, (local - margin) / size)
@@ -88,7 +88,6 @@ def _order_statistics(df: DataFrame, col: str, n: int, ranks: list[int]) -> dict
             sketch_cols.append(
                 F.percentile_approx(within, [q_lo, q_hi], SKETCH_ACCURACY).alias(f"s{r}")
             )
-            qs.append(local)
         sk = df.agg(*sketch_cols).first()
         count_cols = []
         for r in pending:
@@ -96,11 +95,14 @@ def _order_statistics(df: DataFrame, col: str, n: int, ranks: list[int]) -> dict
             state[r][0] = new_lo
             state[r][1] = new_hi
             count_cols.append(F.count_if(c < F.lit(new_lo)).alias(f"b{r}"))
-            count_cols.append(F.count_if((c >= F.lit(new_lo)) & (c <= F.lit(new_hi))).alias(f"m{r}"))
+            inside = (c >= F.lit(new_lo)) & (c <= F.lit(new_hi))
+            count_cols.append(F.count_if(inside).alias(f"m{r}"))
+            count_cols.append(F.approx_count_distinct(F.when(inside, c), 0.05).alias(f"d{r}"))
         ct = df.agg(*count_cols).first()
         for r in pending:
             state[r][2] = ct[f"b{r}"]
             state[r][3] = ct[f"m{r}"]
+            state[r][4] = ct[f"d{r}"]
             if state[r][0] == state[r][1]:
                 result[r] = float(state[r][0])
     missing = [r for r in ranks if r not in result]
@@ -133,6 +135,6 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[
         elif c not in out:
             pos = _positions(n, list(probs))
             ranks = sorted({k for k0, k1, _ in pos for k in (k0, k1)})
-            values = _order_statistics(clean, c, n, ranks)
+            values = _order_statistics(clean, c, n, stats[f"d_{c}"], ranks)
             out[c] = [values[k0] + frac * (values[k1] - values[k0]) for k0, k1, frac in pos]
     return out
