@@ -34,7 +34,12 @@ CSV_OPTIONS = {
     "emptyValue": '""',
     "lineSep": "\n",
 }
-READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "inferSchema": "false"}
+# Reading: an unquoted empty field is null; a quoted empty field ("") first reads as
+# a control-character marker, which no stored text contains, and becomes "" again.
+EMPTY_MARKER = "\u0001empty\u0001"
+READ_OPTIONS = {
+    **CSV_OPTIONS, "emptyValue": EMPTY_MARKER, "multiLine": "true", "mode": "FAILFAST", "inferSchema": "false",
+}
 COMMIT_SCHEMA = "version string, rows bigint, committed_at_ms bigint"
 
 
@@ -108,7 +113,7 @@ def read_snapshot(spark: SparkSession, folder: str, schema: T.StructType) -> Dat
         if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
             cols.append(F.from_json(c, f.dataType).alias(f.name))
         elif isinstance(f.dataType, T.StringType):
-            cols.append(c.alias(f.name))
+            cols.append(F.when(c == F.lit(EMPTY_MARKER), F.lit("")).otherwise(c).alias(f.name))
         else:
             cols.append(c.cast(f.dataType).alias(f.name))
     df = raw.select(*cols)
