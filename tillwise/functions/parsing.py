@@ -1,9 +1,9 @@
 """Parsing of the raw text columns into typed values.
 
-All parsers are native Spark expressions (regular expressions and
-``try_make_timestamp_ntz``), so they stay inside whole-stage code generation.
-Each comes in a lenient form, which yields null for text it cannot read (used by
-ingestion to route rows to a quarantine), and a strict form, which fails the job.
+All parsers are native Spark expressions built on Spark's own datetime parser, so
+they stay inside whole-stage code generation. Each comes in a lenient form, which
+yields null for text it cannot read (used by ingestion to route rows to a
+quarantine), and a strict form, which fails the job.
 """
 
 from __future__ import annotations
@@ -11,29 +11,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Retail invoice time: month/day/two-digit-year hour:minute, fields unpadded or padded.
-RETAIL_TS_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2}) (\d{1,2}):(\d{2})$"
-# Two-digit years below this pivot are 20xx, the others 19xx (the POSIX convention).
-TWO_DIGIT_YEAR_PIVOT = 69
+# Retail invoice time: month/day/two-digit-year hour:minute, fields padded or not.
+RETAIL_TS_FORMAT = "M/d/yy H:mm"
+# Spark reads two-digit years as 2000-2099; from this year on they mean 1969-1999
+# (the POSIX convention: 00-68 are 20xx, 69-99 are 19xx).
+TWO_DIGIT_YEAR_ROLLBACK = 2069
 
 # Receipt time formats, tried in this order; no text matches two of them.
-RECEIPT_TS_DATETIME = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{2}):(\d{2})$"  # yyyy-MM-dd HH:mm:ss
-RECEIPT_TS_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"  # yyyy-MM-dd, midnight
-RECEIPT_TS_DOTTED = r"^(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{1,2}):(\d{2})$"  # dd.MM.yyyy HH:mm
+RECEIPT_TS_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "dd.MM.yyyy HH:mm")
 
 
 def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _group(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).cast("int")
+def _try_local(c: Column, fmt: str) -> Column:
+    """``c`` read with ``fmt`` as a zone-free local time, or null if it does not match.
 
-
-def _make_ts(year, month, day, hour, minute, second) -> Column:
-    return F.try_make_timestamp_ntz(
-        years=year, months=month, days=day, hours=hour, mins=minute, secs=second
-    )
+    ``try_to_timestamp`` decides whether the whole text matches; the value comes
+    from ``to_timestamp_ntz``, so no session time zone or daylight-saving rule
+    touches it.
+    """
+    return F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt)))
 
 
 def _strict(parsed: Column, raw: Column, what: str) -> Column:
@@ -45,14 +44,9 @@ def _strict(parsed: Column, raw: Column, what: str) -> Column:
 
 def try_parse_retail_timestamp(c: Column | str) -> Column:
     """``M/d/yy H:mm`` text to ``timestamp_ntz``; null when the text does not parse."""
-    c = _as_column(c)
-    p = RETAIL_TS_PATTERN
-    yy = _group(c, p, 3)
-    year = F.when(yy < TWO_DIGIT_YEAR_PIVOT, yy + 2000).otherwise(yy + 1900)
-    return F.when(
-        c.rlike(p),
-        _make_ts(year, _group(c, p, 1), _group(c, p, 2), _group(c, p, 4), _group(c, p, 5), F.lit(0)),
-    )
+    ts = _try_local(_as_column(c), RETAIL_TS_FORMAT)
+    century_back = ts - F.make_ym_interval(F.lit(100), F.lit(0))
+    return F.when(F.year(ts) >= TWO_DIGIT_YEAR_ROLLBACK, century_back).otherwise(ts)
 
 
 def parse_retail_timestamp(c: Column | str) -> Column:
@@ -64,23 +58,7 @@ def parse_retail_timestamp(c: Column | str) -> Column:
 def try_parse_receipt_timestamp(c: Column | str) -> Column:
     """Receipt time text in any accepted format to ``timestamp_ntz``, else null."""
     c = _as_column(c)
-    a, b, d = RECEIPT_TS_DATETIME, RECEIPT_TS_DATE, RECEIPT_TS_DOTTED
-    return (
-        F.when(
-            c.rlike(a),
-            _make_ts(_group(c, a, 1), _group(c, a, 2), _group(c, a, 3),
-                     _group(c, a, 4), _group(c, a, 5), _group(c, a, 6)),
-        )
-        .when(
-            c.rlike(b),
-            _make_ts(_group(c, b, 1), _group(c, b, 2), _group(c, b, 3), F.lit(0), F.lit(0), F.lit(0)),
-        )
-        .when(
-            c.rlike(d),
-            _make_ts(_group(c, d, 3), _group(c, d, 2), _group(c, d, 1),
-                     _group(c, d, 4), _group(c, d, 5), F.lit(0)),
-        )
-    )
+    return F.coalesce(*[_try_local(c, fmt) for fmt in RECEIPT_TS_FORMATS])
 
 
 def parse_receipt_timestamp(c: Column | str) -> Column:
