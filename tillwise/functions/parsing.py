@@ -36,17 +36,20 @@ def _try_local(c: Column, fmt: str) -> Column:
 
 
 def _strict(parsed: Column, raw: Column, what: str) -> Column:
-    """Null stays null; non-null text that did not parse raises an error."""
-    return F.when(raw.isNull(), F.lit(None)).otherwise(
-        F.coalesce(parsed, F.raise_error(F.concat(F.lit(f"cannot parse {what}: "), raw)))
-    )
+    """Null stays null; non-null text that did not parse raises an error.
+
+    The parsed value comes first and unconditionally, so Spark evaluates the parse
+    once per row and shares it between its uses.
+    """
+    failure = F.when(raw.isNotNull(), F.raise_error(F.concat(F.lit(f"cannot parse {what}: "), raw)))
+    return F.coalesce(parsed, failure)
 
 
 def try_parse_retail_timestamp(c: Column | str) -> Column:
     """``M/d/yy H:mm`` text to ``timestamp_ntz``; null when the text does not parse."""
     ts = _try_local(_as_column(c), RETAIL_TS_FORMAT)
-    century_back = ts - F.make_ym_interval(F.lit(100), F.lit(0))
-    return F.when(F.year(ts) >= TWO_DIGIT_YEAR_ROLLBACK, century_back).otherwise(ts)
+    years_back = (F.year(ts) >= F.lit(TWO_DIGIT_YEAR_ROLLBACK)).cast("int") * F.lit(100)
+    return ts - F.make_ym_interval(years_back, F.lit(0))
 
 
 def parse_retail_timestamp(c: Column | str) -> Column:

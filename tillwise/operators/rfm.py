@@ -75,11 +75,12 @@ def customer_monetary(clean: DataFrame) -> DataFrame:
 def rfm_table(clean: DataFrame, offset_days: int = 1) -> DataFrame:
     """One row per customer: recency in days, frequency in invoices, monetary value.
 
-    The reference instant is the latest purchase of any customer plus one day; it is
-    taken from the per-customer aggregate itself, so the lines are scanned once.
+    The reference instant is the latest purchase of any customer plus one day, a
+    scalar subquery over the lines: a pruned scan with a map-side maximum, much
+    cheaper than repeating the two-level aggregation.
     """
     summary = customer_summary(clean)
-    ref = summary.agg(days_after(F.max("last_purchase_ts"), offset_days)).scalar()
+    ref = reference_instant(clean, offset_days)
     return summary.select(
         "customer_id",
         elapsed_days("last_purchase_ts", ref).alias("recency_days"),

@@ -11,6 +11,7 @@ expression, with no join.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
@@ -36,10 +37,20 @@ def customer_features(rfm: DataFrame) -> DataFrame:
     return standardize(logged, LOG_COLUMNS, Z_COLUMNS)
 
 
-def stable_points(features: DataFrame, key: str = "customer_id", partitions: int | None = None) -> DataFrame:
-    """Feature rows in a layout fixed by the data alone: hash-partitioned and sorted by key."""
-    n = partitions or int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return features.repartition(n, key).sortWithinPartitions(key)
+ROWS_PER_PARTITION = 100_000
+
+
+def stable_points(features: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Feature rows in a layout fixed by the data alone: hash-partitioned and sorted by key.
+
+    The partition count follows the number of customers (about 100,000 per
+    partition), so a small table costs one task per k-means iteration and a large
+    one spreads over the cluster. A fixed layout makes reruns see the same rows in
+    the same order.
+    """
+    rows = features.count()
+    parts = max(1, math.ceil(rows / ROWS_PER_PARTITION))
+    return features.repartition(parts, key).sortWithinPartitions(key)
 
 
 def squared_distances(centres: list[list[float]], cols: list[str] = Z_COLUMNS) -> list[Column]:
@@ -72,12 +83,18 @@ def fit_kmeans(points: DataFrame, k: int, seeds: tuple[int, ...], max_iter: int
         cost = points.agg(F.sum(squared_distances([centre])[0])).first()[0]
         return [centre], float(cost or 0.0)
     assembled = VectorAssembler(inputCols=Z_COLUMNS, outputCol="features").transform(points)
-    best: tuple[list[list[float]], float] | None = None
-    for seed in seeds:
+
+    def run(seed: int) -> tuple[list[list[float]], float]:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(assembled)
-        cost = float(model.summary.trainingCost)
-        if best is None or cost < best[1] - 1e-12:
-            best = ([[float(v) for v in c] for c in model.clusterCenters()], cost)
+        return [[float(v) for v in c] for c in model.clusterCenters()], float(model.summary.trainingCost)
+
+    # Each iteration is a short job; seeded runs share the cluster concurrently.
+    with ThreadPoolExecutor(max_workers=max(1, len(seeds))) as pool:
+        fits = list(pool.map(run, seeds))
+    best = fits[0]
+    for fit in fits[1:]:
+        if fit[1] < best[1] - 1e-12:
+            best = fit
     return best
 
 

@@ -56,6 +56,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def partitions_for(rows: int, rows_per_partition: int = 100_000) -> int:
+    """Partition count for a table of ``rows`` small rows that is scanned many times."""
+    return max(1, -(-rows // rows_per_partition))
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a parameter-sized DataFrame, failing if it is larger than ``max_rows``.
 
