@@ -109,11 +109,12 @@ def itemsets_apriori(
 ) -> DataFrame:
     """Frequent itemsets level by level (Apriori) with DataFrame joins.
 
-    Level k keeps, per basket, the frequent k-itemsets it contains. Candidates for
-    level k+1 are joins of two frequent k-itemsets sharing their first k-1 items;
-    each basket's frequent k-itemsets are extended only by candidates, membership
-    of the added item is checked with a semi-join on (basket, item), and the
-    survivors are counted. Every level's state is checkpointed, which cuts lineage
+    Level k keeps, per basket, the frequent k-itemsets it contains. Level two pairs
+    the frequent items of each basket. From there, candidates for level k+1 are
+    joins of two frequent k-itemsets sharing their first k-1 items; each basket's
+    frequent k-itemsets are extended only by candidates, membership of the added
+    item is checked with a semi-join on (basket, item), and the survivors are
+    counted. Every level's state is checkpointed, which cuts lineage
     and lets a lost executor recompute from the previous level only.
     """
     pairs = basket_items(lines, basket, item).persist(StorageLevel.MEMORY_AND_DISK)
@@ -127,24 +128,14 @@ def itemsets_apriori(
         )
         level = cut_lineage(singles.select(F.array("item").alias("items"), "basket_count"))
         frequent_pairs = cut_lineage(pairs.join(singles.select("item"), "item", "left_semi"))
-        state = cut_lineage(
-            frequent_pairs.select("basket", F.array("item").alias("items"))
-        )
         levels = [level]
         k = 1
         while max_size is None or k < max_size:
-            prefix = F.slice("items", 1, k - 1) if k > 1 else F.array().cast("array<string>")
-            left = level.select(prefix.alias("prefix"), F.element_at("items", -1).alias("a"))
-            right = level.select(prefix.alias("prefix"), F.element_at("items", -1).alias("b"))
-            candidates = (
-                left.join(right, "prefix").where(F.col("a") < F.col("b"))
-                .select(F.concat("prefix", F.array("a")).alias("items"), F.col("b").alias("item"))
-            )
-            extended = (
-                state.join(candidates, "items")
-                .join(frequent_pairs, ["basket", "item"], "left_semi")
-                .select("basket", F.concat("items", F.array("item")).alias("items"))
-            ).persist(StorageLevel.MEMORY_AND_DISK)
+            if k == 1:
+                extended = _frequent_item_pairs(frequent_pairs)
+            else:
+                extended = _extend_by_candidates(state, level, frequent_pairs, k)
+            extended = extended.persist(StorageLevel.MEMORY_AND_DISK)
             counted = extended.groupBy("items").agg(F.count(F.lit(1)).alias("basket_count")).where(
                 F.col("basket_count") >= need
             )
@@ -164,6 +155,40 @@ def itemsets_apriori(
         pairs.unpersist()
 
 
+def _frequent_item_pairs(frequent_pairs: DataFrame) -> DataFrame:
+    """Level two: each basket's pairs of frequent items, in sorted order.
+
+    Every frequent item shares the empty prefix, so extending by candidates would
+    pair each basket item with every frequent item before the membership test. A
+    join on the basket pairs only the items the basket holds; a basket cannot hold
+    more distinct frequent items than exist, which bounds even the largest invoice.
+    """
+    a = frequent_pairs.select("basket", F.col("item").alias("a"))
+    b = frequent_pairs.select("basket", F.col("item").alias("b"))
+    return a.join(b, "basket").where(F.col("a") < F.col("b")).select("basket", F.array("a", "b").alias("items"))
+
+
+def _extend_by_candidates(state: DataFrame, level: DataFrame, frequent_pairs: DataFrame, k: int) -> DataFrame:
+    """Level k+1 from k >= 2: grow each basket's frequent k-itemsets by candidate items.
+
+    Candidates join two frequent k-itemsets that share their first k-1 items, so an
+    itemset meets only the few items that complete a candidate; the semi-join on
+    (basket, item) keeps those the basket holds.
+    """
+    prefix = F.slice("items", 1, k - 1)
+    left = level.select(prefix.alias("prefix"), F.element_at("items", -1).alias("a"))
+    right = level.select(prefix.alias("prefix"), F.element_at("items", -1).alias("b"))
+    candidates = (
+        left.join(right, "prefix").where(F.col("a") < F.col("b"))
+        .select(F.concat("prefix", F.array("a")).alias("items"), F.col("b").alias("item"))
+    )
+    return (
+        state.join(candidates, "items")
+        .join(frequent_pairs, ["basket", "item"], "left_semi")
+        .select("basket", F.concat("items", F.array("item")).alias("items"))
+    )
+
+
 def _mask_has(mask: Column, i: Column) -> Column:
     return F.getbit(mask, i) == F.lit(1)
 

@@ -17,9 +17,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write snapshots, stream state and lineage cuts below it, so every executor
-    and the driver see the same files. When the setting is absent (a local session,
-    as in tests) a fresh folder is created once per session and registered as the
-    checkpoint directory.
+    and the driver see the same files. When the setting is absent, a checkpoint
+    directory set on the context is used; failing that, a local-mode session (as in
+    tests) gets a fresh folder once per session. A cluster session without a shared
+    folder is an error: a machine-local folder would not survive a lost executor.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -33,6 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             _LOCAL_FALLBACK[key] = current.rstrip("/")
+        elif not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder shared by the cluster")
         else:
             folder = tempfile.mkdtemp(prefix="tillwise-")
             log.warning("spark.checkpoint.dir is unset; using local folder %s", folder)
