@@ -129,3 +129,36 @@ def test_segment_names_follow_profiles():
         {"cluster_id": 3, "mean_frequency": 1.5, "mean_recency_days": 20.0, "mean_monetary": 60.0},
     ]
     assert seg.derive_names(profiles) == {1: "Loyal", 0: "AtRisk", 2: "CantLoseThem", 3: "NewCustomer"}
+
+
+def test_alive_probability_matches_direct_formula(spark):
+    # Small made-up histories: a single buyer, a recent buyer, a long-lapsed one,
+    # one with a very long tenure (overflow guard) and one without purchases.
+    rows = [
+        (1, 0.0, 10.0, 1, 5.0),
+        (2, 9.5, 10.0, 4, 5.0),
+        (3, 1.0, 50.0, 6, 5.0),
+        (4, 2.0, 5000.0, 40, 5.0),
+        (5, 0.0, 3.0, 0, 5.0),
+    ]
+    history = spark.createDataFrame(
+        rows, "customer_id long, active_weeks double, tenure_weeks double, frequency long, monetary double"
+    )
+    params = spark.createDataFrame(
+        [("s1", 0.25, 4.0, 0.8, 2.5, 1.0, 1.0, 1.0), ("s2", 1.5, 12.0, 0.05, 9.0, 1.0, 1.0, 1.0)],
+        "param_set string, r double, alpha double, a double, b double, p double, q double, v double",
+    )
+    got = {(r["param_set"], r["customer_id"]): r["alive_probability"]
+           for r in pm.alive_probability(history, params).collect()}
+    assert len(got) == 10
+    for ps, r, alpha, a, b in [("s1", 0.25, 4.0, 0.8, 2.5), ("s2", 1.5, 12.0, 0.05, 9.0)]:
+        for cid, tx, t_, x, _ in rows:
+            if x == 0:
+                want = 1.0
+            else:
+                ratio = math.exp((r + x) * (math.log(alpha + t_) - math.log(alpha + tx)))
+                want = 1.0 / (1.0 + a / (b + x - 1) * ratio)
+            assert got[(ps, cid)] == pytest.approx(want, rel=1e-12, abs=1e-300)
+            assert 0.0 <= got[(ps, cid)] <= 1.0
+    # Buying at the end of the observed period keeps a customer more likely alive.
+    assert got[("s1", 2)] > got[("s1", 3)]

@@ -50,6 +50,7 @@ CASES = [
     (sales.purchase_model_likelihood_job, sales.PURCHASE_MODEL_LIKELIHOOD_SQL),
     (sales.spend_model_likelihood_job, sales.SPEND_MODEL_LIKELIHOOD_SQL),
     (sales.expected_order_value_job, sales.EXPECTED_ORDER_VALUE_SQL),
+    (sales.customer_alive_probability_job, sales.CUSTOMER_ALIVE_PROBABILITY_SQL),
     (segmentation.assign_segments_job, segmentation.ASSIGN_SEGMENTS_SQL),
     (segmentation.cluster_profile_job, segmentation.CLUSTER_PROFILE_SQL),
     (baskets.item_catalog_job, baskets.ITEM_CATALOG_SQL),

@@ -257,7 +257,7 @@ def rule_report(rules: DataFrame, separator: str = REPORT_SEPARATOR) -> DataFram
     )
 
 
-def category_lines(lines: DataFrame, catalog: DataFrame, max_catalog_rows: int = 5_000_000) -> DataFrame:
+def category_lines(lines: DataFrame, catalog: DataFrame, max_catalog_rows: int = 1_000_000) -> DataFrame:
     """Lines whose stock code is in the catalogue, with the catalogue's category.
 
     The catalogue is broadcast only when its row count is within ``max_catalog_rows``;

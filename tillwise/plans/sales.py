@@ -208,6 +208,13 @@ SELECT param_set, customer_id, p * (v + frequency * monetary) / (p * frequency +
 FROM ({PURCHASE_HISTORY_SQL}) h, model_params
 """
 
+CUSTOMER_ALIVE_PROBABILITY_SQL = f"""
+SELECT param_set, customer_id,
+       1.0 / (1.0 + a / (b + frequency - 1)
+                    * pow((alpha + tenure_weeks) / (alpha + active_weeks), r + frequency)) AS alive_probability
+FROM ({PURCHASE_HISTORY_SQL}) h, model_params
+"""
+
 # ------------------------------------------------------------------ jobs
 
 
@@ -346,6 +353,11 @@ def expected_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pm.expected_purchases(purchase_history_job(spark, tables_dir), read_model_params(spark, tables_dir))
 
 
+def customer_alive_probability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per parameter set, the chance that each repeat customer is still buying."""
+    return pm.alive_probability(purchase_history_job(spark, tables_dir), read_model_params(spark, tables_dir))
+
+
 def expected_order_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pm.expected_order_value(purchase_history_job(spark, tables_dir), read_model_params(spark, tables_dir))
 
