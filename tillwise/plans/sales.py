@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.parsing import parse_decimal_comma, parse_receipt_timestamp
 from tillwise.operators import cleaning, profiling, purchase_models as pm, value
 from tillwise.sources.tables import read_model_params, read_receipt_lines
+from tillwise.session import cut_lineage
 
 # ------------------------------------------------------------------ SQL statements
 
@@ -292,7 +293,13 @@ def customer_value_metrics_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def historic_clv_table(sales: DataFrame, approx_classes: bool = False) -> DataFrame:
-    totals = value.customer_totals(sales)
+    """Historic value and class per customer from cleaned sales lines.
+
+    The per-customer totals are checkpointed once: the customer count, the churn
+    rate and every quantile pass then read that table instead of aggregating the
+    lines again.
+    """
+    totals = cut_lineage(value.customer_totals(sales))
     return value.historic_clv(
         value.customer_value_metrics(totals), value.repeat_and_churn_rate(totals), approx_classes=approx_classes
     )
