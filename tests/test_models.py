@@ -63,6 +63,16 @@ def test_bgnbd_fit_is_a_minimum(history):
             assert _bgnbd_objective(history, moved, scale) >= best - 1e-9
 
 
+def test_bgnbd_fit_ignores_repeating_every_customer(history):
+    # Customers with equal histories are fitted as one weighted row; the objective is a
+    # mean, so tripling every customer must leave the fitted parameters unchanged.
+    once = pm.fit_bgnbd(history)
+    thrice = pm.fit_bgnbd(history.unionByName(history).unionByName(history))
+    assert thrice.customers == 3 * once.customers
+    for name, value in once.params.items():
+        assert thrice.params[name] == pytest.approx(value, rel=1e-5)
+
+
 def test_gamma_gamma_fit_is_a_minimum(history):
     fit = pm.fit_gamma_gamma(history)
     theta = np.array([fit.params[k] for k in ("p", "q", "v")])
