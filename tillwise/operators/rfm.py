@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.timing import elapsed_days, line_total
+from tillwise.session import cut_lineage
 
 RFM_COLUMNS = ["customer_id", "recency_days", "frequency", "monetary"]
 
@@ -48,6 +49,19 @@ def customer_summary(lines: DataFrame, invoice_col: str = "invoice_no") -> DataF
     )
 
 
+def summary_and_reference(
+    clean: DataFrame, offset_days: int, invoice_col: str = "invoice_no"
+) -> tuple[DataFrame, Column]:
+    """The per-customer summary, checkpointed, and the reference instant taken from it.
+
+    Every cleaned line has a customer, so the latest line is the latest of the
+    customers' last purchases. Reading that from the checkpointed summary scans the
+    lines once; a subquery over the lines would scan them a second time.
+    """
+    summary = cut_lineage(customer_summary(clean, invoice_col))
+    return summary, summary.agg(days_after(F.max("last_purchase_ts"), offset_days)).scalar()
+
+
 def customer_recency(clean: DataFrame, offset_days: int = 1) -> DataFrame:
     """Whole days from each customer's latest purchase to the reference instant."""
     ref = reference_instant(clean, offset_days)
@@ -75,12 +89,9 @@ def customer_monetary(clean: DataFrame) -> DataFrame:
 def rfm_table(clean: DataFrame, offset_days: int = 1) -> DataFrame:
     """One row per customer: recency in days, frequency in invoices, monetary value.
 
-    The reference instant is the latest purchase of any customer plus one day, a
-    scalar subquery over the lines: a pruned scan with a map-side maximum, much
-    cheaper than repeating the two-level aggregation.
+    The reference instant is the latest purchase of any customer plus one day.
     """
-    summary = customer_summary(clean)
-    ref = reference_instant(clean, offset_days)
+    summary, ref = summary_and_reference(clean, offset_days)
     return summary.select(
         "customer_id",
         elapsed_days("last_purchase_ts", ref).alias("recency_days"),
