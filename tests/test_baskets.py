@@ -112,3 +112,45 @@ def test_rule_metrics_and_report(spark):
     for r in report:
         assert r["antecedent_first"] == min(r["antecedents"])
         assert r["antecedents_text"].split(mb.REPORT_SEPARATOR) == r["antecedents"]
+
+
+def test_grouped_apriori_equals_brute_force_per_group(spark):
+    rng = random.Random(11)
+    items = ["MUG", "mug", "PLATE", "BOWL", "CUP", "JUG"]
+    # Made-up invoices in three countries: a mixed one, one whose invoices are all the
+    # same basket, and one too small to reach the minimum basket count.
+    rows = []
+    baskets_by_country = {"FR": [], "NO": [], "IS": []}
+    for i in range(150):
+        b = [rng.choice(items) for _ in range(rng.randint(1, 5))]
+        baskets_by_country["FR"].append(b)
+        rows += [("FR", f"f{i}", it) for it in b]
+    for i in range(40):
+        b = ["MUG", "PLATE", "BOWL"]
+        baskets_by_country["NO"].append(b)
+        rows += [("NO", f"n{i}", it) for it in b + ["MUG"]]
+    for i in range(5):
+        baskets_by_country["IS"].append(["CUP", "JUG"])
+        rows += [("IS", f"i{i}", "CUP"), ("IS", f"i{i}", "JUG")]
+    # Odd rows: no description, no country; both are left out of every basket.
+    rows += [("FR", "f0", None), (None, "x1", "MUG")]
+    lines = spark.createDataFrame(rows, "country string, invoice_no string, description string")
+    found = mb.itemsets_apriori(lines, 0.05, groups=("country",), min_count=10).collect()
+    got = {(r["country"], tuple(r["items"])): (r["basket_count"], r["support"]) for r in found}
+    expected = {}
+    for country, bs in baskets_by_country.items():
+        need = max(mb.min_basket_count(0.05, len(bs)), 10)
+        for combo, count in brute_force_itemsets(bs, need).items():
+            expected[(country, combo)] = (count, count / len(bs))
+    assert set(got) == set(expected)
+    for key, (count, support) in expected.items():
+        assert got[key][0] == count
+        assert got[key][1] == pytest.approx(support, rel=1e-12)
+    assert not any(k[0] == "IS" for k in got)
+    # Rules stay inside their country, with that country's supports.
+    rules = mb.association_rules(
+        mb.itemsets_apriori(lines, 0.05, groups=("country",), min_count=10), "confidence", 0.05, groups=("country",)
+    ).collect()
+    no_rules = [r for r in rules if r["country"] == "NO"]
+    assert len(no_rules) == 12  # three pairs give two rules each, the triple six
+    assert all(r["confidence"] == pytest.approx(1.0) and r["lift"] == pytest.approx(1.0) for r in no_rules)

@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwise.session import cut_lineage
 
@@ -36,11 +37,16 @@ def min_basket_count(min_support: float, baskets: int) -> int:
     return max(1, math.ceil(Fraction(str(min_support)) * baskets))
 
 
-def basket_items(lines: DataFrame, basket: str = "invoice_no", item: str = "description") -> DataFrame:
-    """Distinct (basket, item) membership rows; null keys are dropped."""
+def basket_items(
+    lines: DataFrame, basket: str = "invoice_no", item: str = "description", groups: tuple[str, ...] = ()
+) -> DataFrame:
+    """Distinct (group columns, basket, item) membership rows; null keys are dropped."""
+    cond = F.col(basket).isNotNull() & F.col(item).isNotNull()
+    for g in groups:
+        cond = cond & F.col(g).isNotNull()
     return (
-        lines.where(F.col(basket).isNotNull() & F.col(item).isNotNull())
-        .select(F.col(basket).alias("basket"), F.col(item).alias("item"))
+        lines.where(cond)
+        .select(*groups, F.col(basket).alias("basket"), F.col(item).alias("item"))
         .distinct()
     )
 
@@ -99,13 +105,22 @@ def itemsets_fpgrowth(baskets_df: DataFrame, min_support: float = 0.01, items_co
         data.unpersist()
 
 
-def _empty_itemsets(like: DataFrame) -> DataFrame:
-    return like.sparkSession.createDataFrame([], "items array<string>, size int, basket_count bigint, support double")
+def _empty_itemsets(like: DataFrame, keys: list[str] | None = None, key_schema=None) -> DataFrame:
+    schema = T.StructType(
+        (list(key_schema.fields) if keys else [])
+        + [
+            T.StructField("items", T.ArrayType(T.StringType())),
+            T.StructField("size", T.IntegerType()),
+            T.StructField("basket_count", T.LongType()),
+            T.StructField("support", T.DoubleType()),
+        ]
+    )
+    return like.sparkSession.createDataFrame([], schema)
 
 
 def itemsets_apriori(
     lines: DataFrame, min_support: float = 0.01, basket: str = "invoice_no", item: str = "description",
-    max_size: int | None = None,
+    max_size: int | None = None, groups: tuple[str, ...] = (), min_count: int = 1,
 ) -> DataFrame:
     """Frequent itemsets level by level (Apriori) with DataFrame joins.
 
@@ -116,46 +131,79 @@ def itemsets_apriori(
     item is checked with a semi-join on (basket, item), and the survivors are
     counted. Every level's state is checkpointed, which cuts lineage
     and lets a lost executor recompute from the previous level only.
+
+    With ``groups`` (for example the country), each group is mined on its own
+    baskets at its own threshold, all groups in the same jobs: the group columns
+    join every key. An itemset must then be found on at least ``min_support`` of
+    its group's baskets and on at least ``min_count`` baskets.
     """
-    pairs = basket_items(lines, basket, item).persist(StorageLevel.MEMORY_AND_DISK)
+    keys = list(groups)
+    pairs = basket_items(lines, basket, item, groups).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = pairs.select("basket").distinct().count()
-        if n == 0:
-            return _empty_itemsets(lines)
-        need = min_basket_count(min_support, n)
-        singles = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("basket_count")).where(
-            F.col("basket_count") >= need
-        )
-        level = cut_lineage(singles.select(F.array("item").alias("items"), "basket_count"))
-        frequent_pairs = cut_lineage(pairs.join(singles.select("item"), "item", "left_semi"))
+        if keys:
+            frac = Fraction(str(min_support))
+            sizes = cut_lineage(
+                pairs.groupBy(*keys).agg(F.count_distinct("basket").alias("baskets")).select(
+                    *keys, "baskets",
+                    F.greatest(
+                        F.expr(f"(baskets * {frac.numerator} + {frac.denominator - 1}) div {frac.denominator}"),
+                        F.lit(max(1, min_count)).cast("bigint"),
+                    ).alias("need"),
+                )
+            )
+            if sizes.isEmpty():
+                return _empty_itemsets(lines, keys, lines.select(*keys).schema)
+            n = None
+
+            def frequent(counted: DataFrame) -> DataFrame:
+                kept = counted.join(sizes.select(*keys, "need"), keys).where(F.col("basket_count") >= F.col("need"))
+                return kept.drop("need")
+        else:
+            n = pairs.select("basket").distinct().count()
+            if n == 0:
+                return _empty_itemsets(lines)
+            need = max(min_basket_count(min_support, n), min_count)
+
+            def frequent(counted: DataFrame) -> DataFrame:
+                return counted.where(F.col("basket_count") >= need)
+
+        singles = frequent(pairs.groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("basket_count")))
+        singles = cut_lineage(singles)
+        level = singles.select(*keys, F.array("item").alias("items"), "basket_count")
+        frequent_pairs = cut_lineage(pairs.join(singles.select(*keys, "item"), [*keys, "item"], "left_semi"))
         levels = [level]
         k = 1
         while max_size is None or k < max_size:
             if k == 1:
-                extended = _frequent_item_pairs(frequent_pairs)
+                extended = _frequent_item_pairs(frequent_pairs, keys)
             else:
-                extended = _extend_by_candidates(state, level, frequent_pairs, k)
+                extended = _extend_by_candidates(state, level, frequent_pairs, k, keys)
             extended = extended.persist(StorageLevel.MEMORY_AND_DISK)
-            counted = extended.groupBy("items").agg(F.count(F.lit(1)).alias("basket_count")).where(
-                F.col("basket_count") >= need
-            )
-            level = cut_lineage(counted)
+            counted = extended.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("basket_count"))
+            level = cut_lineage(frequent(counted))
             if level.isEmpty():
                 extended.unpersist()
                 break
-            state = cut_lineage(extended.join(level.select("items"), "items", "left_semi"))
+            state = cut_lineage(extended.join(level.select(*keys, "items"), [*keys, "items"], "left_semi"))
             extended.unpersist()
             levels.append(level)
             k += 1
         out = levels[0]
         for lv in levels[1:]:
             out = out.unionByName(lv)
+        if keys:
+            out = out.join(sizes.select(*keys, "baskets"), keys)
+            return out.select(
+                *keys, F.col("items"), F.size("items").cast("int").alias("size"),
+                F.col("basket_count").cast("bigint").alias("basket_count"),
+                (F.col("basket_count") / F.col("baskets").cast("double")).alias("support"),
+            )
         return _itemset_rows(out, n)
     finally:
         pairs.unpersist()
 
 
-def _frequent_item_pairs(frequent_pairs: DataFrame) -> DataFrame:
+def _frequent_item_pairs(frequent_pairs: DataFrame, keys: list[str]) -> DataFrame:
     """Level two: each basket's pairs of frequent items, in sorted order.
 
     Every frequent item shares the empty prefix, so extending by candidates would
@@ -163,12 +211,17 @@ def _frequent_item_pairs(frequent_pairs: DataFrame) -> DataFrame:
     join on the basket pairs only the items the basket holds; a basket cannot hold
     more distinct frequent items than exist, which bounds even the largest invoice.
     """
-    a = frequent_pairs.select("basket", F.col("item").alias("a"))
-    b = frequent_pairs.select("basket", F.col("item").alias("b"))
-    return a.join(b, "basket").where(F.col("a") < F.col("b")).select("basket", F.array("a", "b").alias("items"))
+    a = frequent_pairs.select(*keys, "basket", F.col("item").alias("a"))
+    b = frequent_pairs.select(*keys, "basket", F.col("item").alias("b"))
+    return (
+        a.join(b, [*keys, "basket"]).where(F.col("a") < F.col("b"))
+        .select(*keys, "basket", F.array("a", "b").alias("items"))
+    )
 
 
-def _extend_by_candidates(state: DataFrame, level: DataFrame, frequent_pairs: DataFrame, k: int) -> DataFrame:
+def _extend_by_candidates(
+    state: DataFrame, level: DataFrame, frequent_pairs: DataFrame, k: int, keys: list[str]
+) -> DataFrame:
     """Level k+1 from k >= 2: grow each basket's frequent k-itemsets by candidate items.
 
     Candidates join two frequent k-itemsets that share their first k-1 items, so an
@@ -176,16 +229,16 @@ def _extend_by_candidates(state: DataFrame, level: DataFrame, frequent_pairs: Da
     (basket, item) keeps those the basket holds.
     """
     prefix = F.slice("items", 1, k - 1)
-    left = level.select(prefix.alias("prefix"), F.element_at("items", -1).alias("a"))
-    right = level.select(prefix.alias("prefix"), F.element_at("items", -1).alias("b"))
+    left = level.select(*keys, prefix.alias("prefix"), F.element_at("items", -1).alias("a"))
+    right = level.select(*keys, prefix.alias("prefix"), F.element_at("items", -1).alias("b"))
     candidates = (
-        left.join(right, "prefix").where(F.col("a") < F.col("b"))
-        .select(F.concat("prefix", F.array("a")).alias("items"), F.col("b").alias("item"))
+        left.join(right, [*keys, "prefix"]).where(F.col("a") < F.col("b"))
+        .select(*keys, F.concat("prefix", F.array("a")).alias("items"), F.col("b").alias("item"))
     )
     return (
-        state.join(candidates, "items")
-        .join(frequent_pairs, ["basket", "item"], "left_semi")
-        .select("basket", F.concat("items", F.array("item")).alias("items"))
+        state.join(candidates, [*keys, "items"])
+        .join(frequent_pairs, [*keys, "basket", "item"], "left_semi")
+        .select(*keys, "basket", F.concat("items", F.array("item")).alias("items"))
     )
 
 
@@ -193,7 +246,7 @@ def _mask_has(mask: Column, i: Column) -> Column:
     return F.getbit(mask, i) == F.lit(1)
 
 
-def rule_candidates(itemsets: DataFrame) -> DataFrame:
+def rule_candidates(itemsets: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
     """Every split of each itemset of two or more items into antecedent and consequent.
 
     An itemset of n items has 2^n - 2 splits, enumerated as bit masks; both sides
@@ -201,10 +254,11 @@ def rule_candidates(itemsets: DataFrame) -> DataFrame:
     """
     multi = itemsets.where((F.col("size") >= 2) & (F.col("size") <= MAX_RULE_ITEMS))
     masks = multi.select(
-        "items", "support",
+        *groups, "items", "support",
         F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.col("size")).cast("int") - 2)).alias("mask"),
     )
     return masks.select(
+        *groups,
         F.filter("items", lambda x, i: _mask_has(F.col("mask"), i)).alias("antecedents"),
         F.filter("items", lambda x, i: ~_mask_has(F.col("mask"), i)).alias("consequents"),
         "support",
@@ -212,25 +266,29 @@ def rule_candidates(itemsets: DataFrame) -> DataFrame:
 
 
 def association_rules(
-    itemsets: DataFrame, metric: str = "confidence", min_threshold: float = 0.05
+    itemsets: DataFrame, metric: str = "confidence", min_threshold: float = 0.05, groups: tuple[str, ...] = ()
 ) -> DataFrame:
     """Rules with support, confidence, lift, leverage and conviction, filtered on one metric.
 
     Side supports come from two equi-joins against the itemsets (every subset of a
-    frequent itemset is itself frequent). ``min_threshold`` is inclusive.
+    frequent itemset is itself frequent). ``min_threshold`` is inclusive. With
+    ``groups``, itemsets and rules belong to a group and sides are looked up in it.
     """
+    keys = list(groups)
     if itemsets.select("size").where(F.col("size") > MAX_RULE_ITEMS).limit(1).count():
         raise ValueError(f"itemsets longer than {MAX_RULE_ITEMS} items; raise the support threshold")
-    sides = itemsets.select("items", "support")
+    sides = itemsets.select(*keys, "items", "support")
     rules = (
-        rule_candidates(itemsets)
-        .join(sides.withColumnsRenamed({"items": "antecedents", "support": "antecedent_support"}), "antecedents")
-        .join(sides.withColumnsRenamed({"items": "consequents", "support": "consequent_support"}), "consequents")
+        rule_candidates(itemsets, groups)
+        .join(sides.withColumnsRenamed({"items": "antecedents", "support": "antecedent_support"}),
+              [*keys, "antecedents"])
+        .join(sides.withColumnsRenamed({"items": "consequents", "support": "consequent_support"}),
+              [*keys, "consequents"])
     )
     conf = F.col("support") / F.col("antecedent_support")
     lift = conf / F.col("consequent_support")
     scored = rules.select(
-        "antecedents", "consequents", "antecedent_support", "consequent_support", "support",
+        *keys, "antecedents", "consequents", "antecedent_support", "consequent_support", "support",
         conf.alias("confidence"),
         lift.alias("lift"),
         (F.col("support") - F.col("antecedent_support") * F.col("consequent_support")).alias("leverage"),

@@ -85,3 +85,28 @@ def category_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = mb.association_rules(mb.itemsets_fpgrowth(cat_baskets, 0.01), "confidence", 0.05)
     return rules.select(*RULE_COLUMNS_OUT)
 
+
+
+# Fewest baskets an itemset needs within one country, whatever the country's size, so
+# a small market's rules rest on more than a handful of invoices.
+COUNTRY_MIN_BASKETS = 10
+
+
+def mine_rules_by_country(
+    lines: DataFrame, min_support: float = 0.01, min_baskets: int = COUNTRY_MIN_BASKETS
+) -> DataFrame:
+    """Strong product rules per country, each country mined on its own invoices.
+
+    Itemsets must be on at least ``min_support`` of the country's invoices and on at
+    least ``min_baskets`` of them; rules keep confidence >= 0.05, then the strong
+    filter (confidence > 0.7 and lift > 3) applies, as for the whole market.
+    """
+    groups = ("country",)
+    itemsets = mb.itemsets_apriori(lines, min_support, groups=groups, min_count=min_baskets)
+    rules = mb.association_rules(itemsets, "confidence", 0.05, groups=groups)
+    return mb.strong_rules(rules).select("country", *RULE_COLUMNS_OUT)
+
+
+def rule_lift_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strong product rules of each country's invoices, to compare basket patterns between markets."""
+    return mine_rules_by_country(clean_retail_job(spark, tables_dir))
