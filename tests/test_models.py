@@ -172,3 +172,24 @@ def test_alive_probability_matches_direct_formula(spark):
             assert 0.0 <= got[(ps, cid)] <= 1.0
     # Buying at the end of the observed period keeps a customer more likely alive.
     assert got[("s1", 2)] > got[("s1", 3)]
+
+
+def test_segment_migration_counts_moves(spark):
+    # Made-up segment assignments: customer 5 exists only earlier, 6 only later,
+    # customer 7 has no name in the later segmentation.
+    earlier = spark.createDataFrame(
+        [(1, "Loyal"), (2, "Loyal"), (3, "AtRisk"), (4, "AtRisk"), (5, "Loyal"), (7, "NewCustomer")],
+        "customer_id long, segment_name string",
+    )
+    later = spark.createDataFrame(
+        [(1, "Loyal"), (2, "AtRisk"), (3, "AtRisk"), (4, "AtRisk"), (6, "Loyal"), (7, None)],
+        "customer_id long, segment_name string",
+    )
+    got = {(r["from_segment"], r["to_segment"]): (r["customers"], r["share_of_from"], r["kept"])
+           for r in seg.segment_migration(earlier, later).collect()}
+    assert got == {
+        ("Loyal", "Loyal"): (1, 0.5, True),
+        ("Loyal", "AtRisk"): (1, 0.5, False),
+        ("AtRisk", "AtRisk"): (2, 1.0, True),
+        ("NewCustomer", None): (1, 1.0, None),
+    }

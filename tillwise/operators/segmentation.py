@@ -241,3 +241,25 @@ def segment_customers(rfm: DataFrame, k: int = 4, n_init: int = 5, seed: int = 4
         "cluster_id", "segment_name", "num_customers", "mean_recency_days", "mean_frequency", "mean_monetary"
     )
     return segments, profile_named
+
+
+def segment_migration(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """How customers moved between two segmentations of the same customer base.
+
+    One row per (earlier segment, later segment) pair that occurs, counting customers
+    present in both, with their share of the earlier segment; the rows where the two
+    names agree measure how stable each segment is. One join on the customer key,
+    then a grouped count that combines map-side.
+    """
+    pairs = earlier.select("customer_id", F.col("segment_name").alias("from_segment")).join(
+        later.select("customer_id", F.col("segment_name").alias("to_segment")), "customer_id"
+    )
+    moved = pairs.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
+    totals = moved.groupBy("from_segment").agg(F.sum("customers").alias("from_customers"))
+    return moved.join(totals, "from_segment").select(
+        "from_segment",
+        "to_segment",
+        F.col("customers").cast("bigint").alias("customers"),
+        (F.col("customers") / F.col("from_customers")).alias("share_of_from"),
+        (F.col("from_segment") == F.col("to_segment")).alias("kept"),
+    )

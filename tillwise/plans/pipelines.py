@@ -113,6 +113,24 @@ def segment_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segment_from_rfm(stored, out)
 
 
+def segment_stability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment moves between the customer base at the middle of the arrival times and now.
+
+    The earlier segmentation uses the lines that had arrived before the midpoint of
+    the arrival times, with its own reference instant; the later one uses all lines.
+    Both are fitted and named independently, so a customer keeps a segment when the
+    two names agree.
+    """
+    lines = read_retail_lines(spark, tables_dir)
+    bounds = lines.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
+    if bounds["lo"] is None:
+        raise ValueError("no retail lines to segment")
+    cut = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
+    earlier, _ = seg.segment_customers(rfm_table(clean_retail(lines.where(F.col("ingested_at") < F.lit(cut)))))
+    later, _ = seg.segment_customers(rfm_table(clean_retail(lines)))
+    return seg.segment_migration(earlier, later)
+
+
 def resume_segmentation(spark: SparkSession, snapshot_folder: str, out_folder: str, k: int = 4) -> DataFrame:
     """Continue segmentation from a stored RFM snapshot, without the raw lines.
 
