@@ -193,3 +193,22 @@ def test_segment_migration_counts_moves(spark):
         ("AtRisk", "AtRisk"): (2, 1.0, True),
         ("NewCustomer", None): (1, 1.0, None),
     }
+
+
+def test_rfm_scores_cut_at_quintiles(spark):
+    from tillwise.operators.rfm import rfm_scores
+
+    # Made-up RFM rows: ten customers with distinct values, plus two tied with customer 10.
+    rows = [(i, 11 - i, i, float(10 * i)) for i in range(1, 11)] + [(11, 1, 10, 100.0), (12, 1, 10, 100.0)]
+    rfm = spark.createDataFrame(rows, "customer_id long, recency_days long, frequency long, monetary double")
+    got = {r["customer_id"]: r for r in rfm_scores(rfm).collect()}
+    values = sorted(v for _, v, _, _ in rows)
+    edges = [np.quantile(values, p) for p in (0.2, 0.4, 0.6, 0.8)]
+    for cid, rec, _, _ in rows:
+        want_r = 6 - (1 + sum(rec > e for e in edges))
+        assert got[cid]["r_score"] == want_r
+    assert got[10]["f_score"] == got[11]["f_score"] == got[12]["f_score"] == 5
+    assert got[1]["f_score"] == 1 and got[1]["m_score"] == 1
+    assert got[12]["r_score"] == 5
+    assert got[12]["rfm_code"] == "555"
+    assert all(1 <= r[s] <= 5 for r in got.values() for s in ("r_score", "f_score", "m_score"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.timing import elapsed_days, line_total
+from tillwise.operators.quantiles import exact_quantiles
 from tillwise.session import cut_lineage
 
 RFM_COLUMNS = ["customer_id", "recency_days", "frequency", "monetary"]
@@ -153,3 +154,38 @@ def standardize(df: DataFrame, cols: list[str], out_cols: list[str]) -> DataFram
 def standardize_features(logged: DataFrame) -> DataFrame:
     """Z-scores of the three logged RFM features."""
     return standardize(logged, LOG_COLUMNS, Z_COLUMNS)
+
+
+SCORE_PROBS = [0.2, 0.4, 0.6, 0.8]
+
+
+def _quintile_score(value: Column, edges: list[float | None]) -> Column:
+    """1 plus the number of quintile edges strictly below ``value`` (right-closed bins)."""
+    if edges[0] is None:
+        return F.lit(None).cast("int")
+    score = F.lit(1)
+    for edge in edges:
+        score = score + (value > F.lit(edge)).cast("int")
+    return F.when(value.isNotNull(), score)
+
+
+def rfm_scores(rfm: DataFrame) -> DataFrame:
+    """Classic 1-to-5 recency, frequency and monetary scores with the combined RFM code.
+
+    Each measure is cut at its exact, linearly interpolated quintiles into
+    right-closed bins, so tied customers share a score. Frequency and monetary score
+    5 in the top bin; recency is reversed, so the most recent buyers score 5. The
+    quintiles come from one bounded quantile search over the per-customer table and
+    reach the executors as literals.
+    """
+    edges = exact_quantiles(rfm, ["recency_days", "frequency", "monetary"], SCORE_PROBS)
+    r = F.lit(6) - _quintile_score(F.col("recency_days"), edges["recency_days"])
+    f = _quintile_score(F.col("frequency"), edges["frequency"])
+    m = _quintile_score(F.col("monetary"), edges["monetary"])
+    scored = rfm.select(
+        "customer_id", "recency_days", "frequency", "monetary",
+        r.alias("r_score"), f.alias("f_score"), m.alias("m_score"),
+    )
+    return scored.withColumn(
+        "rfm_code", F.concat(*[F.col(c).cast("string") for c in ("r_score", "f_score", "m_score")])
+    )

@@ -66,6 +66,23 @@ SELECT customer_id,
 FROM c GROUP BY customer_id
 """
 
+RFM_SCORES_SQL = f"""
+WITH r AS ({RFM_TABLE_SQL}),
+q AS (SELECT quantile_cont(recency_days, [0.2, 0.4, 0.6, 0.8]) AS qr,
+             quantile_cont(frequency, [0.2, 0.4, 0.6, 0.8]) AS qf,
+             quantile_cont(monetary, [0.2, 0.4, 0.6, 0.8]) AS qm FROM r),
+s AS (
+  SELECT customer_id, recency_days, frequency, monetary,
+         6 - (1 + (recency_days > qr[1])::INT + (recency_days > qr[2])::INT
+                + (recency_days > qr[3])::INT + (recency_days > qr[4])::INT) AS r_score,
+         1 + (frequency > qf[1])::INT + (frequency > qf[2])::INT
+           + (frequency > qf[3])::INT + (frequency > qf[4])::INT AS f_score,
+         1 + (monetary > qm[1])::INT + (monetary > qm[2])::INT
+           + (monetary > qm[3])::INT + (monetary > qm[4])::INT AS m_score
+  FROM r, q)
+SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_code FROM s
+"""
+
 CUSTOMER_ACTIVE_SPAN_SQL = f"""
 SELECT customer_id, min(invoice_ts) AS first_purchase_ts, max(invoice_ts) AS last_purchase_ts,
        CAST(floor(date_diff('second', min(invoice_ts), max(invoice_ts)) / 86400) AS BIGINT) AS span_days,
@@ -191,6 +208,11 @@ def rfm_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.rfm_table(clean_retail_job(spark, tables_dir))
 
 
+def rfm_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quintile scores 1 to 5 for recency, frequency and monetary value, and their code."""
+    return rfm.rfm_scores(rfm_table_job(spark, tables_dir))
+
+
 def customer_active_span_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.customer_active_span(clean_retail_job(spark, tables_dir))
 
