@@ -212,3 +212,17 @@ def test_rfm_scores_cut_at_quintiles(spark):
     assert got[12]["r_score"] == 5
     assert got[12]["rfm_code"] == "555"
     assert all(1 <= r[s] <= 5 for r in got.values() for s in ("r_score", "f_score", "m_score"))
+
+
+def test_value_class_transitions_cover_customers_in_both_periods(spark, tiny):
+    from tillwise.plans.pipelines import value_class_transitions_job
+
+    rows = value_class_transitions_job(spark, tiny).collect()
+    assert rows
+    shares = {}
+    for r in rows:
+        assert r["from_class"] in ("D", "C", "B", "A")
+        assert r["to_class"] in ("D", "C", "B", "A")
+        assert r["kept"] == (r["from_class"] == r["to_class"])
+        shares[r["from_class"]] = shares.get(r["from_class"], 0.0) + r["share_of_from"]
+    assert all(v == pytest.approx(1.0) for v in shares.values())

@@ -243,16 +243,17 @@ def segment_customers(rfm: DataFrame, k: int = 4, n_init: int = 5, seed: int = 4
     return segments, profile_named
 
 
-def segment_migration(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """How customers moved between two segmentations of the same customer base.
-
-    One row per (earlier segment, later segment) pair that occurs, counting customers
-    present in both, with their share of the earlier segment; the rows where the two
-    names agree measure how stable each segment is. One join on the customer key,
-    then a grouped count that combines map-side.
+def segment_migration(earlier: DataFrame, later: DataFrame, label: str = "segment_name") -> DataFrame:
+    """How customers moved between two labellings of the same customer base.
+
+    ``label`` names the column holding each customer's segment or class. One row per
+    (earlier label, later label) pair that occurs, counting customers present in
+    both, with their share of the earlier label; the rows where the two agree
+    measure how stable each label is. One join on the customer key, then a grouped
+    count that combines map-side.
     """
-    pairs = earlier.select("customer_id", F.col("segment_name").alias("from_segment")).join(
-        later.select("customer_id", F.col("segment_name").alias("to_segment")), "customer_id"
+    pairs = earlier.select("customer_id", F.col(label).alias("from_segment")).join(
+        later.select("customer_id", F.col(label).alias("to_segment")), "customer_id"
     )
     moved = pairs.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
     totals = moved.groupBy("from_segment").agg(F.sum("customers").alias("from_customers"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwise.functions.parsing import try_parse_receipt_timestamp
 from tillwise.operators import baskets as mb
 from tillwise.operators import profiling, rfm_state, segmentation as seg, value
 from tillwise.operators import purchase_models as pm
@@ -131,6 +132,31 @@ def segment_stability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seg.segment_migration(earlier, later)
 
 
+def value_class_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves of sales customers between value classes D to A, half-way through and at the end.
+
+    The earlier classes come from the receipt lines dated before the midpoint of the
+    receipt period, cleaned, capped and valued on their own; the later ones from all
+    lines. Customers found in both are counted per pair of classes.
+    """
+    raw = read_receipt_lines(spark, tables_dir)
+    sales = clean_sales(raw)
+    bounds = sales.agg(F.min("invoice_ts").alias("lo"), F.max("invoice_ts").alias("hi")).first()
+    if bounds["lo"] is None:
+        raise ValueError("no valid receipt lines to value")
+    mid = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
+    # Local wall-clock time, passed as text so no time zone shifts it.
+    mid_ts = F.lit(mid.isoformat(sep=" ")).cast("timestamp_ntz")
+    dated = raw.where(try_parse_receipt_timestamp("invoice_date") < mid_ts)
+    earlier = historic_clv_table(clean_sales(dated))
+    later = historic_clv_table(sales)
+    moves = seg.segment_migration(earlier, later, label="class")
+    return moves.select(
+        F.col("from_segment").alias("from_class"), F.col("to_segment").alias("to_class"),
+        "customers", "share_of_from", "kept",
+    )
+
+
 def resume_segmentation(spark: SparkSession, snapshot_folder: str, out_folder: str, k: int = 4) -> DataFrame:
     """Continue segmentation from a stored RFM snapshot, without the raw lines.
 
