@@ -226,3 +226,28 @@ def test_value_class_transitions_cover_customers_in_both_periods(spark, tiny):
         assert r["kept"] == (r["from_class"] == r["to_class"])
         shares[r["from_class"]] = shares.get(r["from_class"], 0.0) + r["share_of_from"]
     assert all(v == pytest.approx(1.0) for v in shares.values())
+
+
+def test_cohort_retention_counts_months_across_years(spark):
+    import datetime as dt
+
+    from tillwise.operators.cohorts import cohort_retention
+
+    def ts(y, m, d):
+        return dt.datetime(y, m, d, 10, 30)
+
+    # Made-up purchases: customer 1 from December into the next year (a repeated line in
+    # January), customer 2 once in December, customer 3 in January, and a line without a
+    # customer that belongs to no cohort.
+    rows = [(1, ts(2010, 12, 5)), (1, ts(2011, 1, 9)), (1, ts(2011, 1, 9)), (1, ts(2011, 3, 1)),
+            (2, ts(2010, 12, 20)), (3, ts(2011, 1, 2)), (None, ts(2011, 2, 2))]
+    clean = spark.createDataFrame(rows, "customer_id long, invoice_ts timestamp_ntz")
+    got = {(r["cohort_month"], r["months_since_first"]): (r["customers"], r["cohort_customers"], r["retention_share"])
+           for r in cohort_retention(clean).collect()}
+    dec, jan = dt.date(2010, 12, 1), dt.date(2011, 1, 1)
+    assert got == {
+        (dec, 0): (2, 2, 1.0),
+        (dec, 1): (1, 2, 0.5),
+        (dec, 3): (1, 2, 0.5),
+        (jan, 0): (1, 1, 1.0),
+    }

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.parsing import parse_retail_timestamp
-from tillwise.operators import cleaning, profiling, rfm
+from tillwise.operators import cleaning, cohorts, profiling, rfm
 from tillwise.operators.cleaning import CLEAN_RETAIL_COLUMNS
 from tillwise.sources.tables import read_receipt_lines, read_retail_lines
 
@@ -83,6 +83,17 @@ s AS (
 SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_code FROM s
 """
 
+COHORT_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_ts) AS DATE) AS m FROM {_CLEAN} c),
+f AS (SELECT customer_id, min(m) AS cohort FROM a GROUP BY customer_id),
+x AS (SELECT f.cohort, (year(a.m) - year(f.cohort)) * 12 + month(a.m) - month(f.cohort) AS k
+      FROM a JOIN f USING (customer_id)),
+g AS (SELECT cohort, k, count(*) AS customers FROM x GROUP BY cohort, k)
+SELECT g.cohort AS cohort_month, CAST(g.k AS INTEGER) AS months_since_first, g.customers,
+       s.customers AS cohort_customers, g.customers / s.customers AS retention_share
+FROM g JOIN g s ON s.cohort = g.cohort AND s.k = 0
+"""
+
 CUSTOMER_ACTIVE_SPAN_SQL = f"""
 SELECT customer_id, min(invoice_ts) AS first_purchase_ts, max(invoice_ts) AS last_purchase_ts,
        CAST(floor(date_diff('second', min(invoice_ts), max(invoice_ts)) / 86400) AS BIGINT) AS span_days,
@@ -213,6 +224,11 @@ def rfm_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.rfm_scores(rfm_table_job(spark, tables_dir))
 
 
+def cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each first-purchase month's customers buying again in each later month."""
+    return cohorts.cohort_retention(clean_retail_job(spark, tables_dir))
+
+
 def customer_active_span_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.customer_active_span(clean_retail_job(spark, tables_dir))
 
