@@ -6,6 +6,7 @@ Each job takes the Spark session and the folder holding the input tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.operators import baskets as mb
 from tillwise.plans.retail import CLEAN_RETAIL_SQL, clean_retail_job
@@ -87,26 +88,32 @@ def category_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Fewest baskets an itemset needs within one country, whatever the country's size, so
-# a small market's rules rest on more than a handful of invoices.
-COUNTRY_MIN_BASKETS = 10
+# Fewest baskets an itemset needs within one group (a country, a quarter), whatever
+# the group's size, so a small group's rules rest on more than a handful of invoices.
+GROUP_MIN_BASKETS = 10
 
 
-def mine_rules_by_country(
-    lines: DataFrame, min_support: float = 0.01, min_baskets: int = COUNTRY_MIN_BASKETS
+def mine_rules_by(
+    lines: DataFrame, group: str, min_support: float = 0.01, min_baskets: int = GROUP_MIN_BASKETS
 ) -> DataFrame:
-    """Strong product rules per country, each country mined on its own invoices.
+    """Strong product rules per value of ``group``, each group mined on its own invoices.
 
-    Itemsets must be on at least ``min_support`` of the country's invoices and on at
+    Itemsets must be on at least ``min_support`` of the group's invoices and on at
     least ``min_baskets`` of them; rules keep confidence >= 0.05, then the strong
     filter (confidence > 0.7 and lift > 3) applies, as for the whole market.
     """
-    groups = ("country",)
+    groups = (group,)
     itemsets = mb.itemsets_apriori(lines, min_support, groups=groups, min_count=min_baskets)
     rules = mb.association_rules(itemsets, "confidence", 0.05, groups=groups)
-    return mb.strong_rules(rules).select("country", *RULE_COLUMNS_OUT)
+    return mb.strong_rules(rules).select(group, *RULE_COLUMNS_OUT)
 
 
 def rule_lift_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strong product rules of each country's invoices, to compare basket patterns between markets."""
-    return mine_rules_by_country(clean_retail_job(spark, tables_dir))
+    return mine_rules_by(clean_retail_job(spark, tables_dir), "country")
+
+
+def seasonal_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strong product rules of each calendar quarter's invoices, to find seasonal combinations."""
+    lines = clean_retail_job(spark, tables_dir).withColumn("quarter", F.quarter("invoice_ts"))
+    return mine_rules_by(lines, "quarter")
