@@ -251,3 +251,27 @@ def test_cohort_retention_counts_months_across_years(spark):
         (dec, 3): (1, 2, 0.5),
         (jan, 0): (1, 1, 1.0),
     }
+
+
+def test_purchase_intervals_edge_cases(spark):
+    import datetime as dt
+
+    from tillwise.operators.rfm import purchase_intervals
+
+    t0 = dt.datetime(2011, 1, 1, 12, 0)
+    # Made-up invoices: customer 1 buys on days 0, 10 and 30 (two lines on the first
+    # invoice); customer 2 has two invoices at the same moment; customer 3 buys once.
+    rows = [(1, "a", t0), (1, "a", t0 + dt.timedelta(hours=1)), (1, "b", t0 + dt.timedelta(days=10)),
+            (1, "c", t0 + dt.timedelta(days=30)), (2, "d", t0), (2, "e", t0), (3, "f", t0)]
+    clean = spark.createDataFrame(rows, "customer_id long, invoice_no string, invoice_ts timestamp_ntz")
+    got = {r["customer_id"]: r for r in purchase_intervals(clean).collect()}
+    assert set(got) == {1, 2}
+    one = got[1]
+    assert one["invoices"] == 3
+    assert one["mean_gap_days"] == pytest.approx(15.0)
+    assert one["last_gap_days"] == pytest.approx(20.0)
+    assert one["days_since_last"] == pytest.approx(1.0)
+    assert one["overdue_ratio"] == pytest.approx(1.0 / 15.0)
+    two = got[2]
+    assert two["last_gap_days"] == 0.0 and two["mean_gap_days"] == 0.0
+    assert two["overdue_ratio"] is None

@@ -189,3 +189,53 @@ def rfm_scores(rfm: DataFrame) -> DataFrame:
     return scored.withColumn(
         "rfm_code", F.concat(*[F.col(c).cast("string") for c in ("r_score", "f_score", "m_score")])
     )
+
+
+SECONDS_PER_DAY = 86_400.0
+
+
+def purchase_intervals(clean: DataFrame, offset_days: int = 1) -> DataFrame:
+    """Per repeat customer: mean and last gap between invoices, and how overdue they are.
+
+    An invoice's time is its earliest line. The mean gap telescopes to the span from
+    first to last invoice over (invoices - 1), so no per-customer ordering is needed;
+    the last gap joins each invoice to its customer's latest time and takes the
+    latest earlier one (zero when two invoices share the latest time). Days since
+    the last invoice run to the reference instant (latest line plus
+    ``offset_days``), and the overdue ratio divides them by the mean gap. The
+    invoice table is checkpointed once and every step reads it, not the lines; no
+    window or single task holds a whole customer.
+    """
+    invoices = cut_lineage(
+        clean.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "invoice_no").agg(F.min("invoice_ts").alias("t"))
+    )
+    ref = invoices.agg(days_after(F.max("t"), offset_days)).scalar()
+    per = invoices.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("invoices"), F.min("t").alias("first_invoice_ts"), F.max("t").alias("last_invoice_ts")
+    ).where(F.col("invoices") >= 2)
+    before_last = invoices.join(per.select("customer_id", "last_invoice_ts"), "customer_id").groupBy(
+        "customer_id"
+    ).agg(
+        F.max(F.when(F.col("t") < F.col("last_invoice_ts"), F.col("t"))).alias("previous_ts"),
+        F.count_if(F.col("t") == F.col("last_invoice_ts")).alias("at_last"),
+    )
+
+    def days(start: Column, end: Column) -> Column:
+        return F.timestamp_diff("SECOND", start, end).cast("double") / F.lit(SECONDS_PER_DAY)
+
+    mean_gap = days(F.col("first_invoice_ts"), F.col("last_invoice_ts")) / (F.col("invoices") - F.lit(1))
+    last_gap = F.when(F.col("at_last") >= 2, F.lit(0.0)).otherwise(
+        days(F.col("previous_ts"), F.col("last_invoice_ts"))
+    )
+    since = days(F.col("last_invoice_ts"), ref)
+    return per.join(before_last, "customer_id").select(
+        "customer_id",
+        F.col("invoices").cast("bigint").alias("invoices"),
+        "first_invoice_ts",
+        "last_invoice_ts",
+        mean_gap.alias("mean_gap_days"),
+        last_gap.alias("last_gap_days"),
+        since.alias("days_since_last"),
+        F.when(mean_gap > 0, since / mean_gap).alias("overdue_ratio"),
+    )

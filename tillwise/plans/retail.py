@@ -94,6 +94,23 @@ SELECT g.cohort AS cohort_month, CAST(g.k AS INTEGER) AS months_since_first, g.c
 FROM g JOIN g s ON s.cohort = g.cohort AND s.k = 0
 """
 
+PURCHASE_INTERVALS_SQL = f"""
+WITH inv AS (SELECT customer_id, invoice_no, min(invoice_ts) AS t FROM {_CLEAN} c GROUP BY customer_id, invoice_no),
+ref AS (SELECT max(t) + INTERVAL 1 DAY AS r FROM inv),
+o AS (SELECT customer_id, t, row_number() OVER (PARTITION BY customer_id ORDER BY t DESC) AS rn,
+             count(*) OVER (PARTITION BY customer_id) AS n, min(t) OVER (PARTITION BY customer_id) AS f FROM inv),
+g AS (SELECT a.customer_id, a.n, a.f, a.t AS l, b.t AS p FROM o a JOIN o b
+      ON a.customer_id = b.customer_id AND a.rn = 1 AND b.rn = 2)
+SELECT customer_id, n AS invoices, f AS first_invoice_ts, l AS last_invoice_ts,
+       date_diff('second', f, l) / 86400.0 / (n - 1) AS mean_gap_days,
+       date_diff('second', p, l) / 86400.0 AS last_gap_days,
+       date_diff('second', l, (SELECT r FROM ref)) / 86400.0 AS days_since_last,
+       CASE WHEN date_diff('second', f, l) > 0
+            THEN date_diff('second', l, (SELECT r FROM ref)) / 86400.0 / (date_diff('second', f, l) / 86400.0 / (n - 1))
+       END AS overdue_ratio
+FROM g
+"""
+
 CUSTOMER_ACTIVE_SPAN_SQL = f"""
 SELECT customer_id, min(invoice_ts) AS first_purchase_ts, max(invoice_ts) AS last_purchase_ts,
        CAST(floor(date_diff('second', min(invoice_ts), max(invoice_ts)) / 86400) AS BIGINT) AS span_days,
@@ -229,6 +246,11 @@ def cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_retention(clean_retail_job(spark, tables_dir))
 
 
+def purchase_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and last gap between a repeat customer's invoices, and how overdue the next one is."""
+    return rfm.purchase_intervals(clean_retail_job(spark, tables_dir))
+
+
 def customer_active_span_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.customer_active_span(clean_retail_job(spark, tables_dir))
 
