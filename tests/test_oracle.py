@@ -24,6 +24,7 @@ CASES = [
     (retail.rfm_scores_job, retail.RFM_SCORES_SQL),
     (retail.cohort_retention_job, retail.COHORT_RETENTION_SQL),
     (retail.purchase_intervals_job, retail.PURCHASE_INTERVALS_SQL),
+    (retail.country_summary_job, retail.COUNTRY_SUMMARY_SQL),
     (retail.customer_active_span_job, retail.CUSTOMER_ACTIVE_SPAN_SQL),
     (retail.log_features_job, retail.LOG_FEATURES_SQL),
     (retail.standardize_features_job, retail.STANDARDIZE_FEATURES_SQL),

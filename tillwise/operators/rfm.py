@@ -239,3 +239,28 @@ def purchase_intervals(clean: DataFrame, offset_days: int = 1) -> DataFrame:
         since.alias("days_since_last"),
         F.when(mean_gap > 0, since / mean_gap).alias("overdue_ratio"),
     )
+
+
+def country_summary(clean: DataFrame) -> DataFrame:
+    """Per country of the lines: customers, invoices, lines, units, revenue and order value.
+
+    One grouped aggregate; the distinct counts are planned by Spark as partial
+    aggregates on (country, value), so a country holding most of the lines still
+    combines map-side.
+    """
+    agg = clean.groupBy("country").agg(
+        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct("invoice_no").alias("invoices"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").alias("units"),
+        F.sum(line_total()).alias("revenue"),
+    )
+    return agg.select(
+        "country",
+        F.col("customers").cast("bigint"),
+        F.col("invoices").cast("bigint"),
+        F.col("lines").cast("bigint"),
+        "units",
+        "revenue",
+        F.try_divide(F.col("revenue"), F.col("invoices").cast("double")).alias("average_order_value"),
+    )

@@ -111,6 +111,13 @@ SELECT customer_id, n AS invoices, f AS first_invoice_ts, l AS last_invoice_ts,
 FROM g
 """
 
+COUNTRY_SUMMARY_SQL = f"""
+SELECT country, count(DISTINCT customer_id) AS customers, count(DISTINCT invoice_no) AS invoices,
+       count(*) AS lines, sum(quantity) AS units, sum(quantity * unit_price) AS revenue,
+       sum(quantity * unit_price) / count(DISTINCT invoice_no) AS average_order_value
+FROM {_CLEAN} c GROUP BY country
+"""
+
 CUSTOMER_ACTIVE_SPAN_SQL = f"""
 SELECT customer_id, min(invoice_ts) AS first_purchase_ts, max(invoice_ts) AS last_purchase_ts,
        CAST(floor(date_diff('second', min(invoice_ts), max(invoice_ts)) / 86400) AS BIGINT) AS span_days,
@@ -251,6 +258,11 @@ def purchase_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.purchase_intervals(clean_retail_job(spark, tables_dir))
 
 
+def country_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, invoices, units, revenue and average order value per country."""
+    return rfm.country_summary(clean_retail_job(spark, tables_dir))
+
+
 def customer_active_span_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.customer_active_span(clean_retail_job(spark, tables_dir))
 
