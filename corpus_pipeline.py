@@ -34,7 +34,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Documents without the passages that an earlier one has. Characters stay whole, and
     documents of which nothing but white space is left go."""
     found = repeats.without_repeats(docs.select(*COLUMNS), ("lang", "source"), whole_characters=True)
-    found = found.withColumn("text", F.decode("kept", F.lit("UTF-8"))).withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"]))
+    found = found.withColumn("text", F.decode("kept", "UTF-8")).withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"]))
     return found.where((F.col("n_removed") == 0) | F.col("text").rlike("\\S")).select(*COLUMNS)
 
 
