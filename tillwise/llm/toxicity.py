@@ -24,6 +24,8 @@ from tillwise.session import cut_lineage
 LEARNED_ROWS = 20_000
 #: Voters with a beginning of words, at most.
 LEXICON = 300
+#: How often a given label is taken to be right.
+LABEL_ACCURACY = 0.95
 #: Letters of the beginnings; shorter words aren't looked at.
 STEMS = (4, 5, 6)
 _WORD = re.compile(r"[^\W\d_]{4,}")
@@ -39,7 +41,8 @@ def stems(text: str) -> set[str]:
 
 
 class Voters:
-    """Votes of a lexicon of word beginnings and of the patterns."""
+    """Votes of a lexicon of word beginnings, of the patterns and, as the last voter, of any
+    part of the lexicon."""
 
     def __init__(self, lexicon: list[str]):
         self.lexicon = lexicon
@@ -51,34 +54,39 @@ class Voters:
         short = self.short
         found = {word for word in set(_WORD.findall(text.lower())) if word[: STEMS[0]] in short}
         out = {self.place[word[:n]] for word in found for n in STEMS if word[:n] in self.place}
+        if out:
+            out.add(len(self) - 1)
         return out | {len(self.lexicon) + i for i, pattern in enumerate(PATTERNS) if pattern.search(text)}
 
     def __len__(self) -> int:
-        return len(self.lexicon) + len(PATTERNS)
+        return len(self.lexicon) + len(PATTERNS) + 1
 
 
 @dataclass
 class LabelModel:
     """How often each voter speaks up on clean and on toxic texts, and the weight that its
-    correlation with the others leaves it."""
+    correlation with the others leaves it. A silent voter abstains, but the last one, which
+    speaks for the whole lexicon, counts either way."""
 
     prior: float
     rates: np.ndarray
     weights: np.ndarray
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
+    def posterior(self, votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Probability of each row to be toxic, its label being one more vote."""
         spoken = np.log(self.rates[1] / self.rates[0]) * self.weights
-        silent = np.log((1 - self.rates[1]) / (1 - self.rates[0])) * self.weights
-        logit = np.log(self.prior / (1 - self.prior)) + votes @ spoken + (1 - votes) @ silent
+        silent = np.log((1 - self.rates[1, -1]) / (1 - self.rates[0, -1]))
+        logit = np.log(self.prior / (1 - self.prior)) + votes @ spoken + (1 - votes[:, -1]) * silent
+        logit += (2 * labels - 1) * np.log(LABEL_ACCURACY / (1 - LABEL_ACCURACY))
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def fit_label_model(votes: np.ndarray, start: np.ndarray, steps: int = 30) -> LabelModel:
-    """Expectation maximisation from ``start``, a first guess of each row's probability.
+def fit_label_model(votes: np.ndarray, labels: np.ndarray, steps: int = 30) -> LabelModel:
+    """Expectation maximisation, starting from the given labels.
 
     What two voters have in common beyond the label counts as correlation; a voter's weight
     is divided by the sum of its correlations."""
-    belief, weights = start.astype(float), np.ones(votes.shape[1])
+    belief = np.where(labels == 1, LABEL_ACCURACY, 1 - LABEL_ACCURACY)
     for _ in range(steps):
         sides = np.stack([1 - belief, belief])
         rates = (sides @ votes + 0.5) / (sides.sum(1, keepdims=True) + 1)
@@ -87,7 +95,7 @@ def fit_label_model(votes: np.ndarray, start: np.ndarray, steps: int = 30) -> La
         common = np.clip((rest.T @ rest) / len(votes) / np.outer(scale, scale), 0, 1)
         weights = 1 / np.maximum(1, np.where(common > 0.1, common, 0).sum(0))
         model = LabelModel(float(np.clip(belief.mean(), 0.001, 0.999)), rates, weights)
-        belief = model.posterior(votes)
+        belief = model.posterior(votes, labels)
     return model
 
 
@@ -143,8 +151,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, carried: tuple[str, ...
     for row, found in enumerate(cast):
         votes[row, found["votes"]] = 1
     labels = np.array([r["toxic"] for r in cast])
-    model = fit_label_model(votes, 0.1 + 0.8 * labels)
-    weights = fit_classifier(votes, model.posterior(votes))
+    model = fit_label_model(votes, labels)
+    weights = fit_classifier(votes, model.posterior(votes, labels))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
