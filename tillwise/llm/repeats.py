@@ -163,7 +163,7 @@ def _strings(parts: int):
                 rows.append({
                     "part": p, "keys": key[first + owners].tobytes(), "ids": ids[first + owners].tobytes(),
                     "owner": owner.astype(np.uint32).tobytes(), "start": (c["start"] - offsets[c["row"]]).astype(np.uint32).tobytes(),
-                    "anchor": c["anchor"].tobytes(), "size": c["size"].astype(np.uint8).tobytes(), "strings": data[places].tobytes(),
+                    "anchor": c["anchor"].tobytes(), "size": c["size"].astype(np.uint8).tobytes(), "strings": pa.compress(data[places].tobytes(), "zstd", asbytes=True),
                 })
         return _table(rows, STRINGS_SCHEMA)
 
@@ -196,10 +196,12 @@ def _found(parts: int):
     def send(table: pa.Table) -> pa.Table:
         each = [len(k) // 8 for k in table["keys"].to_pylist()]
         keys, ids = _numbers(table["keys"], np.int64), _numbers(table["ids"], np.int64)
-        n_strings = [len(s) for s in table["size"].to_pylist()]
+        sizes = table["size"].to_pylist()
+        n_strings = [len(s) for s in sizes]
         owner = _numbers(table["owner"], np.uint32) + np.repeat(np.cumsum(each) - each, n_strings)
         start, anchor, size = _numbers(table["start"], np.uint32), _numbers(table["anchor"], np.uint32), _numbers(table["size"], np.uint8)
-        content = b"".join(table["strings"].to_pylist())
+        packed = zip(table["strings"].to_pylist(), sizes)
+        content = b"".join([pa.decompress(s, sum(n), "zstd", asbytes=True) for s, n in packed])
         ends = np.cumsum(size.astype(np.int64))
         begins = ends - size
         order = np.argsort(anchor, kind="stable")
