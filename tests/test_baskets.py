@@ -114,43 +114,56 @@ def test_rule_metrics_and_report(spark):
         assert r["antecedents_text"].split(mb.REPORT_SEPARATOR) == r["antecedents"]
 
 
-def test_grouped_apriori_equals_brute_force_per_group(spark):
+def test_groups_of_any_size_count_the_known_itemsets(spark):
     rng = random.Random(11)
     items = ["MUG", "mug", "PLATE", "BOWL", "CUP", "JUG"]
-    # Made-up invoices in three countries: a mixed one, one whose invoices are all the
-    # same basket, and one too small to reach the minimum basket count.
-    rows = []
-    baskets_by_country = {"FR": [], "NO": [], "IS": []}
-    for i in range(150):
-        b = [rng.choice(items) for _ in range(rng.randint(1, 5))]
-        baskets_by_country["FR"].append(b)
-        rows += [("FR", f"f{i}", it) for it in b]
-    for i in range(40):
-        b = ["MUG", "PLATE", "BOWL"]
-        baskets_by_country["NO"].append(b)
-        rows += [("NO", f"n{i}", it) for it in b + ["MUG"]]
-    for i in range(5):
-        baskets_by_country["IS"].append(["CUP", "JUG"])
-        rows += [("IS", f"i{i}", "CUP"), ("IS", f"i{i}", "JUG")]
+    # Made-up invoices in three countries, one of them with five invoices only.
+    by_country = {
+        "FR": [[rng.choice(items) for _ in range(rng.randint(1, 5))] for _ in range(150)],
+        "NO": [["MUG", "PLATE", "BOWL", "MUG"]] * 40,
+        "IS": [["CUP", "JUG"]] * 4 + [["MUG"]],
+    }
+    rows = [(c, f"{c}{i}", it) for c, bs in by_country.items() for i, b in enumerate(bs) for it in b]
     # Odd rows: no description, no country; both are left out of every basket.
     rows += [("FR", "f0", None), (None, "x1", "MUG")]
     lines = spark.createDataFrame(rows, "country string, invoice_no string, description string")
-    found = mb.itemsets_apriori(lines, 0.05, groups=("country",), min_count=10).collect()
-    got = {(r["country"], tuple(r["items"])): (r["basket_count"], r["support"]) for r in found}
+    every = [b for bs in by_country.values() for b in bs]
+    known = brute_force_itemsets(every, mb.min_basket_count(0.05, len(every)))
     expected = {}
-    for country, bs in baskets_by_country.items():
-        need = max(mb.min_basket_count(0.05, len(bs)), 10)
-        for combo, count in brute_force_itemsets(bs, need).items():
-            expected[(country, combo)] = (count, count / len(bs))
-    assert set(got) == set(expected)
-    for key, (count, support) in expected.items():
-        assert got[key][0] == count
-        assert got[key][1] == pytest.approx(support, rel=1e-12)
-    assert not any(k[0] == "IS" for k in got)
-    # Rules stay inside their country, with that country's supports.
-    rules = mb.association_rules(
-        mb.itemsets_apriori(lines, 0.05, groups=("country",), min_count=10), "confidence", 0.05, groups=("country",)
-    ).collect()
-    no_rules = [r for r in rules if r["country"] == "NO"]
-    assert len(no_rules) == 12  # three pairs give two rules each, the triple six
-    assert all(r["confidence"] == pytest.approx(1.0) and r["lift"] == pytest.approx(1.0) for r in no_rules)
+    for country, bs in by_country.items():
+        for combo in known:
+            if count := sum(set(combo) <= set(b) for b in bs):
+                expected[(country, combo)] = (count, count / len(bs))
+    itemsets = mb.itemsets_by_group(lines, "country", 0.05)
+    assert {(r["country"], tuple(r["items"])): (r["basket_count"], r["support"]) for r in itemsets.collect()} == expected
+    rules = mb.association_rules(itemsets, "confidence", 0.05, groups=("country",)).where("country = 'IS'").collect()
+    assert {(tuple(r["antecedents"]), r["confidence"]) for r in rules} == {(("CUP",), 1.0), (("JUG",), 1.0)}
+
+
+def test_thresholds_hold_on_whole_counts(spark):
+    # 145 made-up baskets: A on 30, C with it on 21 (0.7 exactly); D on 100, E with it on 5 (0.05 exactly).
+    rows = [(f"i{i}", "A") for i in range(30)] + [(f"i{i}", "C") for i in range(21)]
+    rows += [(f"i{i}", "D") for i in range(45, 145)] + [(f"i{i}", "E") for i in range(45, 50)] + [(f"i{i}", "F") for i in range(30, 45)]
+    lines = spark.createDataFrame(rows, "invoice_no string, description string")
+    rules = mb.association_rules(mb.itemsets_apriori(lines, 0.01), "confidence", 0.05)
+    sides = lambda df: {(*r["antecedents"], *r["consequents"]) for r in df.collect()}
+    assert ("D", "E") in sides(rules)
+    assert ("A", "C") in sides(rules) and ("A", "C") not in sides(mb.strong_rules(rules))
+    assert ("C", "A") in sides(mb.strong_rules(rules))
+
+
+def test_recommendations_equal_brute_force(spark):
+    rng = random.Random(8)
+    # Made-up purchases of twenty customers.
+    rows = [(rng.randint(1, 20), f"i{rng.randint(1, 60)}", rng.choice("ABCDEF")) for _ in range(150)]
+    lines = spark.createDataFrame(rows, "customer_id long, invoice_no string, description string")
+    rules = mb.association_rules(mb.itemsets_apriori(lines, 0.05), "confidence", 0.05).where(mb.reaches("lift", 1.0))
+    bought, expected = {}, {}
+    for customer, _, item in rows:
+        bought.setdefault(customer, set()).add(item)
+    for r in rules.collect():
+        for customer, have in bought.items():
+            for item in set(r["consequents"]) - have if set(r["antecedents"]) <= have else ():
+                expected[customer, item] = max(r["confidence"], expected.get((customer, item), 0))
+    assert {(r[0], r[1]): r[2] for r in mb.recommend_products(lines, rules).collect()} == expected
+    assert expected

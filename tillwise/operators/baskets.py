@@ -29,7 +29,8 @@ RULE_COLUMNS = [
     "support", "confidence", "lift", "leverage", "conviction",
 ]
 REPORT_SEPARATOR = " | "
-MAX_RULE_ITEMS = 20
+# Whole basket counts behind a rule's supports; thresholds are compared on them.
+RULE_COUNTS = ["antecedent_count", "consequent_count", "basket_count", "baskets"]
 
 
 def min_basket_count(min_support: float, baskets: int) -> int:
@@ -37,16 +38,11 @@ def min_basket_count(min_support: float, baskets: int) -> int:
     return max(1, math.ceil(Fraction(str(min_support)) * baskets))
 
 
-def basket_items(
-    lines: DataFrame, basket: str = "invoice_no", item: str = "description", groups: tuple[str, ...] = ()
-) -> DataFrame:
-    """Distinct (group columns, basket, item) membership rows; null keys are dropped."""
-    cond = F.col(basket).isNotNull() & F.col(item).isNotNull()
-    for g in groups:
-        cond = cond & F.col(g).isNotNull()
+def basket_items(lines: DataFrame, basket: str = "invoice_no", item: str = "description") -> DataFrame:
+    """Distinct (basket, item) membership rows; null keys are dropped."""
     return (
-        lines.where(cond)
-        .select(*groups, F.col(basket).alias("basket"), F.col(item).alias("item"))
+        lines.where(F.col(basket).isNotNull() & F.col(item).isNotNull())
+        .select(F.col(basket).alias("basket"), F.col(item).alias("item"))
         .distinct()
     )
 
@@ -105,24 +101,25 @@ def itemsets_fpgrowth(baskets_df: DataFrame, min_support: float = 0.01, items_co
         data.unpersist()
 
 
-def _empty_itemsets(like: DataFrame, keys: list[str] | None = None, key_schema=None) -> DataFrame:
-    schema = T.StructType(
-        (list(key_schema.fields) if keys else [])
-        + [
-            T.StructField("items", T.ArrayType(T.StringType())),
-            T.StructField("size", T.IntegerType()),
-            T.StructField("basket_count", T.LongType()),
-            T.StructField("support", T.DoubleType()),
-        ]
+def _empty_itemsets(like: DataFrame) -> DataFrame:
+    return like.sparkSession.createDataFrame(
+        [], "items array<string>, size int, basket_count bigint, support double"
     )
-    return like.sparkSession.createDataFrame([], schema)
 
 
 def itemsets_apriori(
     lines: DataFrame, min_support: float = 0.01, basket: str = "invoice_no", item: str = "description",
-    max_size: int | None = None, groups: tuple[str, ...] = (), min_count: int = 1,
+    max_size: int | None = None,
 ) -> DataFrame:
-    """Frequent itemsets level by level (Apriori) with DataFrame joins.
+    """Frequent itemsets level by level (Apriori); see :func:`itemsets_with_baskets`."""
+    return itemsets_with_baskets(lines, min_support, basket, item, max_size)[0]
+
+
+def itemsets_with_baskets(
+    lines: DataFrame, min_support: float = 0.01, basket: str = "invoice_no", item: str = "description",
+    max_size: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Frequent itemsets, and a (basket, items) row for each itemset that a basket holds.
 
     Level k keeps, per basket, the frequent k-itemsets it contains. Level two pairs
     the frequent items of each basket. From there, candidates for level k+1 are
@@ -131,79 +128,61 @@ def itemsets_apriori(
     item is checked with a semi-join on (basket, item), and the survivors are
     counted. Every level's state is checkpointed, which cuts lineage
     and lets a lost executor recompute from the previous level only.
-
-    With ``groups`` (for example the country), each group is mined on its own
-    baskets at its own threshold, all groups in the same jobs: the group columns
-    join every key. An itemset must then be found on at least ``min_support`` of
-    its group's baskets and on at least ``min_count`` baskets.
     """
-    keys = list(groups)
-    pairs = basket_items(lines, basket, item, groups).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = basket_items(lines, basket, item).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if keys:
-            frac = Fraction(str(min_support))
-            sizes = cut_lineage(
-                pairs.groupBy(*keys).agg(F.count_distinct("basket").alias("baskets")).select(
-                    *keys, "baskets",
-                    F.greatest(
-                        F.expr(f"(baskets * {frac.numerator} + {frac.denominator - 1}) div {frac.denominator}"),
-                        F.lit(max(1, min_count)).cast("bigint"),
-                    ).alias("need"),
-                )
-            )
-            if sizes.isEmpty():
-                return _empty_itemsets(lines, keys, lines.select(*keys).schema)
-            n = None
-
-            def frequent(counted: DataFrame) -> DataFrame:
-                kept = counted.join(sizes.select(*keys, "need"), keys).where(F.col("basket_count") >= F.col("need"))
-                return kept.drop("need")
-        else:
-            n = pairs.select("basket").distinct().count()
-            if n == 0:
-                return _empty_itemsets(lines)
-            need = max(min_basket_count(min_support, n), min_count)
-
-            def frequent(counted: DataFrame) -> DataFrame:
-                return counted.where(F.col("basket_count") >= need)
-
-        singles = frequent(pairs.groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("basket_count")))
-        singles = cut_lineage(singles)
-        level = singles.select(*keys, F.array("item").alias("items"), "basket_count")
-        frequent_pairs = cut_lineage(pairs.join(singles.select(*keys, "item"), [*keys, "item"], "left_semi"))
-        levels = [level]
-        k = 1
+        n = pairs.select("basket").distinct().count()
+        if n == 0:
+            return _empty_itemsets(lines), pairs.select("basket", F.array("item").alias("items"))
+        need = min_basket_count(min_support, n)
+        singles = cut_lineage(
+            pairs.groupBy("item").agg(F.count(F.lit(1)).alias("basket_count")).where(F.col("basket_count") >= need)
+        )
+        level = singles.select(F.array("item").alias("items"), "basket_count")
+        frequent_pairs = cut_lineage(pairs.join(singles.select("item"), "item", "left_semi"))
+        levels, held = level, frequent_pairs.select("basket", F.array("item").alias("items"))
+        state, k = None, 1
         while max_size is None or k < max_size:
-            if k == 1:
-                extended = _frequent_item_pairs(frequent_pairs, keys)
+            if state is None:
+                extended = _frequent_item_pairs(frequent_pairs)
             else:
-                extended = _extend_by_candidates(state, level, frequent_pairs, k, keys)
+                extended = _extend_by_candidates(state, level, frequent_pairs, k)
             extended = extended.persist(StorageLevel.MEMORY_AND_DISK)
-            counted = extended.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("basket_count"))
-            level = cut_lineage(frequent(counted))
+            counted = extended.groupBy("items").agg(F.count(F.lit(1)).alias("basket_count"))
+            level = cut_lineage(counted.where(F.col("basket_count") >= need))
             if level.isEmpty():
                 extended.unpersist()
                 break
-            state = cut_lineage(extended.join(level.select(*keys, "items"), [*keys, "items"], "left_semi"))
+            state = cut_lineage(extended.join(level.select("items"), "items", "left_semi"))
             extended.unpersist()
-            levels.append(level)
+            levels, held = levels.unionByName(level), held.unionByName(state)
             k += 1
-        out = levels[0]
-        for lv in levels[1:]:
-            out = out.unionByName(lv)
-        if keys:
-            out = out.join(sizes.select(*keys, "baskets"), keys)
-            return out.select(
-                *keys, F.col("items"), F.size("items").cast("int").alias("size"),
-                F.col("basket_count").cast("bigint").alias("basket_count"),
-                (F.col("basket_count") / F.col("baskets").cast("double")).alias("support"),
-            )
-        return _itemset_rows(out, n)
+        return _itemset_rows(levels, n), held
     finally:
         pairs.unpersist()
 
 
-def _frequent_item_pairs(frequent_pairs: DataFrame, keys: list[str]) -> DataFrame:
+def itemsets_by_group(
+    lines: DataFrame, group: str, min_support: float = 0.01, basket: str = "invoice_no", item: str = "description"
+) -> DataFrame:
+    """The whole market's frequent itemsets, counted again among each group's baskets.
+
+    ``min_support`` holds for all baskets together, so a small group needs no
+    threshold of its own: it shows how the known itemsets fare in it. One row per
+    group and itemset found there; ``support`` is the share of the group's baskets.
+    """
+    keyed = lines.where(F.col(group).isNotNull() & F.col(basket).isNotNull() & F.col(item).isNotNull())
+    keyed = keyed.select(F.struct(F.col(group).alias("group"), F.col(basket).alias("id")).alias("basket"), F.col(item).alias("item"))
+    _, held = itemsets_with_baskets(keyed, min_support, "basket", "item")
+    sizes = keyed.select("basket").distinct().groupBy(F.col("basket.group").alias(group)).agg(F.count(F.lit(1)).alias("n"))
+    counted = held.groupBy(F.col("basket.group").alias(group), "items").agg(F.count(F.lit(1)).alias("basket_count"))
+    return counted.join(sizes, group).select(
+        group, "items", F.size("items").cast("int").alias("size"), "basket_count",
+        (F.col("basket_count") / F.col("n").cast("double")).alias("support"),
+    )
+
+
+def _frequent_item_pairs(frequent_pairs: DataFrame) -> DataFrame:
     """Level two: each basket's pairs of frequent items, in sorted order.
 
     Every frequent item shares the empty prefix, so extending by candidates would
@@ -211,16 +190,16 @@ def _frequent_item_pairs(frequent_pairs: DataFrame, keys: list[str]) -> DataFram
     join on the basket pairs only the items the basket holds; a basket cannot hold
     more distinct frequent items than exist, which bounds even the largest invoice.
     """
-    a = frequent_pairs.select(*keys, "basket", F.col("item").alias("a"))
-    b = frequent_pairs.select(*keys, "basket", F.col("item").alias("b"))
+    a = frequent_pairs.select("basket", F.col("item").alias("a"))
+    b = frequent_pairs.select("basket", F.col("item").alias("b"))
     return (
-        a.join(b, [*keys, "basket"]).where(F.col("a") < F.col("b"))
-        .select(*keys, "basket", F.array("a", "b").alias("items"))
+        a.join(b, "basket").where(F.col("a") < F.col("b"))
+        .select("basket", F.array("a", "b").alias("items"))
     )
 
 
 def _extend_by_candidates(
-    state: DataFrame, level: DataFrame, frequent_pairs: DataFrame, k: int, keys: list[str]
+    state: DataFrame, level: DataFrame, frequent_pairs: DataFrame, k: int
 ) -> DataFrame:
     """Level k+1 from k >= 2: grow each basket's frequent k-itemsets by candidate items.
 
@@ -229,16 +208,16 @@ def _extend_by_candidates(
     (basket, item) keeps those the basket holds.
     """
     prefix = F.slice("items", 1, k - 1)
-    left = level.select(*keys, prefix.alias("prefix"), F.element_at("items", -1).alias("a"))
-    right = level.select(*keys, prefix.alias("prefix"), F.element_at("items", -1).alias("b"))
+    left = level.select(prefix.alias("prefix"), F.element_at("items", -1).alias("a"))
+    right = level.select(prefix.alias("prefix"), F.element_at("items", -1).alias("b"))
     candidates = (
-        left.join(right, [*keys, "prefix"]).where(F.col("a") < F.col("b"))
-        .select(*keys, F.concat("prefix", F.array("a")).alias("items"), F.col("b").alias("item"))
+        left.join(right, "prefix").where(F.col("a") < F.col("b"))
+        .select(F.concat("prefix", F.array("a")).alias("items"), F.col("b").alias("item"))
     )
     return (
-        state.join(candidates, [*keys, "items"])
-        .join(frequent_pairs, [*keys, "basket", "item"], "left_semi")
-        .select(*keys, "basket", F.concat("items", F.array("item")).alias("items"))
+        state.join(candidates, "items")
+        .join(frequent_pairs, ["basket", "item"], "left_semi")
+        .select("basket", F.concat("items", F.array("item")).alias("items"))
     )
 
 
@@ -249,22 +228,41 @@ def _mask_has(mask: Column, i: Column) -> Column:
 def rule_candidates(itemsets: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
     """Every split of each itemset of two or more items into antecedent and consequent.
 
-    An itemset of n items has 2^n - 2 splits, enumerated as bit masks; both sides
-    keep the itemset's sorted order.
+    An itemset of n items has 2^n - 2 splits, enumerated as 64-bit masks; both sides
+    keep the itemset's sorted order. All subsets of a frequent itemset are rows of
+    ``itemsets`` themselves, so the splits are no more in kind than the input.
     """
-    multi = itemsets.where((F.col("size") >= 2) & (F.col("size") <= MAX_RULE_ITEMS))
-    masks = multi.select(
-        *groups, "items", "support",
-        F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.col("size")).cast("int") - 2)).alias("mask"),
+    splits = F.sequence(F.lit(1).cast("bigint"), F.expr("shiftleft(1L, size) - 2"))
+    masks = itemsets.where(F.col("size") >= 2).select(
+        *groups, "items", "support", "basket_count", F.explode(splits).alias("mask")
     )
     return masks.select(
         *groups,
         F.filter("items", lambda x, i: _mask_has(F.col("mask"), i)).alias("antecedents"),
         F.filter("items", lambda x, i: ~_mask_has(F.col("mask"), i)).alias("consequents"),
-        "support",
+        "support", "basket_count",
     )
 
 
+def reaches(metric: str, threshold: float, strictly: bool = False) -> Column:
+    """Whether a rule's confidence or lift reaches (or exceeds) a threshold, on whole counts.
+
+    Quotients of counts round: 21 of 30 baskets can come out above 0.7 and 5 of 100
+    below 0.05. Cross-multiplied counts don't.
+    """
+    bound = Fraction(str(threshold))
+    whole = {c: F.col(c).cast("decimal(19,0)") for c in RULE_COUNTS}
+    if metric == "confidence":
+        have, most = whole["basket_count"], whole["antecedent_count"]
+    elif metric == "lift":
+        have = whole["basket_count"] * whole["baskets"]
+        most = whole["antecedent_count"] * whole["consequent_count"]
+    else:
+        return F.col(metric) > threshold if strictly else F.col(metric) >= threshold
+    left, right = have * F.lit(bound.denominator), most * F.lit(bound.numerator)
+    return left > right if strictly else left >= right
+
+
 def association_rules(
     itemsets: DataFrame, metric: str = "confidence", min_threshold: float = 0.05, groups: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -273,17 +271,16 @@ def association_rules(
     Side supports come from two equi-joins against the itemsets (every subset of a
     frequent itemset is itself frequent). ``min_threshold`` is inclusive. With
     ``groups``, itemsets and rules belong to a group and sides are looked up in it.
+    The counts in RULE_COUNTS come along for exact filters.
     """
     keys = list(groups)
-    if itemsets.select("size").where(F.col("size") > MAX_RULE_ITEMS).limit(1).count():
-        raise ValueError(f"itemsets longer than {MAX_RULE_ITEMS} items; raise the support threshold")
-    sides = itemsets.select(*keys, "items", "support")
+    sides = itemsets.select(*keys, "items", "support", "basket_count")
+    antecedent = {"items": "antecedents", "support": "antecedent_support", "basket_count": "antecedent_count"}
+    consequent = {"items": "consequents", "support": "consequent_support", "basket_count": "consequent_count"}
     rules = (
         rule_candidates(itemsets, groups)
-        .join(sides.withColumnsRenamed({"items": "antecedents", "support": "antecedent_support"}),
-              [*keys, "antecedents"])
-        .join(sides.withColumnsRenamed({"items": "consequents", "support": "consequent_support"}),
-              [*keys, "consequents"])
+        .join(sides.withColumnsRenamed(antecedent), [*keys, "antecedents"])
+        .join(sides.withColumnsRenamed(consequent), [*keys, "consequents"])
     )
     conf = F.col("support") / F.col("antecedent_support")
     lift = conf / F.col("consequent_support")
@@ -292,16 +289,45 @@ def association_rules(
         conf.alias("confidence"),
         lift.alias("lift"),
         (F.col("support") - F.col("antecedent_support") * F.col("consequent_support")).alias("leverage"),
-        F.when(conf == F.lit(1.0), F.lit(float("inf")))
+        F.when(F.col("basket_count") == F.col("antecedent_count"), F.lit(float("inf")))
         .otherwise((F.lit(1.0) - F.col("consequent_support")) / (F.lit(1.0) - conf))
         .alias("conviction"),
+        "antecedent_count", "consequent_count", "basket_count",
+        F.round(F.col("basket_count") / F.col("support")).cast("bigint").alias("baskets"),
     )
-    return scored.where(F.col(metric) >= F.lit(float(min_threshold)))
+    return scored.where(reaches(metric, min_threshold))
 
 
 def strong_rules(rules: DataFrame, min_confidence: float = 0.7, min_lift: float = 3.0) -> DataFrame:
     """Rules strictly above both thresholds."""
-    return rules.where((F.col("confidence") > F.lit(min_confidence)) & (F.col("lift") > F.lit(min_lift)))
+    return rules.where(reaches("confidence", min_confidence, True) & reaches("lift", min_lift, True))
+
+
+def recommend_products(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """Products that rules tie to a customer's purchases and that the customer lacks.
+
+    A rule applies to a customer who has bought all its antecedents. One row per
+    customer and product, with the highest confidence among the rules that offer it.
+    """
+    bought = lines.select("customer_id", F.col("description").alias("item")).distinct()
+    offers = rules.select("antecedents", F.explode("consequents").alias("offer"), "confidence")
+    offers = cut_lineage(offers.groupBy("antecedents", "offer").agg(F.max("confidence").alias("confidence")))
+    needed = offers.select("antecedents").distinct().select("antecedents", F.explode("antecedents").alias("item"))
+    applies = (
+        bought.join(needed, "item").groupBy("customer_id", "antecedents").agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") == F.size("antecedents"))
+    )
+    offered = applies.join(offers, "antecedents").groupBy("customer_id", F.col("offer").alias("item"))
+    return (
+        offered.agg(F.max("confidence").alias("confidence")).join(bought, ["customer_id", "item"], "left_anti")
+        .select("customer_id", F.col("item").alias("description"), "confidence")
+    )
+
+
+def basket_matrix(lines: DataFrame, items: list[str], basket: str = "invoice_no", item: str = "description") -> DataFrame:
+    """One row per basket with a 0/1 column for each of a short list of items."""
+    held = [F.coalesce(F.max((F.col(item) == F.lit(i)).cast("int")), F.lit(0)).alias(i) for i in items]
+    return lines.groupBy(basket).agg(*held)
 
 
 def rule_report(rules: DataFrame, separator: str = REPORT_SEPARATOR) -> DataFrame:

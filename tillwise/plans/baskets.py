@@ -27,6 +27,14 @@ SELECT invoice_no, description, count(*) AS line_count, sum(quantity) AS total_q
 FROM ({CLEAN_RETAIL_SQL}) c GROUP BY invoice_no, description
 """
 
+# The product groups of the catalogue.
+CATEGORIES = ["bags", "decor", "garden", "kitchen", "lighting", "party", "stationery", "textiles", "toys"]
+
+BASKET_MATRIX_SQL = f"""
+SELECT c.invoice_no, {", ".join(f"CAST(coalesce(max(CAST(s.category = '{c}' AS INTEGER)), 0) AS INTEGER) AS {c}" for c in CATEGORIES)}
+FROM ({CLEAN_RETAIL_SQL}) c LEFT JOIN stock_catalog s USING (stock_code) GROUP BY c.invoice_no
+"""
+
 RULE_COLUMNS_OUT = [
     "antecedents", "consequents", "antecedent_support", "consequent_support", "support", "confidence", "lift",
 ]
@@ -56,11 +64,28 @@ def itemsets_apriori_job(spark: SparkSession, tables_dir: str, min_support: floa
 
 def association_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All rules of the frequent product sets with confidence >= 0.05, full metrics."""
+    return _product_rules(spark, tables_dir).select(*mb.RULE_COLUMNS)
+
+
+def _product_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mb.association_rules(itemsets_fpgrowth_job(spark, tables_dir), "confidence", 0.05)
 
 
 def strong_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mb.strong_rules(association_rules_job(spark, tables_dir))
+    return mb.strong_rules(_product_rules(spark, tables_dir)).select(*mb.RULE_COLUMNS)
+
+
+def recommend_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products to offer each customer, by the rules that make buying them more likely."""
+    rules = _product_rules(spark, tables_dir).where(mb.reaches("lift", 1.0))
+    return mb.recommend_products(clean_retail_job(spark, tables_dir), rules)
+
+
+def basket_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which product groups each valid invoice holds, as 0/1 columns."""
+    catalog = read_stock_catalog(spark, tables_dir).select("stock_code", "category").distinct()
+    lines = clean_retail_job(spark, tables_dir).select("invoice_no", "stock_code").join(catalog, "stock_code", "left")
+    return mb.basket_matrix(lines, CATEGORIES, item="category")
 
 
 def mine_rules(lines: DataFrame, algorithm: str = "fpgrowth", min_support: float = 0.01) -> DataFrame:
@@ -87,24 +112,16 @@ def category_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.select(*RULE_COLUMNS_OUT)
 
 
+def mine_rules_by(lines: DataFrame, group: str, min_support: float = 0.01) -> DataFrame:
+    """Strong product rules per value of ``group``, whatever the group's size.
 
-# Fewest baskets an itemset needs within one group (a country, a quarter), whatever
-# the group's size, so a small group's rules rest on more than a handful of invoices.
-GROUP_MIN_BASKETS = 10
-
-
-def mine_rules_by(
-    lines: DataFrame, group: str, min_support: float = 0.01, min_baskets: int = GROUP_MIN_BASKETS
-) -> DataFrame:
-    """Strong product rules per value of ``group``, each group mined on its own invoices.
-
-    Itemsets must be on at least ``min_support`` of the group's invoices and on at
-    least ``min_baskets`` of them; rules keep confidence >= 0.05, then the strong
-    filter (confidence > 0.7 and lift > 3) applies, as for the whole market.
+    Itemsets are those on at least ``min_support`` of all invoices; supports,
+    confidence and lift are those among the group's own invoices. Rules keep
+    confidence >= 0.05, then the strong filter (confidence > 0.7 and lift > 3)
+    applies, as for the whole market.
     """
-    groups = (group,)
-    itemsets = mb.itemsets_apriori(lines, min_support, groups=groups, min_count=min_baskets)
-    rules = mb.association_rules(itemsets, "confidence", 0.05, groups=groups)
+    itemsets = mb.itemsets_by_group(lines, group, min_support)
+    rules = mb.association_rules(itemsets, "confidence", 0.05, groups=(group,))
     return mb.strong_rules(rules).select(group, *RULE_COLUMNS_OUT)
 
 
