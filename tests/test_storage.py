@@ -106,10 +106,10 @@ def test_stream_resumes_without_loss_or_repeats(spark, data_root, scratch):
     ingest_stream.run_to_completion(ingest_stream.start_retail_ingest(spark, src, out, max_files_per_trigger=1))
     ingest_stream.run_to_completion(ingest_stream.start_retail_ingest(spark, src, out))
     typed, quarantine = ingest.ingest_retail_lines(lines)
-    got = ingest_stream.read_typed(spark, out).select(*ingest.RETAIL_TYPED_COLUMNS)
+    got = ingest_stream.read_retail(spark, out)
     assert got.count() == typed.count()
     assert got.exceptAll(typed).count() == 0 and typed.exceptAll(got).count() == 0
-    assert ingest_stream.read_quarantine(spark, out).count() == quarantine.count()
+    assert ingest_stream.read_retail_quarantine(spark, out).count() == quarantine.count()
 
 
 def test_upsert_equals_full_recompute(spark, data_root, scratch):

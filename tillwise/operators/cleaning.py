@@ -15,6 +15,8 @@ from tillwise.functions.parsing import (
     parse_decimal_comma,
     parse_receipt_timestamp,
     parse_retail_timestamp,
+    try_parse_decimal_comma,
+    try_parse_receipt_timestamp,
 )
 from tillwise.operators.quantiles import exact_quantiles
 
@@ -50,6 +52,22 @@ def drop_incomplete_rows(df: DataFrame, cols: list[str] | None = None) -> DataFr
     return df.dropna(how="any", subset=cols)
 
 
+def require_readable(receipts: DataFrame, dates: bool = False) -> None:
+    """Fail if any amount, or with ``dates`` any date, has text that can't be read.
+
+    Looks at every row by itself, in one pass: a parser inside a query sees only the
+    rows and columns that the query happens to need.
+    """
+    amount, date = F.col("amount"), F.col("invoice_date")
+    bad = {"amount": amount.isNotNull() & try_parse_decimal_comma("amount").isNull()}
+    if dates:
+        bad["invoice_date"] = date.isNotNull() & try_parse_receipt_timestamp("invoice_date").isNull()
+    found = receipts.agg(*[F.count_if(test).alias(name) for name, test in bad.items()]).first()
+    for name in bad:
+        if found[name]:
+            raise ValueError(f"{found[name]} rows have an unreadable {name}")
+
+
 def with_unit_price(receipts: DataFrame) -> DataFrame:
     """Receipt lines plus ``unit_price`` read from the decimal-comma ``amount``."""
     return receipts.withColumn("unit_price", parse_decimal_comma("amount"))
@@ -141,6 +159,7 @@ def clean_retail(raw_lines: DataFrame) -> DataFrame:
 
 def valid_sales(raw_receipts: DataFrame) -> DataFrame:
     """Receipt lines that are positive, complete purchases, before outlier capping."""
+    require_readable(raw_receipts, dates=True)
     priced = with_unit_price(raw_receipts)
     kept = drop_incomplete_rows(drop_cancellations(priced), RECEIPT_INPUT_COLUMNS)
     return kept.select(

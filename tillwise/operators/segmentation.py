@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.rfm import LOG_COLUMNS, Z_COLUMNS, standardize
-from tillwise.session import collect_bounded
+from tillwise.session import collect_bounded, cut_lineage
 
 SEGMENT_NAMES = ("Loyal", "AtRisk", "CantLoseThem", "NewCustomer")
 MAX_CENTRES = 1_000
@@ -89,7 +89,7 @@ def fit_kmeans(points: DataFrame, k: int, seeds: tuple[int, ...], max_iter: int
         return [[float(v) for v in c] for c in model.clusterCenters()], float(model.summary.trainingCost)
 
     # Each iteration is a short job; seeded runs share the cluster concurrently.
-    with ThreadPoolExecutor(max_workers=max(1, len(seeds))) as pool:
+    with ThreadPoolExecutor(max_workers=min(8, max(1, len(seeds)))) as pool:
         fits = list(pool.map(run, seeds))
     best = fits[0]
     for fit in fits[1:]:
@@ -106,7 +106,9 @@ def elbow_curves(features: DataFrame, ks: range = range(1, 10), n_init: int = 3,
     """
     points = stable_points(features.select("customer_id", *Z_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fits = {k: fit_kmeans(points, k, tuple(seed + i for i in range(n_init)))[0] for k in ks}
+        # More centres leave more local optima, so larger k get more starts.
+        starts = {k: n_init if k <= 3 else n_init * (k - 1) for k in ks}
+        fits = {k: fit_kmeans(points, k, tuple(seed + i for i in range(starts[k])))[0] for k in ks}
         aggs = [F.count(F.lit(1)).alias("customers")]
         for k, centres in fits.items():
             d2 = nearest_centre(centres)["d2"]
@@ -227,9 +229,9 @@ def name_clusters(profile: DataFrame) -> dict[int, str]:
 def segment_customers(rfm: DataFrame, k: int = 4, n_init: int = 5, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """k-means segments with derived names: (customers with segment_name, cluster profile).
 
-    The features are cached once for the fit and the assignment.
+    The features are checkpointed once for the fit and the assignment.
     """
-    features = stable_points(customer_features(rfm)).persist(StorageLevel.MEMORY_AND_DISK)
+    features = cut_lineage(stable_points(customer_features(rfm)))
     centres, _ = fit_kmeans(features, k, tuple(seed + i for i in range(n_init)))
     assigned = features.withColumn("cluster_id", nearest_centre(centres)["id"].cast("int"))
     profile = cluster_profile(assigned, ["cluster_id"])
@@ -243,6 +245,22 @@ def segment_customers(rfm: DataFrame, k: int = 4, n_init: int = 5, seed: int = 4
     return segments, profile_named
 
 
+def basket_profile(segments: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per segment its customers and invoices, and the means of distinct products and of
+    value over its invoices. An invoice is a pair of customer and invoice number."""
+    products = lines.groupBy("customer_id", "invoice_no", "description").agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("value"))
+    invoices = products.groupBy("customer_id", "invoice_no").agg(F.count("description").alias("products"), F.sum("value").alias("value"))
+    customers = invoices.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum("products").alias("products"), F.sum("value").alias("value")
+    )
+    return segments.join(customers, "customer_id").groupBy("segment_name").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("invoices").alias("invoices"),
+        (F.sum("products") / F.sum("invoices")).alias("mean_distinct_products"),
+        (F.sum("value") / F.sum("invoices")).alias("mean_invoice_value"),
+    )
+
+
 def segment_migration(earlier: DataFrame, later: DataFrame, label: str = "segment_name") -> DataFrame:
     """How customers moved between two labellings of the same customer base.
 

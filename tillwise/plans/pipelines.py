@@ -19,8 +19,8 @@ from tillwise.operators.cleaning import clean_retail, clean_sales
 from tillwise.operators.rfm import rfm_table
 from tillwise.plans.baskets import mine_rules
 from tillwise.plans.sales import historic_clv_table
-from tillwise.session import new_work_folder
-from tillwise.sources import ingest
+from tillwise.session import cut_lineage, new_work_folder
+from tillwise.sources import csv_files, ingest
 from tillwise.sources.snapshots import read_snapshot, write_snapshot
 from tillwise.sources.tables import read_receipt_lines, read_retail_lines, read_segment_centres
 
@@ -259,12 +259,33 @@ def mine_rules_apriori_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_retail_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed retail lines written with their quarantine in one pass; returns the typed table."""
     folder = new_work_folder(spark, "retail-ingest")
-    ingest.write_ingested(ingest.validate_retail_lines(read_retail_lines(spark, tables_dir)), folder)
-    return ingest.read_ingested(spark, folder, ingest.ACCEPTED, ingest.RETAIL_TYPED_COLUMNS)
+    schema = ingest.write_ingested(ingest.validate_retail_lines(read_retail_lines(spark, tables_dir)), folder)
+    return ingest.read_ingested(spark, folder, ingest.ACCEPTED, ingest.RETAIL_TYPED_COLUMNS, schema)
 
 
 def ingest_receipt_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed receipt lines written with their quarantine in one pass; returns the typed table."""
     folder = new_work_folder(spark, "receipt-ingest")
-    ingest.write_ingested(ingest.validate_receipt_lines(read_receipt_lines(spark, tables_dir)), folder)
-    return ingest.read_ingested(spark, folder, ingest.ACCEPTED, ingest.RECEIPT_TYPED_COLUMNS)
+    schema = ingest.write_ingested(ingest.validate_receipt_lines(read_receipt_lines(spark, tables_dir)), folder)
+    return ingest.read_ingested(spark, folder, ingest.ACCEPTED, ingest.RECEIPT_TYPED_COLUMNS, schema)
+
+
+def read_retail_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the retail lines as headed Latin-1 CSV files, as tills export them, and load those."""
+    folder = new_work_folder(spark, "retail-csv")
+    csv_files.write_csv(read_retail_lines(spark, tables_dir), folder, csv_files.RETAIL_HEADERS, "ISO-8859-1")
+    return csv_files.read_retail_csv(spark, folder)
+
+
+def read_sales_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the receipt lines as headed CSV files with decimal commas, and load those."""
+    folder = new_work_folder(spark, "sales-csv")
+    csv_files.write_csv(read_receipt_lines(spark, tables_dir), folder, csv_files.SALES_HEADERS, "UTF-8")
+    return csv_files.read_sales_csv(spark, folder)
+
+
+def segment_basket_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each customer segment shops: products and value per invoice."""
+    lines = cut_lineage(clean_retail(read_retail_lines(spark, tables_dir)))
+    segments, _ = seg.segment_customers(rfm_table(lines))
+    return seg.basket_profile(segments, lines)

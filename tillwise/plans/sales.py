@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.parsing import parse_decimal_comma, parse_receipt_timestamp
 from tillwise.operators import cleaning, profiling, purchase_models as pm, value
-from tillwise.sources.tables import read_model_params, read_receipt_lines
+from tillwise.sources.tables import read_model_params, read_receipt_lines, read_retail_lines
 from tillwise.session import cut_lineage
 
 # ------------------------------------------------------------------ SQL statements
@@ -237,7 +237,9 @@ def parse_timestamp_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_cancellations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.drop_cancellations(cleaning.with_unit_price(raw_receipts(spark, tables_dir)))
+    receipts = raw_receipts(spark, tables_dir)
+    cleaning.require_readable(receipts)
+    return cleaning.drop_cancellations(cleaning.with_unit_price(receipts))
 
 
 def drop_incomplete_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,8 +255,10 @@ def null_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Data-quality report of the raw receipt lines."""
-    return profiling.profile_table(raw_receipts(spark, tables_dir))
+    """Data-quality report of both raw lines tables, a row per table and column."""
+    tables = {"receipt_lines": raw_receipts(spark, tables_dir), "retail_lines": read_retail_lines(spark, tables_dir)}
+    reports = [profiling.profile_table(t).select(F.lit(name).alias("table_name"), "*") for name, t in tables.items()]
+    return reports[0].unionByName(reports[1])
 
 
 def outlier_fences_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwise.functions.parsing import (
     try_parse_decimal_comma,
@@ -59,8 +60,6 @@ def validate_receipt_lines(raw: DataFrame) -> DataFrame:
     ts = try_parse_receipt_timestamp("invoice_date")
     price = try_parse_decimal_comma("amount")
     checks = [
-        (_missing("invoice_id"), "missing invoice_id"),
-        (_missing("quantity", True), "missing quantity"),
         (F.col("invoice_date").isNotNull() & ts.isNull(), "unparseable invoice_date"),
         (F.col("amount").isNotNull() & price.isNull(), "unparseable amount"),
     ]
@@ -94,15 +93,21 @@ def with_status(validated: DataFrame) -> DataFrame:
     return validated.withColumn("ingest_status", status)
 
 
-def write_ingested(validated: DataFrame, folder: str) -> None:
+def write_ingested(validated: DataFrame, folder: str) -> T.StructType:
     """Write accepted rows and quarantine in one pass, partitioned by ``ingest_status``.
 
-    ``folder`` must not exist yet; each run writes to its own folder.
+    ``folder`` must not exist yet; each run writes to its own folder. Returns the
+    schema to read it with.
     """
-    with_status(validated).write.partitionBy("ingest_status").parquet(folder)
+    rows = with_status(validated)
+    rows.write.partitionBy("ingest_status").parquet(folder)
+    return rows.schema
+
 
+def read_ingested(spark: SparkSession, folder: str, status: str, columns: list[str], schema: T.StructType) -> DataFrame:
+    """One side of an ingested dataset; partition pruning reads only that side's files.
 
-def read_ingested(spark: SparkSession, folder: str, status: str, columns: list[str]) -> DataFrame:
-    """One side of an ingested dataset; partition pruning reads only that side's files."""
-    df = spark.read.parquet(folder)
+    The declared schema makes a dataset without rows, which has no files, readable too.
+    """
+    df = spark.read.schema(schema).parquet(folder)
     return df.where(F.col("ingest_status") == F.lit(status)).select(*columns)

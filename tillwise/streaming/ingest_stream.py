@@ -1,98 +1,121 @@
-"""Streaming ingestion of raw line files into the typed tables and their quarantine.
-
-Two Structured Streaming queries read the same source folder: one appends accepted
-rows to the typed table, the other appends failing rows with their reason to the
-quarantine. Each has its own checkpoint and a file sink, whose metadata log makes
-every micro-batch land exactly once: after a stop (or a lost executor or driver),
-restarting with the same folders resumes from the recorded offsets without losing
-or repeating rows. Rows are never deduplicated, so repeats in the source stay.
+"""Streaming ingestion of raw line files into a typed dataset with its quarantine.
+
+One Structured Streaming query reads the source and appends every row to one dataset,
+partitioned by ``ingest_status`` like that of the batch job. The checkpoint and the file
+sink's metadata log make every micro-batch land exactly once: after a stop (or a lost
+executor or driver), restarting with the same folder resumes from the recorded offsets
+without losing or repeating rows. Rows are never deduplicated, so repeats in the source stay.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.session import new_work_folder
+from tillwise.session import checkpoint_root
 from tillwise.sources import ingest
-from tillwise.sources.tables import RECEIPT_LINES_SCHEMA, RETAIL_LINES_SCHEMA
+from tillwise.sources.tables import RECEIPT_LINES_SCHEMA, RETAIL_LINES_SCHEMA, table_path
 
 
 def _start(
-    spark: SparkSession, source: str, schema, validate, typed_cols, out_folder: str,
-    available_now: bool, max_files_per_trigger: int | None, file_glob: str | None = None,
-) -> list[StreamingQuery]:
+    spark: SparkSession, source: str, schema, validate: Callable[[DataFrame], DataFrame], out_folder: str,
+    available_now: bool, max_files_per_trigger: int | None,
+) -> StreamingQuery:
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    if _status(spark, source).isFile():  # streams read folders: take the one file of its folder
+        source, _, name = source.rstrip("/").rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    validated = validate(reader.parquet(source))
-    raw_cols = [f.name for f in schema.fields]
-    sides = {
-        "typed": ingest.accepted(validated, typed_cols),
-        "quarantine": ingest.quarantined(validated, raw_cols),
-    }
-    queries = []
-    for name, df in sides.items():
-        writer = (
-            df.writeStream.format("parquet")
-            .option("path", f"{out_folder}/{name}")
-            .option("checkpointLocation", f"{out_folder}/_checkpoints/{name}")
-            .outputMode("append")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-        queries.append(writer.start())
-    return queries
+    writer = (
+        ingest.with_status(validate(reader.parquet(source))).writeStream.format("parquet")
+        .partitionBy("ingest_status")
+        .option("path", f"{out_folder}/lines")
+        .option("checkpointLocation", f"{out_folder}/_checkpoint")
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    return writer.start()
+
+
+def _status(spark: SparkSession, source: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
 
 
 def start_retail_ingest(
     spark: SparkSession, source: str, out_folder: str, available_now: bool = True,
-    max_files_per_trigger: int | None = None, file_glob: str | None = None,
-) -> list[StreamingQuery]:
-    """Start ingesting retail line files from ``source`` into ``out_folder``/typed and /quarantine.
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start ingesting retail lines from ``source``, a file or a folder of part files.
 
     Files are taken in arrival order (modification time), so lines are ingested in
     the order they arrived; late lines are accepted like any other.
     """
-    return _start(spark, source, RETAIL_LINES_SCHEMA, ingest.validate_retail_lines,
-                  ingest.RETAIL_TYPED_COLUMNS, out_folder, available_now, max_files_per_trigger, file_glob)
+    return _start(spark, source, RETAIL_LINES_SCHEMA, ingest.validate_retail_lines, out_folder, available_now,
+                  max_files_per_trigger)
 
 
 def start_receipt_ingest(
     spark: SparkSession, source: str, out_folder: str, available_now: bool = True,
-    max_files_per_trigger: int | None = None, file_glob: str | None = None,
-) -> list[StreamingQuery]:
-    """Start ingesting receipt line files from ``source`` into ``out_folder``/typed and /quarantine."""
-    return _start(spark, source, RECEIPT_LINES_SCHEMA, ingest.validate_receipt_lines,
-                  ingest.RECEIPT_TYPED_COLUMNS, out_folder, available_now, max_files_per_trigger, file_glob)
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start ingesting receipt lines from ``source``, a file or a folder of part files."""
+    return _start(spark, source, RECEIPT_LINES_SCHEMA, ingest.validate_receipt_lines, out_folder, available_now,
+                  max_files_per_trigger)
+
+
+def run_to_completion(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait until an available-now query has read everything; its failure is raised, and so
+    is a timeout, after which the query is stopped."""
+    if query.awaitTermination(timeout_s) is False:
+        query.stop()
+        raise TimeoutError(f"the stream had not read its source after {timeout_s} seconds")
+    if query.exception() is not None:
+        raise RuntimeError(f"stream {query.name or query.id} failed") from query.exception()
+
+
+def read_side(spark: SparkSession, out_folder: str, status: str, columns: list[str], schema, validate) -> DataFrame:
+    """The accepted rows or the quarantine of what has been ingested so far."""
+    stored = ingest.with_status(validate(spark.createDataFrame([], schema))).schema
+    return ingest.read_ingested(spark, f"{out_folder}/lines", status, columns, stored)
+
+
+def read_retail(spark: SparkSession, out_folder: str) -> DataFrame:
+    return read_side(spark, out_folder, ingest.ACCEPTED, ingest.RETAIL_TYPED_COLUMNS, RETAIL_LINES_SCHEMA, ingest.validate_retail_lines)
 
 
-def run_to_completion(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
-    """Wait until available-now queries have read everything; re-raise their failures."""
-    for q in queries:
-        q.awaitTermination(timeout_s)
-        if q.exception() is not None:
-            raise RuntimeError(f"stream {q.name or q.id} failed") from q.exception()
+def read_retail_quarantine(spark: SparkSession, out_folder: str) -> DataFrame:
+    columns = [*RETAIL_LINES_SCHEMA.names, "ingest_reason"]
+    return read_side(spark, out_folder, ingest.QUARANTINED, columns, RETAIL_LINES_SCHEMA, ingest.validate_retail_lines)
 
 
-def read_typed(spark: SparkSession, out_folder: str) -> DataFrame:
-    return spark.read.parquet(f"{out_folder}/typed")
+def read_receipts(spark: SparkSession, out_folder: str) -> DataFrame:
+    return read_side(spark, out_folder, ingest.ACCEPTED, ingest.RECEIPT_TYPED_COLUMNS, RECEIPT_LINES_SCHEMA, ingest.validate_receipt_lines)
 
 
-def read_quarantine(spark: SparkSession, out_folder: str) -> DataFrame:
-    return spark.read.parquet(f"{out_folder}/quarantine")
+def stream_folder(spark: SparkSession, source: str) -> str:
+    """The folder in which a source's stream keeps its rows and progress, the same in every
+    run. A lone file that has been replaced is another source."""
+    status = _status(spark, source)
+    key = f"{source} {status.getModificationTime()} {status.getLen()}" if status.isFile() else source
+    return f"{checkpoint_root(spark)}/tillwise/stream-{hashlib.sha256(key.encode()).hexdigest()[:16]}"
 
 
 def stream_retail_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the retail lines table as a stream until caught up; returns the typed table."""
-    out = new_work_folder(spark, "retail-stream")
-    run_to_completion(start_retail_ingest(spark, tables_dir, out, file_glob="retail_lines.parquet"))
-    return read_typed(spark, out).select(*ingest.RETAIL_TYPED_COLUMNS)
+    """Ingest what is new in the retail lines table; returns all typed lines so far."""
+    source = table_path(tables_dir, "retail_lines")
+    out = stream_folder(spark, source)
+    run_to_completion(start_retail_ingest(spark, source, out))
+    return read_retail(spark, out)
 
 
 def stream_receipt_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the receipt lines table as a stream until caught up; returns the typed table."""
-    out = new_work_folder(spark, "receipt-stream")
-    run_to_completion(start_receipt_ingest(spark, tables_dir, out, file_glob="receipt_lines.parquet"))
-    return read_typed(spark, out).select(*ingest.RECEIPT_TYPED_COLUMNS)
+    """Ingest what is new in the receipt lines table; returns all typed lines so far."""
+    source = table_path(tables_dir, "receipt_lines")
+    out = stream_folder(spark, source)
+    run_to_completion(start_receipt_ingest(spark, source, out))
+    return read_receipts(spark, out)
