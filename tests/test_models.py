@@ -13,6 +13,7 @@ from tillwise.operators import purchase_models as pm
 from tillwise.operators import segmentation as seg
 from tillwise.operators.cleaning import clean_retail, clean_sales
 from tillwise.operators.rfm import Z_COLUMNS, rfm_table
+from tillwise.plans import retail
 from tillwise.sources.tables import read_receipt_lines, read_retail_lines
 
 
@@ -275,3 +276,29 @@ def test_purchase_intervals_edge_cases(spark):
     two = got[2]
     assert two["last_gap_days"] == 0.0 and two["mean_gap_days"] == 0.0
     assert two["overdue_ratio"] is None
+
+
+def best_inertia(points: np.ndarray, k: int, runs: int = 10) -> float:
+    """Lowest k-means cost of several runs that start from spread-out points."""
+    rng, best = np.random.default_rng(k), math.inf
+    for _ in range(runs):
+        centres = points[rng.integers(len(points))][None]
+        while len(centres) < k:
+            nearest = ((points[:, None] - centres) ** 2).sum(2).min(1)
+            centres = np.vstack([centres, points[rng.choice(len(points), p=nearest / nearest.sum())]])
+        cost = math.inf
+        while True:
+            distance = ((points[:, None] - centres) ** 2).sum(2)
+            if distance.min(1).sum() >= cost - 1e-9:
+                break
+            cost, owner = distance.min(1).sum(), distance.argmin(1)
+            centres = np.array([points[owner == c].mean(0) if (owner == c).any() else centres[c] for c in range(k)])
+        best = min(best, cost)
+    return best
+
+
+def test_every_elbow_value_is_near_the_best_known(spark, small):
+    features = retail.standardize_features_job(spark, small)
+    points = np.array(features.select("recency_z", "frequency_z", "monetary_z").collect())
+    for r in seg.elbow_curves(features).collect():
+        assert r["inertia"] <= 1.01 * best_inertia(points, r["k"]), r["k"]
