@@ -116,16 +116,19 @@ def test_quartiles_deviation_and_fences(spark):
     assert len(capped) == 101 and sorted(r["v"] for r in capped)[-2:] == [100.0, 247.0]
 
 
-def test_bracketed_quantiles_match_numpy(spark, monkeypatch):
-    """The many-distinct-values path gives the same numbers as a sort on one machine."""
+def test_quantiles_over_many_ranges_match_numpy(spark):
+    """Values dealt out in ranges give the same numbers as a sort on one machine."""
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.lognormal(3, 1.5, 5000), np.full(2000, 42.0)])
     df = spark.createDataFrame([(float(v),) for v in values], "v double").repartition(7)
-    monkeypatch.setattr(quantiles, "EXACT_MAP_LIMIT", 10)
-    monkeypatch.setattr(quantiles, "BRACKET_LIMIT", 300)
-    monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 200)
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = quantiles.exact_quantiles(df, ["v"], probs)["v"]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        counts = quantiles.value_counts(df, ["v"])
+        assert counts.select("part").distinct().count() > 4
+        got = quantiles.quantiles_of(counts, ["v"], probs)["v"]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert got == pytest.approx(list(np.quantile(values, probs)), rel=1e-12)
 
 

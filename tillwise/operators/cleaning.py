@@ -18,7 +18,7 @@ from tillwise.functions.parsing import (
     try_parse_decimal_comma,
     try_parse_receipt_timestamp,
 )
-from tillwise.operators.quantiles import exact_quantiles
+from tillwise.operators.quantiles import quantiles_of, value_counts
 
 CLEAN_RETAIL_COLUMNS = [
     "invoice_no", "stock_code", "description", "quantity",
@@ -52,20 +52,26 @@ def drop_incomplete_rows(df: DataFrame, cols: list[str] | None = None) -> DataFr
     return df.dropna(how="any", subset=cols)
 
 
-def require_readable(receipts: DataFrame, dates: bool = False) -> None:
-    """Fail if any amount, or with ``dates`` any date, has text that can't be read.
+def _unreadable() -> dict[str, Column]:
+    """Whether a receipt line's amount or date has text that can't be read."""
+    return {
+        "amount": F.col("amount").isNotNull() & try_parse_decimal_comma("amount").isNull(),
+        "invoice_date": F.col("invoice_date").isNotNull() & try_parse_receipt_timestamp("invoice_date").isNull(),
+    }
 
-    Looks at every row by itself, in one pass: a parser inside a query sees only the
-    rows and columns that the query happens to need.
+
+def _refuse(found: dict[str, int]) -> None:
+    for name, rows in found.items():
+        if rows:
+            raise ValueError(f"{rows} rows have an unreadable {name}")
+
+
+def require_readable(receipts: DataFrame) -> None:
+    """Fail if any amount, whatever else its row holds, has text that can't be read.
+
+    A parser inside a query sees only the rows that the query happens to need.
     """
-    amount, date = F.col("amount"), F.col("invoice_date")
-    bad = {"amount": amount.isNotNull() & try_parse_decimal_comma("amount").isNull()}
-    if dates:
-        bad["invoice_date"] = date.isNotNull() & try_parse_receipt_timestamp("invoice_date").isNull()
-    found = receipts.agg(*[F.count_if(test).alias(name) for name, test in bad.items()]).first()
-    for name in bad:
-        if found[name]:
-            raise ValueError(f"{found[name]} rows have an unreadable {name}")
+    _refuse({"amount": receipts.where(_unreadable()["amount"]).count()})
 
 
 def with_unit_price(receipts: DataFrame) -> DataFrame:
@@ -79,7 +85,12 @@ def drop_cancellations(sales: DataFrame, prefix: str = "C", id_col: str = "invoi
     The prefix test is case-sensitive, so a lower-case 'c' is not a cancellation.
     Rows with a null id, quantity or price are dropped; other nulls stay.
     """
-    return sales.where(
+    return sales.where(positive_purchase(prefix, id_col))
+
+
+def positive_purchase(prefix: str = "C", id_col: str = "invoice_id") -> Column:
+    """Whether a priced sales line is a purchase; see :func:`drop_cancellations`."""
+    return (
         F.col(id_col).isNotNull()
         & (not_nan("quantity") > 0)
         & (not_nan("unit_price") > 0)
@@ -93,9 +104,16 @@ def outlier_fences(
     """Tukey-style fences from the ``low`` and ``high`` percentiles of each column.
 
     With spread = P_high - P_low: lower = P_low - k * spread, upper = P_high + k * spread.
-    One aggregate job; only the numbers reach the driver.
+    One scan counts the values; only the numbers reach the driver.
     """
-    q = exact_quantiles(df, cols, [low, high])
+    return fences_of(value_counts(df, cols), cols, low, high, k)
+
+
+def fences_of(
+    counts: DataFrame, cols: list[str], low: float = 0.01, high: float = 0.99, k: float = 1.5
+) -> dict[str, dict[str, float | None]]:
+    """:func:`outlier_fences` from a table of value counts."""
+    q = quantiles_of(counts, cols, [low, high])
     out = {}
     for c in cols:
         p_lo, p_hi = q[c]
@@ -112,11 +130,11 @@ def outlier_fences(
     return out
 
 
-def fences_table(df: DataFrame, cols: list[str], low: float = 0.01, high: float = 0.99, k: float = 1.5) -> DataFrame:
-    """:func:`outlier_fences` as a DataFrame, one row per column."""
-    fences = outlier_fences(df, cols, low, high, k)
+def fences_table(counts: DataFrame, cols: list[str], low: float = 0.01, high: float = 0.99, k: float = 1.5) -> DataFrame:
+    """Fences from a table of value counts as a DataFrame, one row per column."""
+    fences = fences_of(counts, cols, low, high, k)
     rows = [(c, f["p01"], f["p99"], f["lower_fence"], f["upper_fence"]) for c, f in fences.items()]
-    return df.sparkSession.createDataFrame(
+    return counts.sparkSession.createDataFrame(
         rows, "column_name string, p01 double, p99 double, lower_fence double, upper_fence double"
     )
 
@@ -159,9 +177,7 @@ def clean_retail(raw_lines: DataFrame) -> DataFrame:
 
 def valid_sales(raw_receipts: DataFrame) -> DataFrame:
     """Receipt lines that are positive, complete purchases, before outlier capping."""
-    require_readable(raw_receipts, dates=True)
-    priced = with_unit_price(raw_receipts)
-    kept = drop_incomplete_rows(drop_cancellations(priced), RECEIPT_INPUT_COLUMNS)
+    kept = drop_incomplete_rows(drop_cancellations(with_unit_price(raw_receipts)), RECEIPT_INPUT_COLUMNS)
     return kept.select(
         "invoice_id",
         parse_receipt_timestamp("invoice_date").alias("invoice_ts"),
@@ -171,12 +187,36 @@ def valid_sales(raw_receipts: DataFrame) -> DataFrame:
     )
 
 
+def sales_value_counts(raw_receipts: DataFrame) -> DataFrame:
+    """Value counts of quantity and unit price over the valid receipt lines.
+
+    The same scan looks at the text of every row and fails if an amount or a date can't
+    be read, whether or not the row is valid.
+    """
+    priced = raw_receipts.withColumn("unit_price", try_parse_decimal_comma("amount"))
+    complete = F.lit(True)
+    for c in RECEIPT_INPUT_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    valid = complete & positive_purchase()
+    bad = _unreadable()
+    counts = value_counts(
+        priced.select(
+            *[F.when(valid, F.col(c)).alias(c) for c in ("quantity", "unit_price")],
+            *[F.when(test, F.lit(1.0)).alias(f"unreadable {name}") for name, test in bad.items()],
+        ),
+        ["quantity", "unit_price", *[f"unreadable {name}" for name in bad]],
+    )
+    flagged = counts.where(F.startswith("name", F.lit("unreadable "))).collect()
+    _refuse({r["name"].removeprefix("unreadable "): r["n"] for r in flagged})
+    return counts
+
+
 def clean_sales(raw_receipts: DataFrame, cap_cols: tuple[str, ...] = ("quantity", "unit_price")) -> DataFrame:
     """Raw receipt lines to valid purchase lines with high outliers capped.
 
     Fences come from the kept rows (1st and 99th percentiles, k = 1.5); every kept
-    row stays. The percentile pass reads the filtered lines once; the capping is a
+    row stays. One scan checks the text and counts the values; the capping is a
     projection with the fences as literals.
     """
-    kept = valid_sales(raw_receipts)
-    return cap_outliers(kept, list(cap_cols))
+    fences = fences_of(sales_value_counts(raw_receipts), list(cap_cols))
+    return cap_outliers(valid_sales(raw_receipts), list(cap_cols), fences)

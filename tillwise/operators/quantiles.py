@@ -1,140 +1,74 @@
-"""Exact linearly interpolated percentiles that scale to very many rows.
+"""Exact linearly interpolated percentiles from a table of value counts.
 
 The percentile at p is interpolated between order statistics at position
 p * (n - 1), counted from 0, as pandas and DuckDB's ``quantile_cont`` do.
 
-Spark's exact ``percentile`` aggregate keeps a map of every distinct value in one
-buffer. That is right for prices and quantities, which repeat, but not for a
-per-customer score with a distinct value per customer. For columns with many
-distinct values the order statistics are found by bracketing instead: an
-approximate-percentile sketch gives values just below and just above each needed
-rank, one aggregate counts the rows below the lower bracket, and only the values
-inside the bracket (a small fraction of the column, grouped by value so ties
-collapse) reach the driver. Brackets that are still too wide are narrowed again.
+One scan counts how often each value of each column occurs. Whatever needs order
+statistics then reads that table: values are dealt out in ranges, the ranges' totals
+say which of them holds a wanted rank, and only those ranges are summed up value by
+value. No step holds more than one range, however many distinct values there are.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this many distinct values a column is bracketed rather than fed to ``percentile``.
-EXACT_MAP_LIMIT = 200_000
-# Most distinct values collected from one bracket.
-BRACKET_LIMIT = 100_000
-SKETCH_ACCURACY = 100_000
-_MAX_ROUNDS = 6
-
-
-def _positions(n: int, probs: list[float]) -> list[tuple[int, int, float]]:
-    out = []
-    for p in probs:
-        h = p * (n - 1)
-        k0 = int(math.floor(h))
-        k1 = min(k0 + 1, n - 1)
-        out.append((k0, k1, h - k0))
-    return out
-
-
-def _order_statistics(df: DataFrame, col: str, n: int, distinct: int, ranks: list[int]) -> dict[int, float]:
-    """Exact values at the given 0-based ranks of the non-null values of ``col``."""
-    c = F.col(col)
-    result: dict[int, float] = {}
-    # Per rank: lower and upper bound (inclusive), rows below the lower bound, rows in
-    # the bracket and (estimated) distinct values in it.
-    state = {r: [None, None, 0, n, distinct] for r in ranks}
-    for _ in range(_MAX_ROUNDS):
-        pending = [r for r in ranks if r not in result]
-        if not pending:
-            break
-        # Collect brackets that are small enough.
-        small = [r for r in pending if state[r][4] <= 0.8 * BRACKET_LIMIT]
-        for r in small:
-            lo, hi, below, _size, _distinct = state[r]
-            cond = c.isNotNull()
-            if lo is not None:
-                cond = cond & (c >= F.lit(lo))
-            if hi is not None:
-                cond = cond & (c <= F.lit(hi))
-            rows = (
-                df.where(cond).groupBy(c.alias("v")).count().orderBy("v").limit(BRACKET_LIMIT + 1).collect()
-            )
-            if len(rows) > BRACKET_LIMIT:
-                raise RuntimeError(f"bracket for {col} rank {r} holds too many distinct values")
-            seen = below
-            for row in rows:
-                seen += row["count"]
-                if seen > r:
-                    result[r] = float(row["v"])
-                    break
-        pending = [r for r in ranks if r not in result]
-        if not pending:
-            break
-        # Narrow the wide brackets with one sketch pass, then count them in one pass.
-        sketch_cols = []
-        for r in pending:
-            lo, hi, below, size, _distinct = state[r]
-            local = r - below
-            margin = 2.0 * size / SKETCH_ACCURACY + 1.0
-            q_lo = max(0.0, (local - margin) / size)
-            q_hi = min(1.0, (local + 1.0 + margin) / size)
-            within = c
-            if lo is not None:
-                within = F.when(c >= F.lit(lo), within)
-            if hi is not None:
-                within = F.when(c <= F.lit(hi), within)
-            sketch_cols.append(
-                F.percentile_approx(within, [q_lo, q_hi], SKETCH_ACCURACY).alias(f"s{r}")
-            )
-        sk = df.agg(*sketch_cols).first()
-        count_cols = []
-        for r in pending:
-            new_lo, new_hi = sk[f"s{r}"]
-            state[r][0] = new_lo
-            state[r][1] = new_hi
-            count_cols.append(F.count_if(c < F.lit(new_lo)).alias(f"b{r}"))
-            inside = (c >= F.lit(new_lo)) & (c <= F.lit(new_hi))
-            count_cols.append(F.count_if(inside).alias(f"m{r}"))
-            count_cols.append(F.approx_count_distinct(F.when(inside, c), 0.05).alias(f"d{r}"))
-        ct = df.agg(*count_cols).first()
-        for r in pending:
-            state[r][2] = ct[f"b{r}"]
-            state[r][3] = ct[f"m{r}"]
-            state[r][4] = ct[f"d{r}"]
-            if state[r][0] == state[r][1]:
-                result[r] = float(state[r][0])
-    missing = [r for r in ranks if r not in result]
-    if missing:
-        raise RuntimeError(f"could not isolate ranks {missing} of {col}")
-    return result
+from tillwise.session import cut_lineage
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list[float | None]]:
-    """Interpolated percentiles of each column at each probability, nulls and NaN ignored.
+def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``name``, ``value`` and ``n`` for every distinct value of the columns, in one scan.
+
+    Nulls and NaN are left out. The result is stored, and dealt out by ranges of values:
+    ``part`` numbers them in ascending order.
+    """
+    values = [F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in cols]
+    single = df.select(F.explode(F.array(*values)).alias("v")).select("v.*")
+    counts = single.where(F.col("value").isNotNull() & ~F.isnan("value")).groupBy("name", "value").agg(F.count("*").alias("n"))
+    return in_ranges(counts)
+
+
+def in_ranges(counts: DataFrame) -> DataFrame:
+    """Value counts dealt out by ranges of values, and stored."""
+    ranged = counts.select("name", "value", "n").repartitionByRange("name", "value")
+    return cut_lineage(ranged.withColumn("part", F.spark_partition_id()))
+
+
+def quantiles_of(counts: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list[float | None]]:
+    """Interpolated percentiles of each column of a table of value counts.
 
     Returns ``{column: [value per probability]}``; values are None for a column
-    without non-null values.
+    without values.
     """
-    clean = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in cols])
-    stats = clean.agg(
-        *[F.count(c).alias(f"n_{c}") for c in cols],
-        *[F.approx_count_distinct(c, 0.05).alias(f"d_{c}") for c in cols],
-    ).first()
-    out: dict[str, list[float | None]] = {}
-    direct = [c for c in cols if stats[f"n_{c}"] > 0 and stats[f"d_{c}"] <= EXACT_MAP_LIMIT]
-    if direct:
-        row = clean.agg(*[F.percentile(c, list(probs)).alias(c) for c in direct]).first()
-        for c in direct:
-            out[c] = [float(v) for v in row[c]]
+    sizes = counts.groupBy("name", "part").agg(F.sum("n").alias("n")).orderBy("name", "part").collect()
+    places, wanted = {}, []
     for c in cols:
-        n = stats[f"n_{c}"]
-        if n == 0:
-            out[c] = [None for _ in probs]
-        elif c not in out:
-            pos = _positions(n, list(probs))
-            ranks = sorted({k for k0, k1, _ in pos for k in (k0, k1)})
-            values = _order_statistics(clean, c, n, stats[f"d_{c}"], ranks)
-            out[c] = [values[k0] + frac * (values[k1] - values[k0]) for k0, k1, frac in pos]
-    return out
+        parts = [(r["part"], r["n"]) for r in sizes if r["name"] == c]
+        ends = list(accumulate(n for _, n in parts))
+        places[c] = [p * (ends[-1] - 1) for p in probs] if ends else []
+        for rank in sorted({k for at in places[c] for k in (math.floor(at), math.ceil(at))}):
+            i = next(i for i, end in enumerate(ends) if end > rank)
+            wanted.append((c, rank, parts[i][0], rank - (ends[i] - parts[i][1])))
+    found = {}
+    if wanted:
+        reached = F.sum("n").over(Window.partitionBy("name", "part").orderBy("value"))
+        held = [F.struct(F.lit(c), F.lit(part)) for c, part in {(c, part) for c, _, part, _ in wanted}]
+        table = counts.where(F.struct("name", "part").isin(held)).withColumn("reached", reached)
+        tests = [(F.col("name") == c) & (F.col("part") == part) & (F.col("reached") > inside) for c, _, part, inside in wanted]
+        row = table.agg(*[F.min(F.when(test, F.col("value"))).alias(f"v{i}") for i, test in enumerate(tests)]).first()
+        found = {(c, rank): row[i] for i, (c, rank, _, _) in enumerate(wanted)}
+
+    def at(c: str, place: float) -> float:
+        low, high = found[c, math.floor(place)], found[c, math.ceil(place)]
+        return low + (place - math.floor(place)) * (high - low)
+
+    return {c: [at(c, place) for place in places[c]] or [None] * len(probs) for c in cols}
+
+
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list[float | None]]:
+    """Interpolated percentiles of each column at each probability, nulls and NaN ignored."""
+    return quantiles_of(value_counts(df, cols), cols, probs)

@@ -16,9 +16,9 @@ from tillwise.operators import baskets as mb
 from tillwise.operators import profiling, rfm_state, segmentation as seg, value
 from tillwise.operators import purchase_models as pm
 from tillwise.operators.cleaning import clean_retail, clean_sales
-from tillwise.operators.rfm import rfm_table
+from tillwise.operators.rfm import rfm_table, summary_and_reference
 from tillwise.plans.baskets import mine_rules
-from tillwise.plans.sales import historic_clv_table
+from tillwise.plans.sales import historic_clv_of, historic_clv_table
 from tillwise.session import cut_lineage, new_work_folder
 from tillwise.sources import csv_files, ingest
 from tillwise.sources.snapshots import read_snapshot, write_snapshot
@@ -214,11 +214,11 @@ def lifetime_value_report(raw_receipts: DataFrame, out_folder: str) -> DataFrame
     """Historic value report, both model fits and the predicted value per repeat customer."""
     spark = raw_receipts.sparkSession
     write_snapshot(profiling.profile_table(raw_receipts), f"{out_folder}/profile")
-    sales = clean_sales(raw_receipts)
-    historic = historic_clv_table(sales)
+    summary, ref = summary_and_reference(clean_sales(raw_receipts), 2, invoice_col="invoice_id")
+    historic = historic_clv_of(value.totals_of(summary))
     write_snapshot(historic, f"{out_folder}/historic_clv")
     write_snapshot(value.class_summary(historic), f"{out_folder}/class_summary")
-    history = pm.purchase_history(sales)
+    history = pm.history_of(summary, ref)
     bg = pm.fit_bgnbd(history, penalty=0.001)
     gg = pm.fit_gamma_gamma(history, penalty=0.01)
     write_snapshot(pm.bgnbd_fit_table(spark, bg), f"{out_folder}/fit_bgnbd")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.parsing import parse_decimal_comma, parse_receipt_timestamp
 from tillwise.operators import cleaning, profiling, purchase_models as pm, value
+from tillwise.operators.quantiles import in_ranges
+from tillwise.operators.rfm import summary_and_reference
 from tillwise.sources.tables import read_model_params, read_receipt_lines, read_retail_lines
 from tillwise.session import cut_lineage
 
@@ -262,8 +264,8 @@ def profile_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def outlier_fences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid = cleaning.valid_sales(raw_receipts(spark, tables_dir))
-    return cleaning.fences_table(valid, ["quantity", "unit_price"])
+    counts = cleaning.sales_value_counts(raw_receipts(spark, tables_dir))
+    return cleaning.fences_table(counts, ["quantity", "unit_price"])
 
 
 def clean_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,11 +279,12 @@ def describe_numeric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def box_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box-plot numbers of quantity and unit price before and after capping."""
-    valid = cleaning.valid_sales(raw_receipts(spark, tables_dir))
     cols = ["quantity", "unit_price"]
-    before = profiling.box_stats(valid, cols, "before_cap")
-    after = profiling.box_stats(cleaning.cap_outliers(valid, cols), cols, "after_cap")
-    return before.unionByName(after)
+    counts = cleaning.sales_value_counts(raw_receipts(spark, tables_dir))
+    fences = cleaning.fences_of(counts, cols)
+    upper = F.create_map(*[F.lit(x) for c in cols for x in (c, fences[c]["upper_fence"])])
+    capped = in_ranges(counts.withColumn("value", F.least("value", upper[F.col("name")])))
+    return profiling.box_stats(counts, cols, "before_cap").unionByName(profiling.box_stats(capped, cols, "after_cap"))
 
 
 def customer_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,7 +306,11 @@ def historic_clv_table(sales: DataFrame, approx_classes: bool = False) -> DataFr
     rate and every quantile pass then read that table instead of aggregating the
     lines again.
     """
-    totals = cut_lineage(value.customer_totals(sales))
+    return historic_clv_of(cut_lineage(value.customer_totals(sales)), approx_classes)
+
+
+def historic_clv_of(totals: DataFrame, approx_classes: bool = False) -> DataFrame:
+    """Historic value and class from stored per-customer totals."""
     return value.historic_clv(
         value.customer_value_metrics(totals), value.repeat_and_churn_rate(totals), approx_classes=approx_classes
     )
@@ -385,8 +392,8 @@ def top_predicted_clv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_clv_job(spark: SparkSession, tables_dir: str, param_set: str = "baseline") -> DataFrame:
     """Every sales customer's historic value and class, plus predicted value if a repeat buyer."""
-    sales = clean_sales_job(spark, tables_dir)
-    historic = historic_clv_table(sales).select("customer_id", "customer_lifetime_value", "class")
+    summary, ref = summary_and_reference(clean_sales_job(spark, tables_dir), 2, invoice_col="invoice_id")
+    historic = historic_clv_of(value.totals_of(summary)).select("customer_id", "customer_lifetime_value", "class")
     params = read_model_params(spark, tables_dir).where(F.col("param_set") == F.lit(param_set))
-    predicted = pm.predicted_clv(pm.purchase_history(sales), params).select("customer_id", "clv")
+    predicted = pm.predicted_clv(pm.history_of(summary, ref), params).select("customer_id", "clv")
     return historic.join(predicted, "customer_id", "left")
