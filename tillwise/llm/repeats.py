@@ -22,8 +22,8 @@ from tillwise.llm.suffix_arrays import END, repeat_groups
 from tillwise.llm.textbytes import prefix_hashes, span_hashes, text_slices
 
 LENGTH, ANCHOR = 50, 22
-#: Bytes of strings in one suffix array, about.
-ARRAY_BYTES = 1_500_000
+#: Bytes of strings in one suffix array, and of the strings around one anchor, about.
+ARRAY_BYTES, ANCHORED_BYTES = 2_500_000, 70
 _NO_ID = np.iinfo(np.int64).max
 
 SHARED_SCHEMA = "sender int, part int, keys binary, counts binary, hashes binary"
@@ -243,21 +243,22 @@ def _found(parts: int):
                     which = [known.setdefault(content[a : a + LENGTH], len(known)) for a in at[mine].tolist()]
                     judge(member[mine], list(known), np.array(which), start[member[mine]] + step[mine])
 
-        known: dict[bytes, int] = {}
-        which: list[int] = []
+        def together(chosen: np.ndarray) -> None:
+            """The strings of some anchors in one suffix array, equal ones once."""
+            known: dict[bytes, int] = {}
+            which = [known.setdefault(content[begins[i] : ends[i]], len(known)) for i in chosen.tolist()]
+            if len(known) * ANCHORED_BYTES > 4 * ARRAY_BYTES:
+                single(chosen)
+            elif len(chosen):
+                judge(chosen, list(known), np.array(which), start[chosen].astype(np.int64))
+
         borders = np.flatnonzero(np.concatenate([[True], anchor[order][1:] != anchor[order][:-1], [True]]))
-        block, held = 0, 0
+        block = 0
         for a, b in zip(borders.tolist(), borders[1:].tolist()):
-            before = len(known)
-            for i in order[a:b].tolist():
-                which.append(known.setdefault(content[begins[i] : ends[i]], len(known)))
-            held += (len(known) - before) * 70
-            if held > ARRAY_BYTES or b == len(order):
-                if held > 4 * ARRAY_BYTES and block == a:
-                    single(order[a:b])
-                else:
-                    judge(order[block:b], list(known), np.array(which), start[order[block:b]].astype(np.int64))
-                known, which, block, held = {}, [], b, 0
+            if (b - block) * ANCHORED_BYTES > ARRAY_BYTES:  # this anchor's strings no longer fit
+                together(order[block:a])
+                block = a
+        together(order[block:])
         if not out_key:
             return _table([], SPANS_SCHEMA)
         columns = {"keys": np.concatenate(out_key), "starts": np.concatenate(out_start), "ends": np.concatenate(out_end)}
