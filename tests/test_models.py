@@ -121,6 +121,15 @@ def test_fit_segments_is_stable_and_centred(features):
         assert [m[c] for c in Z_COLUMNS] == pytest.approx(centres[m["id"]], abs=1e-9)
 
 
+def test_segments_are_the_same_when_rerun_from_the_lines(spark, small):
+    runs = [
+        sorted(map(tuple, seg.fit_segments(retail.standardize_features_job(spark, small), k=4).collect()))
+        for _ in range(2)
+    ]
+    for a, b in zip(*runs):
+        assert a == pytest.approx(b, rel=1e-9)
+
+
 def test_kmeans_recovers_separated_groups(spark):
     rng = np.random.default_rng(5)
     true = np.array([[-3.0, 0.0, 0.0], [3.0, 0.0, 0.0], [0.0, 4.0, 0.0]])

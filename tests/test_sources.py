@@ -96,10 +96,11 @@ def test_both_lines_tables_are_profiled(spark, tiny):
 
 
 def test_segment_baskets_add_up_to_the_customers(spark, tiny):
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
     profile = pipelines.segment_basket_profile_job(spark, tiny).collect()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
     customers = retail.rfm_table_job(spark, tiny).collect()
     assert sum(r["customers"] for r in profile) == len(customers)
     assert sum(r["invoices"] for r in profile) == sum(r["frequency"] for r in customers)
     total = sum(r["invoices"] * r["mean_invoice_value"] for r in profile)
     assert total == pytest.approx(sum(r["monetary"] for r in customers))
-    assert not spark.sparkContext._jsc.getPersistentRDDs().size()

@@ -126,3 +126,12 @@ def test_upsert_equals_full_recompute(spark, data_root, scratch):
         got = sorted(map(tuple, rfm_state.stored_rfm(spark, folder).collect()))
         assert [g[:3] for g in got] == [e[:3] for e in expected]
         assert all(g[3] == pytest.approx(e[3]) for g, e in zip(got, expected))
+
+
+def test_batches_with_equal_rows_count_by_their_ids(spark, data_root, scratch):
+    lines = read_retail_lines(spark, os.path.join(data_root, "odd")).where("customer_id is not null").limit(20)
+    folder = f"{scratch}/state"
+    assert [rfm_state.upsert_batch(spark, folder, lines, i) for i in ("monday", "tuesday", "monday")] == [True, True, False]
+    once = {r["customer_id"]: r["monetary"] for r in rfm_table(clean_retail(lines)).collect()}
+    twice = {r["customer_id"]: r["monetary"] for r in rfm_state.stored_rfm(spark, folder).collect()}
+    assert twice == pytest.approx({c: 2 * m for c, m in once.items()})

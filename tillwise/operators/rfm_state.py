@@ -67,12 +67,17 @@ def _load(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame] | Non
     )
 
 
-def upsert_batch(spark: SparkSession, folder: str, raw_batch: DataFrame) -> bool:
+def upsert_batch(spark: SparkSession, folder: str, raw_batch: DataFrame, batch_id: str | None = None) -> bool:
     """Merge a batch of raw retail lines into the state at ``folder``.
 
-    Returns False without writing when the same batch was merged before.
+    Returns False without writing when the same batch was merged before. Batches are told
+    apart by ``batch_id``; without one their content decides, so two deliveries with equal
+    rows count as one.
     """
-    fingerprint, rows = batch_fingerprint(raw_batch)
+    if batch_id is None:
+        fingerprint, rows = batch_fingerprint(raw_batch)
+    else:
+        fingerprint, rows = f"id:{batch_id}", raw_batch.count()
     batch_state = invoice_state(clean_retail(raw_batch))
     loaded = _load(spark, folder)
     if loaded is None:
