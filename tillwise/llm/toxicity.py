@@ -1,7 +1,7 @@
 """Toxicity scores from many weak voters.
 
-Each voter knows one beginning of words that toxic texts have and others hardly do; more
-voters look at patterns such as shouting. A generative model estimates how reliable the
+Each voter knows one beginning of words that toxic texts have, or have often, and others
+hardly do; more voters look at patterns such as shouting. A generative model estimates how reliable the
 voters are and how much they repeat each other, from how their votes fall together. Its
 posterior labels train a linear classifier, which scores every document.
 """
@@ -28,16 +28,19 @@ LEXICON = 300
 LABEL_ACCURACY = 0.95
 #: Letters of the beginnings; shorter words aren't looked at.
 STEMS = (4, 5, 6)
+#: A beginning is frequent in a text that has it twice or more, and in one of so many words.
+FREQUENT = 200
 _WORD = re.compile(r"[^\W\d_]{4,}")
 
 #: Patterns that vote as well: doubled marks, capitals in a row, a repeated word.
 PATTERNS = [re.compile(r"[!?]{2}"), re.compile(r"[A-Z]{4,} [A-Z]{4,}"), re.compile(r"\b(\w{4,}) \1\b")]
 
 
-def stems(text: str) -> set[str]:
-    """The beginnings of a text's words, in lower case."""
-    found = set(_WORD.findall(text.lower()))
-    return {word[:n] for n in STEMS for word in found if len(word) >= n}
+def stems(words: list[str], n_words: int) -> set[str]:
+    """The beginnings of words, and those that are frequent among ``n_words`` once more with a
+    plus: what chance spells now and then in clean texts is telling where it recurs."""
+    times = Counter(word[:n] for word in words for n in STEMS if len(word) >= n)
+    return {*times, *(stem + "+" for stem, k in times.items() if k > 1 and k * FREQUENT >= n_words)}
 
 
 class Voters:
@@ -51,9 +54,9 @@ class Voters:
 
     def votes(self, text: str) -> set[int]:
         """The numbers of the voters that find something."""
-        short = self.short
-        found = {word for word in set(_WORD.findall(text.lower())) if word[: STEMS[0]] in short}
-        out = {self.place[word[:n]] for word in found for n in STEMS if word[:n] in self.place}
+        words, short = _WORD.findall(text.lower()), self.short
+        likely = [word for word in words if word[: STEMS[0]] in short]
+        out = {self.place[stem] for stem in stems(likely, len(words)) if stem in self.place}
         if out:
             out.add(len(self) - 1)
         return out | {len(self.lexicon) + i for i, pattern in enumerate(PATTERNS) if pattern.search(text)}
@@ -126,7 +129,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, carried: tuple[str, ...
         counts = Counter(), Counter()
         for batch in batches:
             for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                counts[label].update(stems(text))
+                words = _WORD.findall(text.lower())
+                counts[label].update(stems(words, len(words)))
         for label, counter in enumerate(counts):
             yield pa.RecordBatch.from_pydict({"stem": pa.array(counter.keys(), pa.string()), "toxic": pa.array([label] * len(counter), pa.int32()), "n": pa.array(counter.values(), pa.int64())})
 
