@@ -7,6 +7,8 @@ The output functions themselves take any folder.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -232,6 +234,58 @@ def lifetime_value_report_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return lifetime_value_report(read_receipt_lines(spark, tables_dir), new_work_folder(spark, "lifetime-value"))
 
 
+def lifetime_value_all_customers(raw_receipts: DataFrame, out_folder: str) -> DataFrame:
+    """Both model fits and the predicted value of every customer, one-time buyers included.
+
+    The purchase model counts repeat purchases, as its authors do, so it has something to
+    say about a single purchase as well.
+    """
+    spark = raw_receipts.sparkSession
+    summary, ref = summary_and_reference(clean_sales(raw_receipts), 2, invoice_col="invoice_id")
+    history = cut_lineage(
+        pm.history_of(summary, ref, min_invoices=1).withColumn("repeat_purchases", F.col("frequency") - 1)
+    )
+    bg = pm.fit_bgnbd(history.withColumn("frequency", F.col("repeat_purchases")))
+    gg = pm.fit_gamma_gamma(history, least_q=1.0)
+    write_snapshot(pm.bgnbd_fit_table(spark, bg), f"{out_folder}/fit_bgnbd")
+    write_snapshot(pm.gamma_gamma_fit_table(spark, gg), f"{out_folder}/fit_gamma_gamma")
+    scored = pm.score_all_customers(history, bg.params, gg.params)
+    write_snapshot(scored, f"{out_folder}/predicted_clv")
+    return read_snapshot(spark, f"{out_folder}/predicted_clv", scored.schema)
+
+
+def lifetime_value_all_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lifetime_value_all_customers(read_receipt_lines(spark, tables_dir), new_work_folder(spark, "all-customers-value"))
+
+
+def purchase_forecast_backtest(sales: DataFrame, out_folder: str, weeks: int = 12) -> DataFrame:
+    """Expected against actual purchases of the last ``weeks``, by earlier purchase count.
+
+    The purchase model is fitted on what was known before those weeks; its parameters and
+    convergence are written to ``out_folder``.
+    """
+    latest = sales.agg(F.max("invoice_ts")).first()[0]
+    if latest is None:
+        raise ValueError("no valid receipt lines to forecast from")
+    # Local wall-clock time, passed as text so no time zone shifts it.
+    cut = F.lit((latest - timedelta(weeks=weeks)).isoformat(sep=" ")).cast("timestamp_ntz")
+    history = cut_lineage(pm.history_until(sales, cut))
+    fit = pm.fit_bgnbd(history)
+    write_snapshot(pm.bgnbd_fit_table(sales.sparkSession, fit), f"{out_folder}/fit_bgnbd")
+    x = F.col("frequency").cast("double")
+    expected = pm.expected_purchases_expr(weeks, x, F.col("active_weeks"), F.col("tenure_weeks"), **fit.params)
+    return history.groupBy("frequency").agg(
+        F.count("*").alias("customers"),
+        F.sum(expected).alias("expected_purchases"),
+        F.sum("actual_purchases").alias("actual_purchases"),
+    )
+
+
+def purchase_forecast_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sales = clean_sales(read_receipt_lines(spark, tables_dir))
+    return purchase_forecast_backtest(sales, new_work_folder(spark, "forecast-backtest"))
+
+
 # ------------------------------------------------------------------ rules
 
 
