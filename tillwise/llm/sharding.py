@@ -16,9 +16,11 @@ SLOTS = 4096
 MAP_SCHEMA = "version int, bucket int, shard int"
 
 
-def bucket_of(key: str, slots: int = SLOTS):
-    """The slot that a record's key belongs to; records without key share one."""
-    return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
+def bucket_of(key: str, others: list[str], slots: int = SLOTS):
+    """The slot that a record's key belongs to. Records without key, of which there may be
+    many, are spread by their ``others`` columns."""
+    hashed = F.when(F.col(key).isNull(), F.xxhash64(*others)).otherwise(F.xxhash64(key))
+    return F.pmod(hashed, F.lit(slots)).cast("int")
 
 
 def rebalanced(shard_of: list[int], sizes: list[int], shards: int) -> list[int]:
@@ -66,7 +68,7 @@ def shard_records(records: DataFrame, shards: int, map_folder: str, slots: int =
     """
     spark = records.sparkSession
     columns = records.columns
-    records = cut_lineage(records.withColumn("_bucket", bucket_of("doc_id", slots)))
+    records = cut_lineage(records.withColumn("_bucket", bucket_of("doc_id", columns, slots)))
     found = records.groupBy("_bucket").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     sizes, counts = [0] * slots, [0] * slots
     for row in found:  # no more than there are slots
