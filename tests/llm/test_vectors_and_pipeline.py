@@ -30,6 +30,18 @@ def test_links_equal_those_of_all_pairs(spark):
     assert embeddings.near_vectors(table.limit(0)).count() == 0
 
 
+def test_half_of_the_vectors_are_near_copies(spark):
+    rng = np.random.default_rng(8)
+    copies = rng.standard_normal(64) + 0.12 * rng.standard_normal((600, 64))
+    vectors = np.concatenate([copies, rng.standard_normal((600, 64))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.98).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    result = {r["vec_id"]: r for r in embeddings.near_vectors(table).collect()}
+    assert sum(r["n_links"] for r in result.values()) >= 0.999 * linked.sum()
+    assert all(result[i]["component_id"] == (0 if linked[i] else i) for i in result)
+
+
 def test_stages_take_effect(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet").withColumn("score", F.lit("x"))
     odd = docs.limit(3).withColumn("doc_id", F.lit(None).cast("long")).withColumn("text", F.lit(None).cast("string"))

@@ -4,6 +4,10 @@ Rotations learned by iterative quantisation turn vectors into balanced binary co
 is cut into substrings with a table each; vectors of one label that agree in any substring
 are compared with their original components. Two codes that differ in fewer bits than there
 are tables always meet in one.
+
+Learned thresholds lie in the middle of the vectors, so they cut through a group of
+near-duplicates that holds much of them. Further tables take their bits from random
+directions through the origin: there the chance to meet depends on a pair's angle alone.
 """
 
 from __future__ import annotations
@@ -18,8 +22,11 @@ from pyspark.sql import functions as F
 from tillwise.llm.groups import by_cell, components, into_cells, merge, pairs, whole_cells
 from tillwise.session import cut_lineage
 
-#: 16 tables of 16 bits: a pair at a cosine of 0.98 meets in one of them 999 times in 1000.
+#: Tables with learned bits, and bits of every table.
 TABLES, TABLE_BITS = 16, 16
+#: Tables with random bits: a pair at a cosine of 0.98 misses all of them 4 times in 100,000,
+#: however the other vectors lie.
+RANDOM_TABLES = 24
 #: Vectors that the rotations are learned from, at most; every vector is indexed.
 SAMPLE_VECTORS = 20_000
 #: Members of one bucket that a task compares with each other at once.
@@ -47,6 +54,12 @@ def learn_rotations(sample: np.ndarray, bits: int, steps: int = 30, seed: int =
     return projection, np.median(sample @ projection, axis=0)
 
 
+def random_directions(dimensions: int, bits: int, seed: int = 17) -> np.ndarray:
+    """A projection (dimensions x bits) whose signs differ between two vectors with a
+    probability of their angle over pi."""
+    return np.random.default_rng(seed).standard_normal((dimensions, bits))
+
+
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
@@ -60,7 +73,7 @@ def _coded(projection: np.ndarray, threshold: np.ndarray):
             vectors = _matrix(batch["vector"])
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
             packed = np.packbits(vectors @ projection > threshold, axis=1)
-            places = np.arange(len(batch) + 1, dtype=np.int32) * TABLES
+            places = np.arange(len(batch) + 1, dtype=np.int32) * (TABLES + RANDOM_TABLES)
             codes = pa.ListArray.from_arrays(pa.array(places), pa.array(packed.view(np.uint16).ravel().astype(np.int32)))
             yield pa.RecordBatch.from_arrays([*batch.columns, codes], [*batch.schema.names, "codes"])
 
@@ -118,6 +131,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     sample = _matrix(sample["vector"])
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     projection, threshold = learn_rotations(sample, TABLES * TABLE_BITS)
+    directions = random_directions(sample.shape[1], RANDOM_TABLES * TABLE_BITS)
+    projection, threshold = np.hstack([projection, directions]), np.append(threshold, np.zeros(directions.shape[1]))
 
     coded = distinct.mapInArrow(
         _coded(projection, threshold), "label long, vector array<double>, first_id long, copies long, codes array<int>"
