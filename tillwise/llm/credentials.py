@@ -72,17 +72,22 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     role = F.create_map(*[F.lit(x) for kind, (*_, role) in (STRONG | WEAK).items() for x in (kind, role)])
     single = parts.select("doc_id", "text_hash", F.explode(F.concat(*KINDS)).alias("span")).distinct()
     single = single.select("doc_id", "text_hash", "span", role[F.col("span.kind")].alias("role"))
-    weak = single.where(F.col("span.kind").isin(*WEAK)).withColumn("block", F.floor(F.col("span.start") / SCOPE))
+    weak = single.where(F.col("span.kind").isin(*WEAK))
 
     def near(rows: DataFrame, wanted: str) -> DataFrame:
-        """The rows that have a part of the wanted role within the scope."""
+        """The rows that have a part of the wanted role within the scope.
+
+        Parts meet in blocks of the text: a row stands in each block that it touches, the
+        others also in the blocks beside theirs."""
         others = single.where(F.col("role") == wanted).select(
             F.col("doc_id").alias("d"), F.col("text_hash").alias("h"), F.col("span.start").alias("s"), F.col("span.end").alias("e"),
             F.explode(F.sequence(F.floor(F.col("span.start") / SCOPE) - 1, F.floor(F.col("span.end") / SCOPE) + 1)).alias("b"),
         )
         overlap = (F.col("s") <= F.col("span.end") + SCOPE) & (F.col("e") >= F.col("span.start") - SCOPE)
         same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")) & (F.col("block") == F.col("b"))
-        return rows.where(F.col("role") == wanted).unionByName(rows.where(F.col("role") != wanted).join(others, same & overlap, "left_semi"))
+        touched = F.explode(F.sequence(F.floor(F.col("span.start") / SCOPE), F.floor(F.col("span.end") / SCOPE)))
+        found = rows.where(F.col("role") != wanted).withColumn("block", touched).join(others, same & overlap, "left_semi")
+        return rows.where(F.col("role") == wanted).unionByName(found.drop("block").distinct())
 
     linked = near(near(weak, "identifier"), "secret")
     linked = linked.groupBy(F.col("doc_id").alias("d"), F.col("text_hash").alias("h")).agg(F.collect_set("span").alias("linked"))
