@@ -15,6 +15,8 @@ from tillwise.session import new_work_folder
 
 #: The columns of documents, which all stages but the last return.
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: Documents that share this much of their shingles are too alike to train on both.
+NEAR_PERCENT = 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near-duplicates; all rows of its doc_id stay, and
     so do documents without doc_id."""
-    others = near_duplicates.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
+    others = near_duplicates.near_duplicates(docs, NEAR_PERCENT).where("doc_id != component_id").select("doc_id").distinct()
     return docs.select(*COLUMNS).join(others, "doc_id", "left_anti")
 
 

@@ -42,6 +42,14 @@ def test_half_of_the_vectors_are_near_copies(spark):
     assert all(result[i]["component_id"] == (0 if linked[i] else i) for i in result)
 
 
+def test_near_copies_at_four_fifths_go(spark):
+    words = [f"w{k}" for k in range(204)]  # 200 shingles, of which an edit changes 5
+    edited = [f"new{k}" if k in (20, 60, 100, 140) else w for k, w in enumerate(words)]  # 180 of 220 shared: 0.818
+    rows = [(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(reversed(words)))]
+    docs = spark.createDataFrame([(i, t, "en", "x", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
 def test_stages_take_effect(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet").withColumn("score", F.lit("x"))
     odd = docs.limit(3).withColumn("doc_id", F.lit(None).cast("long")).withColumn("text", F.lit(None).cast("string"))
