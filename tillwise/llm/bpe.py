@@ -6,7 +6,8 @@ unsplit stretches (encoded data, text without spaces). They are encoded as a tre
 halves separately, then a growing window around the joint until it agrees with both sides.
 
 Very long documents are cut into stretches that are encoded as rows of their own, in
-parallel over the cluster, and put together again in order.
+parallel over the cluster, and put together again in order. So are the parts of a long
+unsplit stretch, whose joints are then encoded anew in the same way.
 """
 
 from __future__ import annotations
@@ -87,6 +88,21 @@ class Encoder:
             waiting = []
         return np.concatenate([*out, self._short("".join(waiting))])
 
+    def part_tokens(self, part: str) -> np.ndarray:
+        """(id, start, end) of each token of a part of an unsplit text, for ``join_parts``."""
+        return np.array(self._tree(part), np.int32).reshape(-1, 3)
+
+    def join_parts(self, parts: list[str], tokens: list[np.ndarray]) -> np.ndarray:
+        """Token ids of an unsplit text from the tokens of its parts, neighbours first."""
+        text, made, end = "".join(parts), [], 0
+        for part, found in zip(parts, tokens):
+            made.append((end, end + len(part), list(map(tuple, (found + np.array([0, end, end])).tolist()))))
+            end += len(part)
+        while len(made) > 1:
+            joined = [(a, c, self._join(text, a, c, left, right)) for (a, _, left), (_, c, right) in zip(made[::2], made[1::2])]
+            made = joined + made[len(joined) * 2 :]
+        return np.array([t for t, _, _ in made[0][2]], np.uint32)
+
     def decode(self, ids: np.ndarray) -> str:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
@@ -142,7 +158,7 @@ def encode_texts(
 
     Documents of up to ``stretch_chars`` characters are encoded where they are read. Longer
     ones are cut into stretches, at white space where there is some, that are dealt out
-    over the cluster; only their ids meet again in one task, since they end up as one row.
+    over the cluster; only their tokens meet again in one task, since they end up as one row.
     """
     names = [name.split()[0] for name in schema.split(",")]
     key_types = dict(docs.dtypes)
@@ -164,23 +180,37 @@ def encode_texts(
                 pieces = stretches(t, stretch_chars)
                 columns = [pa.array([batch[k][row].as_py()] * len(pieces), batch.schema.field(k).type) for k in keys]
                 columns += [pa.array([batch["_row"][row].as_py()] * len(pieces), pa.int64())]
-                columns += [pa.array(range(len(pieces)), pa.int32()), pa.array(pieces, pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, [*keys, "_row", "_piece", "text"])
+                columns += [pa.array(range(len(pieces)), pa.int32()), pa.array([k for _, k in pieces], pa.int32())]
+                columns += [pa.array([t for t, _ in pieces], pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, [*keys, "_row", "_piece", "_part", "text"])
 
     def pieces_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(path)
         for batch in batches:
-            ids = pa.array([encoder.encode(t).tobytes() for t in _strings(batch["text"])], pa.binary())
-            columns = [batch[k] for k in [*keys, "_row", "_piece"]]
-            yield pa.RecordBatch.from_arrays([*columns, ids], [*keys, "_row", "_piece", "_ids"])
+            texts, parts = _strings(batch["text"]), batch["_part"].to_pylist()
+            ids = [(encoder.encode(t) if k is None else encoder.part_tokens(t)).tobytes() for t, k in zip(texts, parts)]
+            texts = [None if k is None else t for t, k in zip(texts, parts)]  # joints need their text
+            columns = [*[batch[k] for k in [*keys, "_row", "_piece", "_part"]], pa.array(texts, pa.string()), pa.array(ids, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, [*keys, "_row", "_piece", "_part", "text", "_ids"])
 
     def joined(table: pa.Table) -> pa.Table:
         encoder = joined_encoder(path)
         table = table.sort_by("_piece")
         pieces = table["_piece"].to_numpy()
-        ids = table["_ids"].to_pylist()
         copies = int((pieces == 0).sum())  # equal rows have equal pieces, one after another
-        made = summary(np.frombuffer(b"".join(ids[::copies]), np.uint32), encoder)
+        parts, texts, ids = (table[c].to_pylist()[::copies] for c in ("_part", "text", "_ids"))
+        found, first = [], 0
+        while first < len(ids):
+            end = first + 1
+            if parts[first] is None:
+                found.append(np.frombuffer(ids[first], np.uint32))
+            else:
+                while end < len(ids) and parts[end]:
+                    end += 1
+                tokens = [np.frombuffer(t, np.int32).reshape(-1, 3) for t in ids[first:end]]
+                found.append(encoder.join_parts(texts[first:end], tokens))
+            first = end
+        made = summary(np.concatenate(found), encoder)
         return pa.Table.from_batches([_with_keys(table.slice(0, copies).combine_chunks().to_batches()[0], keys, names, [made] * copies)])
 
     key_schema = ", ".join(f"`{k}` {key_types[k]}" for k in keys)
@@ -188,9 +218,9 @@ def encode_texts(
         *keys, F.xxhash64(*keys, text).alias("_row"), text.alias("text")
     )
     long = (
-        long.mapInArrow(cut, f"{key_schema}, _row long, _piece int, text string")
+        long.mapInArrow(cut, f"{key_schema}, _row long, _piece int, _part int, text string")
         .repartition("_row", "_piece")
-        .mapInArrow(pieces_ids, f"{key_schema}, _row long, _piece int, _ids binary")
+        .mapInArrow(pieces_ids, f"{key_schema}, _row long, _piece int, _part int, text string, _ids binary")
         .groupBy("_row")
         .applyInArrow(joined, out_schema)
     )
@@ -207,15 +237,25 @@ def joined_encoder(path: str) -> Encoder:
     return _ENCODERS[path]
 
 
-def stretches(text: str, chars: int) -> list[str]:
-    """The text in stretches of about ``chars`` characters that can be encoded alone: each
-    but the first begins with white space after another character. A text without such a
-    place stays whole."""
+def stretches(text: str, chars: int) -> list[tuple[str, int | None]]:
+    """The text in stretches of up to 2 * ``chars`` characters.
+
+    Those with None can be encoded alone: each but the first begins with white space after
+    another character. Where there is no such place for long, the unsplit text comes in
+    parts, numbered from 0, whose tokens are to be joined."""
     border = re.compile(f"[^{WHITE}](?=[{WHITE}])")
     cuts = [0]
     while (found := border.search(text, cuts[-1] + chars - 1)) and found.end() < len(text):
         cuts.append(found.end())
-    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+    made: list[tuple[str, int | None]] = []
+    for a, b in zip(cuts, [*cuts[1:], len(text)]):
+        if b - a <= 2 * chars:
+            made.append((text[a:b], None))
+            continue
+        start = max((m.end() for m in border.finditer(text, a, a + chars + 1)), default=a)  # of the unsplit text
+        made += [(text[a:start], None)] if start > a else []
+        made += [(text[k : min(k + chars, b)], n) for n, k in enumerate(range(start, b, chars))]
+    return made
 
 
 def _strings(column: pa.Array) -> list[str]:
