@@ -10,7 +10,8 @@ import os
 import pytest
 
 from tests.compare import assert_same_rows, duck
-from tillwise.plans import baskets, pipelines, retail, sales, segmentation
+from tillwise.plans import baskets, pipelines, products, retail, sales, segmentation
+from tillwise.streaming import revenue_stream
 
 CASES = [
     (retail.clean_retail_job, retail.CLEAN_RETAIL_SQL),
@@ -64,6 +65,11 @@ CASES = [
     (pipelines.upsert_rfm_snapshot_job, retail.RFM_TABLE_SQL),
     (pipelines.write_segments_job, segmentation.ASSIGN_SEGMENTS_SQL),
     (pipelines.historic_value_report_job, sales.HISTORIC_CLV_SQL),
+    (sales.repurchase_survival_job, sales.REPURCHASE_SURVIVAL_SQL),
+    (products.price_changes_job, products.PRICE_CHANGES_SQL),
+    (products.price_response_job, products.PRICE_RESPONSE_SQL),
+    (products.sales_report_job, products.SALES_REPORT_SQL),
+    (revenue_stream.revenue_by_day_job, revenue_stream.REVENUE_BY_DAY_SQL),
 ]
 
 

@@ -21,6 +21,10 @@ TWO_DIGIT_YEAR_ROLLBACK = 2069
 RECEIPT_TS_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "dd.MM.yyyy HH:mm")
 
 
+# What counts as a number once the comma is a point; a plain cast also takes '12d' or 'Infinity'.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -72,8 +76,8 @@ def parse_receipt_timestamp(c: Column | str) -> Column:
 
 def try_parse_decimal_comma(c: Column | str) -> Column:
     """Decimal-comma text ('12,70', '12', '0,00') to double; null when not a number."""
-    c = _as_column(c)
-    return F.translate(c, ",", ".").try_cast("double")
+    text = F.translate(_as_column(c), ",", ".")
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def parse_decimal_comma(c: Column | str) -> Column:

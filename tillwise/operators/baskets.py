@@ -341,12 +341,16 @@ def rule_report(rules: DataFrame, separator: str = REPORT_SEPARATOR) -> DataFram
     )
 
 
-def category_lines(lines: DataFrame, catalog: DataFrame, max_catalog_rows: int = 1_000_000) -> DataFrame:
+def category_lines(
+    lines: DataFrame, catalog: DataFrame, max_catalog_rows: int = 1_000_000, keep_others: bool = False
+) -> DataFrame:
     """Lines whose stock code is in the catalogue, with the catalogue's category.
 
+    With ``keep_others`` the other lines stay too, without a category.
+
     The catalogue is broadcast only when its row count is within ``max_catalog_rows``;
     beyond that the join shuffles both sides.
     """
     cat = catalog.select("stock_code", "category").dropDuplicates(["stock_code"])
     small = cat.limit(max_catalog_rows + 1).count() <= max_catalog_rows
-    return lines.join(F.broadcast(cat) if small else cat, "stock_code")
+    return lines.join(F.broadcast(cat) if small else cat, "stock_code", "left" if keep_others else "inner")

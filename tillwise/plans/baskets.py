@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import baskets as mb
+from tillwise.operators.rule_intervals import rule_confidence_intervals
+from tillwise.operators.sequences import purchase_sequences
 from tillwise.plans.retail import CLEAN_RETAIL_SQL, clean_retail_job
 from tillwise.sources.tables import read_stock_catalog
 
@@ -125,6 +127,16 @@ def mine_rules_by(lines: DataFrame, group: str, min_support: float = 0.01) -> Da
     return mb.strong_rules(rules).select(group, *RULE_COLUMNS_OUT)
 
 
+def rule_confidence_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All product rules with the range in which their lift would lie among other baskets like these."""
+    return rule_confidence_intervals(_product_rules(spark, tables_dir))
+
+
+def purchase_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that at least 5% of the customers buy on later invoices after others."""
+    return purchase_sequences(clean_retail_job(spark, tables_dir))
+
+
 def rule_lift_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strong product rules of each country's invoices, to compare basket patterns between markets."""
     return mine_rules_by(clean_retail_job(spark, tables_dir), "country")

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.parsing import parse_retail_timestamp
-from tillwise.operators import cleaning, cohorts, profiling, rfm
+from tillwise.operators import cleaning, cohorts, period_customers, profiling, rfm
 from tillwise.operators.cleaning import CLEAN_RETAIL_COLUMNS
+from tillwise.session import cut_lineage, new_work_folder
 from tillwise.sources.tables import read_receipt_lines, read_retail_lines
 
 # ------------------------------------------------------------------ SQL statements
@@ -253,6 +254,14 @@ def cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_retention(clean_retail_job(spark, tables_dir))
 
 
+def customers_in_any_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers in the 1, 7, 30 and 90 days up to each date, answered from stored daily summaries."""
+    folder = new_work_folder(spark, "daily-customers")
+    period_customers.add_lines(clean_retail_job(spark, tables_dir), folder)
+    summaries = cut_lineage(period_customers.daily_summaries(spark, folder))
+    return period_customers.customers_in_periods(summaries, period_customers.trailing_periods(summaries, [1, 7, 30, 90]))
+
+
 def purchase_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and last gap between a repeat customer's invoices, and how overdue the next one is."""
     return rfm.purchase_intervals(clean_retail_job(spark, tables_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.parsing import parse_decimal_comma, parse_receipt_timestamp
-from tillwise.operators import cleaning, profiling, purchase_models as pm, value
+from tillwise.operators import cleaning, cohorts, profiling, purchase_models as pm, value
 from tillwise.operators.quantiles import in_ranges
 from tillwise.operators.rfm import summary_and_reference
 from tillwise.sources.tables import read_model_params, read_receipt_lines, read_retail_lines
@@ -218,6 +218,19 @@ SELECT param_set, customer_id,
 FROM ({PURCHASE_HISTORY_SQL}) h, model_params
 """
 
+REPURCHASE_SURVIVAL_SQL = f"""
+WITH i AS (SELECT customer_id, invoice_id, min(invoice_ts) AS ts FROM ({CLEAN_SALES_SQL}) s GROUP BY ALL),
+e AS (SELECT max(invoice_ts) + INTERVAL 2 DAY AS t FROM ({CLEAN_SALES_SQL}) s),
+o AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY ts) AS n FROM i),
+w AS (SELECT date_trunc('quarter', a.ts)::DATE AS first_quarter, b.ts IS NOT NULL AS closed,
+             CAST(floor(date_diff('second', a.ts, coalesce(b.ts, e.t)) / 86400) AS BIGINT) AS days
+      FROM o a CROSS JOIN e LEFT JOIN o b ON a.customer_id = b.customer_id AND b.n = 2 WHERE a.n = 1),
+d AS (SELECT first_quarter, days, count(*) FILTER (WHERE closed) AS returned FROM w GROUP BY ALL HAVING returned > 0),
+r AS (SELECT d.first_quarter, d.days, count(*) AS at_risk, any_value(d.returned) AS returned
+      FROM d JOIN w ON w.first_quarter = d.first_quarter AND w.days >= d.days GROUP BY ALL)
+SELECT *, product(1 - returned / at_risk) OVER (PARTITION BY first_quarter ORDER BY days) AS waiting_share FROM r
+"""
+
 # ------------------------------------------------------------------ jobs
 
 
@@ -340,6 +353,13 @@ def top_historic_clv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top.select("position", "customer_id", "total_income", "customer_lifetime_value", "class")
 
 
+def repurchase_survival_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long new customers take to buy again, by quarter of their first purchase."""
+    receipts = raw_receipts(spark, tables_dir)
+    cleaning.require_readable(receipts)
+    return cohorts.repurchase_survival(cleaning.valid_sales(receipts))
+
+
 def repeat_customer_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pm.repeat_customer_lines(clean_sales_job(spark, tables_dir))
 

@@ -160,3 +160,13 @@ def read_parquet_part(spark: SparkSession, folder: str, version: str, part: str,
     if found != expected_rows:
         raise SnapshotError(f"state part {part} of {folder} holds {found} rows, {expected_rows} committed")
     return df
+
+
+def committed_part(spark: SparkSession, folder: str, part: str, schema: T.StructType | str) -> DataFrame:
+    """The rows of one part in all committed versions together."""
+    if not path_exists(spark, f"{folder}/_commits"):
+        return spark.createDataFrame([], schema)
+    commits = spark.read.schema(PARTS_COMMIT_SCHEMA).json(f"{folder}/_commits/*").where(F.col("part") == part)
+    stored = spark.read.schema(schema).parquet(f"{folder}/data/*/{part}")
+    version = F.regexp_extract(F.col("_metadata.file_path"), "/version=([^/]+)/", 1)
+    return stored.withColumn("version", version).join(commits.select("version").distinct(), "version", "left_semi").drop("version")

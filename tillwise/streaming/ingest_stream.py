@@ -17,21 +17,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.session import checkpoint_root
 from tillwise.sources import ingest
+from tillwise.sources.snapshots import path_exists
 from tillwise.sources.tables import RECEIPT_LINES_SCHEMA, RETAIL_LINES_SCHEMA, table_path
 
 
-def _start(
-    spark: SparkSession, source: str, schema, validate: Callable[[DataFrame], DataFrame], out_folder: str,
-    available_now: bool, max_files_per_trigger: int | None,
-) -> StreamingQuery:
+def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rows of ``source``, a file or a folder of part files, as a stream."""
     reader = spark.readStream.schema(schema)
     if _status(spark, source).isFile():  # streams read folders: take the one file of its folder
         source, _, name = source.rstrip("/").rpartition("/")
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
+def _start(
+    spark: SparkSession, source: str, schema, validate: Callable[[DataFrame], DataFrame], out_folder: str,
+    available_now: bool, max_files_per_trigger: int | None,
+) -> StreamingQuery:
+    lines = read_stream(spark, source, schema, max_files_per_trigger)
     writer = (
-        ingest.with_status(validate(reader.parquet(source))).writeStream.format("parquet")
+        ingest.with_status(validate(lines)).writeStream.format("parquet")
         .partitionBy("ingest_status")
         .option("path", f"{out_folder}/lines")
         .option("checkpointLocation", f"{out_folder}/_checkpoint")
@@ -97,12 +104,37 @@ def read_receipts(spark: SparkSession, out_folder: str) -> DataFrame:
     return read_side(spark, out_folder, ingest.ACCEPTED, ingest.RECEIPT_TYPED_COLUMNS, RECEIPT_LINES_SCHEMA, ingest.validate_receipt_lines)
 
 
-def stream_folder(spark: SparkSession, source: str) -> str:
-    """The folder in which a source's stream keeps its rows and progress, the same in every
-    run. A lone file that has been replaced is another source."""
-    status = _status(spark, source)
-    key = f"{source} {status.getModificationTime()} {status.getLen()}" if status.isFile() else source
-    return f"{checkpoint_root(spark)}/tillwise/stream-{hashlib.sha256(key.encode()).hexdigest()[:16]}"
+FILES_SCHEMA = "generation int, name string, modified bigint, size bigint"
+
+
+def _files(spark: SparkSession, source: str) -> set[tuple[str, int, int]]:
+    """Name, modification time and length of the files that a stream over ``source`` reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    found, out = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True), set()
+    while found.hasNext():
+        file = found.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            out.add((file.getPath().toString(), file.getModificationTime(), file.getLen()))
+    return out
+
+
+def stream_folder(spark: SparkSession, source: str, purpose: str = "lines") -> str:
+    """The folder in which a source's stream keeps its rows and progress, the same in every run.
+
+    New files continue the stream. Once a file that it has seen is gone or changed, the table
+    was rewritten: the stream then starts anew in a folder of its own, as rows from the old
+    files would otherwise stay in its result.
+    """
+    root = f"{checkpoint_root(spark)}/tillwise/stream-{hashlib.sha256(f'{purpose} {source}'.encode()).hexdigest()[:16]}"
+    seen = [tuple(row) for row in spark.read.schema(FILES_SCHEMA).parquet(f"{root}/files").collect()] if path_exists(spark, f"{root}/files") else []
+    generation, files = max([row[0] for row in seen], default=0), _files(spark, source)
+    known = {row[1:] for row in seen if row[0] == generation}
+    if known - files:
+        generation, known = generation + 1, set()
+    if files - known:
+        rows = [(generation, *file) for file in sorted(files - known)]
+        spark.createDataFrame(rows, FILES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/files")
+    return f"{root}/{generation}"
 
 
 def stream_retail_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
