@@ -6,7 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import bpe, credentials, embeddings, near_duplicates, packing, quality_rules, repeats, sharding, token_counts, toxicity
+from tillwise.llm import (
+    bpe, credentials, embeddings, lexical_search, near_duplicates, packing, personal_data, quality_rules, repeats, sharding,
+    token_counts, toxicity,
+)
 from tillwise.session import new_work_folder
 
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -46,7 +49,11 @@ def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of the strong kinds, and all spans."""
-    found = credentials.find_secrets(read_documents(spark, tables_dir).select("doc_id", "text"))
+    return _spans_report(credentials.find_secrets(read_documents(spark, tables_dir).select("doc_id", "text")), list(credentials.STRONG))
+
+
+def _spans_report(found: DataFrame, kinds: list[str]) -> DataFrame:
+    """Per document how many spans of the given kinds it has, a digest of these, and all spans."""
 
     def count(kind: str):
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -54,8 +61,19 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    strong = F.filter("spans", lambda s: s["kind"].isin(*credentials.STRONG))
-    return found.select("doc_id", *map(count, credentials.STRONG), F.sha2(joined(strong), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *map(count, kinds), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def personal_data_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the kinds with a known form, and all spans."""
+    return _spans_report(personal_data.find_personal_data(read_documents(spark, tables_dir)), list(personal_data.KINDS))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents most like each benchmark item, to find where the benchmark has leaked."""
+    items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return lexical_search.best_documents(read_documents(spark, tables_dir), items)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

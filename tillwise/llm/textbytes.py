@@ -69,10 +69,14 @@ def span_hashes(hashes: tuple[np.ndarray, np.ndarray], starts: np.ndarray, ends:
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and the row of the document that each lies in."""
+def words(
+    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SEPARATORS
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and the row of the document that each lies in.
+
+    ``separators`` tells for each byte value whether it stands between words."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SEPARATORS[data]
+    inside[1:-1] = ~separators[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     starts = np.flatnonzero(inside[1:] & (cut | ~inside[:-1]))
