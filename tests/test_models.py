@@ -311,3 +311,14 @@ def test_every_elbow_value_is_near_the_best_known(spark, small):
     points = np.array(features.select("recency_z", "frequency_z", "monetary_z").collect())
     for r in seg.elbow_curves(features).collect():
         assert r["inertia"] <= 1.01 * best_inertia(points, r["k"]), r["k"]
+
+
+def test_distortion_is_the_mean_distance_to_the_centres(spark):
+    rng = np.random.default_rng(6)
+    groups = [np.array(at) + rng.normal(0, 0.2, (60 + 20 * i, 3)) for i, at in enumerate([(-5, 0, 0), (5, 0, 0), (0, 8, 0)])]
+    rows = [(i, *map(float, p)) for i, p in enumerate(np.vstack(groups))]
+    features = spark.createDataFrame(rows, "customer_id long, recency_z double, frequency_z double, monetary_z double")
+    found = {r["k"]: r["distortion"] for r in seg.elbow_curves(features, ks=range(1, 4)).collect()}
+    for k, parts in ((1, [np.vstack(groups)]), (3, groups)):
+        distances = np.concatenate([np.linalg.norm(p - p.mean(0), axis=1) for p in parts])
+        assert found[k] == pytest.approx(distances.mean(), rel=1e-6)

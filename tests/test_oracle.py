@@ -61,6 +61,7 @@ CASES = [
     (baskets.item_catalog_job, baskets.ITEM_CATALOG_SQL),
     (baskets.baskets_job, baskets.BASKETS_SQL),
     (baskets.basket_incidence_job, baskets.BASKET_INCIDENCE_SQL),
+    (baskets.basket_matrix_job, baskets.BASKET_MATRIX_SQL),
     (pipelines.write_rfm_snapshot_job, retail.RFM_TABLE_SQL),
     (pipelines.upsert_rfm_snapshot_job, retail.RFM_TABLE_SQL),
     (pipelines.write_segments_job, segmentation.ASSIGN_SEGMENTS_SQL),

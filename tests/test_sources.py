@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from tillwise.operators import cleaning
+from tillwise.operators import cleaning, profiling
 from tillwise.plans import pipelines, retail, sales
 from tillwise.sources import csv_files, ingest
 from tillwise.sources.tables import RECEIPT_LINES_SCHEMA, RETAIL_LINES_SCHEMA, read_receipt_lines, read_retail_lines
@@ -87,6 +87,31 @@ def test_csv_files_bring_back_every_line(spark, odd, scratch):
     assert same_rows(pipelines.read_sales_csv_job(spark, odd), read_receipt_lines(spark, odd).replace("", None))
 
 
+def test_large_csv_files_without_line_breaks_are_split(spark, odd, scratch):
+    lines = read_receipt_lines(spark, odd)
+    csv_files.write_csv(lines.coalesce(1), f"{scratch}/csv", csv_files.SALES_HEADERS, "UTF-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    try:
+        whole, split = (csv_files.read_sales_csv(spark, f"{scratch}/csv", line_breaks=breaks) for breaks in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert same_rows(split, lines.replace("", None))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_profile_equals_the_single_reports(spark, odd):
+    """Made up: signed zeros are one value, NaN is none, and texts are told apart exactly."""
+    made_up = spark.createDataFrame([("a", 0.0), ("a", -0.0), ("A", float("nan")), (None, None), (None, None)], "t string, x double")
+    tables = {"made_up": made_up, "none": made_up.limit(0), "lines": read_retail_lines(spark, odd)}
+    report = profiling.profile_table(tables).collect()
+    for name, df in tables.items():
+        rows = {r["column_name"]: r for r in report if r["table_name"] == name}
+        assert {c: r["distinct_count"] for c, r in rows.items()} == dict(map(tuple, profiling.distinct_counts(df).collect()))
+        assert {c: r["null_count"] for c, r in rows.items()} == dict(map(tuple, profiling.null_counts(df).collect()))
+        assert {(r["row_count"], r["duplicate_rows"]) for r in rows.values()} == {tuple(profiling.duplicate_stats(df).first())}
+
+
 def test_both_lines_tables_are_profiled(spark, tiny):
     report = sales.profile_table_job(spark, tiny).collect()
     assert {(r["table_name"], r["column_name"]) for r in report} == {

@@ -271,9 +271,9 @@ def null_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data-quality report of both raw lines tables, a row per table and column."""
-    tables = {"receipt_lines": raw_receipts(spark, tables_dir), "retail_lines": read_retail_lines(spark, tables_dir)}
-    reports = [profiling.profile_table(t).select(F.lit(name).alias("table_name"), "*") for name, t in tables.items()]
-    return reports[0].unionByName(reports[1])
+    return profiling.profile_table(
+        {"receipt_lines": raw_receipts(spark, tables_dir), "retail_lines": read_retail_lines(spark, tables_dir)}
+    )
 
 
 def outlier_fences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
