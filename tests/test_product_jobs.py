@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillwise.operators import demand, period_customers, prices, rule_intervals, sequences, spellings
+from tillwise.operators import communities, demand, period_customers, prices, rule_intervals, sequences, spellings
 from tillwise.plans import baskets, products, retail
 
 LINES = (
@@ -204,3 +204,63 @@ def test_late_and_repeated_lines_join_the_stored_summaries(spark, scratch):
     periods = spark.createDataFrame([(dt.date(2020, 1, 1), 1), (dt.date(2020, 1, 2), 1), (dt.date(2020, 1, 2), 9), (dt.date(2021, 1, 1), 3)], "last_day date, days int")
     got = {(r["last_day"].isoformat(), r["days"]): r["customers"] for r in period_customers.customers_in_periods(summaries, periods).collect()}
     assert got == {("2020-01-01", 1): 60, ("2020-01-02", 1): 1, ("2020-01-02", 9): 60, ("2021-01-01", 3): 0}
+
+
+def modularity(links, community):
+    """Of a split of an undirected graph, {(a, b): weight} with each link in both directions."""
+    total, inside, held = sum(links.values()), defaultdict(float), defaultdict(float)
+    for (a, b), weight in links.items():
+        held[community[a]] += weight
+        inside[community[a]] += weight * (community[a] == community[b])
+    return sum(inside[c] / total - (held[c] / total) ** 2 for c in held)
+
+
+def plain_louvain(links, seed):
+    """One node at a time moves to its best community; then communities become nodes."""
+    random, total, found = np.random.default_rng(seed), sum(links.values()), {a: a for a, _ in links}
+    while True:
+        near, strength = defaultdict(dict), defaultdict(float)
+        for (a, b), weight in links.items():
+            strength[a] += weight
+            if a != b:
+                near[a][b] = weight
+        community, held, moved, changed = {a: a for a in strength}, dict(strength), True, False
+        while moved:
+            moved = False
+            for a in random.permutation(np.array(list(strength), object)):
+                shared, own = defaultdict(float, {community[a]: 0.0}), community[a]
+                for b, weight in near[a].items():
+                    shared[community[b]] += weight
+                held[own] -= strength[a]
+                best = max(shared, key=lambda c: (shared[c] - strength[a] * held[c] / total, c == own))
+                held[best] += strength[a]
+                community[a] = best
+                moved |= best != own
+            changed |= moved
+        if not changed:
+            return found
+        found, merged = {a: community[c] for a, c in found.items()}, defaultdict(float)
+        for (a, b), weight in links.items():
+            merged[community[a], community[b]] += weight
+        if len(merged) == len(links):
+            return found
+        links = merged
+
+
+def test_communities_are_as_good_as_sequential_ones(spark, small):
+    links = communities.product_links(retail.clean_retail_job(spark, small)).checkpoint()
+    graph = {(r["a"], r["b"]): r["weight"] for r in links.collect()}
+    assert all(graph[b, a] == weight for (a, b), weight in graph.items())
+    got = communities.product_communities(links).collect()
+    found = {r["description"]: r["community"] for r in got}
+    assert len(got) == len(found) and set(found) == {a for a, _ in graph}
+    members = defaultdict(list)
+    for r in got:
+        members[r["community"], r["products"]].append(r["description"])
+    assert all(name == min(held, key=str.encode) and n == len(held) for (name, n), held in members.items())
+    best = max(modularity(graph, plain_louvain(graph, seed)) for seed in range(3))
+    assert modularity(graph, found) >= 0.95 * best, (modularity(graph, found), best)
+
+
+def test_communities_of_no_links(spark):
+    assert communities.product_communities(spark.createDataFrame([], "a string, b string, weight double")).collect() == []

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import baskets as mb
+from tillwise.operators.communities import product_communities, product_links
 from tillwise.operators.rule_intervals import rule_confidence_intervals
 from tillwise.operators.sequences import purchase_sequences
 from tillwise.plans.retail import CLEAN_RETAIL_SQL, clean_retail_job
@@ -132,6 +133,11 @@ def rule_confidence_intervals_job(spark: SparkSession, tables_dir: str) -> DataF
     return rule_confidence_intervals(_product_rules(spark, tables_dir))
 
 
+def product_communities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of products that are bought together, for shelf and catalogue planning."""
+    return product_communities(product_links(clean_retail_job(spark, tables_dir)))
+
+
 def purchase_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products that at least 5% of the customers buy on later invoices after others."""
     return purchase_sequences(clean_retail_job(spark, tables_dir))

@@ -59,6 +59,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder as a table and read again.
+
+    Cuts the lineage as :func:`cut_lineage` does. Spark also learns the real size of the rows,
+    where a checkpoint keeps the estimate of the plan behind it: in a loop with joins those
+    estimates multiply until planning takes longer than the work.
+    """
+    folder = new_work_folder(df.sparkSession, "step")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def partitions_for(rows: int, rows_per_partition: int = 100_000) -> int:
     """Partition count for a table of ``rows`` small rows that is scanned many times."""
     return max(1, -(-rows // rows_per_partition))
