@@ -42,10 +42,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a placeholder for each secret."""
-    spans = credentials.find_secrets(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
-    spans = spans.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "spans")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash"))
-    masked = docs.select(*COLUMNS).join(spans, same, "left").withColumn("text", credentials.masked("text", "spans"))
+    masked = credentials.mask_secrets(docs.select(*COLUMNS))
     return masked.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])).select(*COLUMNS)
 
 
