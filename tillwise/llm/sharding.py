@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.session import cut_lineage
+from tillwise.sources.snapshots import path_exists
 
 SLOTS = 4096
 MAP_SCHEMA = "version int, bucket int, shard int"
@@ -25,8 +26,9 @@ def bucket_of(key: str, others: list[str], slots: int = SLOTS):
 
 def rebalanced(shard_of: list[int], sizes: list[int], shards: int) -> list[int]:
     """The map with slots moved from the fullest to the emptiest shard, each time the one
-    that evens them out best, until no move helps. ``shards`` may be more than before."""
-    shard_of, held = list(shard_of), [0] * shards
+    that evens them out best, until no move helps. ``shards`` may be more or fewer than before;
+    the slots of shards that are gone are dealt out in turn first."""
+    shard_of, held = [shard if shard < shards else slot % shards for slot, shard in enumerate(shard_of)], [0] * shards
     slots: list[set[int]] = [set() for _ in range(shards)]
     for slot, shard in enumerate(shard_of):
         held[shard] += sizes[slot]
@@ -45,12 +47,14 @@ def rebalanced(shard_of: list[int], sizes: list[int], shards: int) -> list[int]:
         shard_of[slot] = empty
 
 
-def read_map(spark: SparkSession, folder: str) -> tuple[int, list[int]]:
-    """The newest version of a stored map, and the shard of each slot."""
+def read_map(spark: SparkSession, folder: str) -> tuple[int, list[int]] | None:
+    """The newest version of a stored map and the shard of each slot, or None without a map."""
+    if not path_exists(spark, folder):
+        return None
     table = spark.read.schema(MAP_SCHEMA).parquet(folder)
     newest = table.agg(F.max("version")).first()[0]
     rows = table.where(F.col("version") == newest).orderBy("bucket").collect()
-    return newest, [r["shard"] for r in rows]
+    return (newest, [r["shard"] for r in rows]) if rows else None
 
 
 def write_map(spark: SparkSession, folder: str, version: int, shard_of: list[int]) -> None:
@@ -63,21 +67,27 @@ def shard_records(records: DataFrame, shards: int, map_folder: str, slots: int =
     """``records`` (doc_id, size and others) with ``shard`` and ``slot``, the place in it.
 
     Shards get near-equal sums of ``size``, which is never null. The map that was used is
-    stored in ``map_folder``: version 0 deals slots out in turn, version 1 evens out the
-    sizes found. Places count from 0 without gaps.
+    stored in ``map_folder``. Without one there, version 0 deals slots out in turn; a map that is
+    there is taken up from its newest version, also by a run after a stop and with another number
+    of shards. If the sizes found call for it, a further version evens them out. Places count from
+    0 without gaps. Columns named shard or slot are replaced.
     """
     spark = records.sparkSession
-    columns = records.columns
+    columns = [c for c in records.columns if c not in ("shard", "slot")]
+    records = records.select(*columns)
     records = cut_lineage(records.withColumn("_bucket", bucket_of("doc_id", columns, slots)))
     found = records.groupBy("_bucket").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     sizes, counts = [0] * slots, [0] * slots
     for row in found:  # no more than there are slots
         sizes[row["_bucket"]], counts[row["_bucket"]] = row["size"], row["n"]
 
-    write_map(spark, map_folder, 0, [slot % shards for slot in range(slots)])
-    version, shard_of = read_map(spark, map_folder)
-    write_map(spark, map_folder, version + 1, rebalanced(shard_of, sizes, shards))
-    _, shard_of = read_map(spark, map_folder)
+    if (stored := read_map(spark, map_folder)) is None:
+        stored = 0, [slot % shards for slot in range(slots)]
+        write_map(spark, map_folder, *stored)
+    version, before = stored
+    shard_of = rebalanced(before, sizes, shards)
+    if shard_of != before:
+        write_map(spark, map_folder, version + 1, shard_of)
 
     filled, rows = [0] * shards, []
     for slot, shard in enumerate(shard_of):
