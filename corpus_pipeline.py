@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import bpe, credentials, jobs, near_duplicates, packing, repeats, toxicity
-from tillwise.session import new_work_folder
+from tillwise.session import cut_lineage, new_work_folder
 
 
 #: The columns of documents, which all stages but the last return.
@@ -26,10 +26,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates; all rows of its doc_id stay, and
-    so do documents without doc_id."""
-    others = near_duplicates.near_duplicates(docs, NEAR_PERCENT).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(others, "doc_id", "left_anti")
+    """The first document of each group of near-duplicates, once if its row is repeated. Other
+    texts under the same doc_id stay, and so do documents without doc_id."""
+    found = cut_lineage(near_duplicates.near_duplicates(docs, NEAR_PERCENT))
+    others = found.where("doc_id != component_id").select("doc_id").distinct()
+    repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = docs.select(*COLUMNS).join(others, "doc_id", "left_anti")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
