@@ -1,6 +1,6 @@
 """The best documents for each of many search texts, by the words that they share.
 
-Each document is folded into a sketch: its terms are hashed to 65,536 coordinates, and a
+Each document is folded into a sketch: its terms are hashed to a million coordinates, and a
 coordinate keeps the largest count among its terms. What a term adds to a score grows with its
 count, so the sketch never understates a score. All search texts are looked up in the sketches
 at once. The documents with the highest bounds are scored exactly, which gives a score that the
@@ -21,6 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from tillwise.session import cut_lineage, new_work_folder
 #: Everything but ASCII letters, digits and characters beyond ASCII stands between terms.
 BETWEEN_TERMS = np.ones(256, bool)
 BETWEEN_TERMS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
-COORDINATES = 1 << 16
+COORDINATES = 1 << 20
 #: The largest count that a sketch tells; it stands for all counts from there on.
 MOST = 255
 #: Search texts that are looked up together.
@@ -96,11 +97,11 @@ def sketched(docs: DataFrame, folder: str) -> DataFrame:
                 order = np.lexsort((term, row))
                 row, term = row[order], term[order]
                 new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (term[1:] != term[:-1])][: len(row)])
-                count = np.minimum(np.diff(np.r_[new, len(row)]), MOST).astype(np.uint8)
-                coordinate = (term[new] % np.uint64(COORDINATES)).astype("<u2")
+                count = np.minimum(np.diff(np.r_[new, len(row)]), MOST).astype("<u4")
+                cell = ((term[new] % np.uint64(COORDINATES)).astype("<u4") << 8) | count
                 ends = np.searchsorted(row[new], np.arange(end - first + 1))
                 length = np.bincount(row, minlength=end - first)
-                cells = [coordinate[a:b].tobytes() + count[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+                cells = [cell[a:b].tobytes() for a, b in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [batch[c].slice(first, end - first) for c in ("doc_id", "text_hash")] + [pa.array(length), pa.array(cells, pa.binary())],
                     ["doc_id", "text_hash", "length", "sketch"],
@@ -134,10 +135,9 @@ def _bounds(sketches: DataFrame, lookup: Lookup, size: tuple[int, int], top: int
 
     def look_up(batch: pa.RecordBatch) -> np.ndarray:
         lengths = batch["length"].to_numpy()
-        cells = [np.frombuffer(s.as_py(), np.uint8) for s in batch["sketch"]]
-        held = np.array([len(c) // 3 for c in cells])
-        coordinate = np.concatenate([c[: 2 * n].view("<u2") for c, n in zip(cells, held)]).astype(np.int64)
-        count = np.concatenate([c[2 * n :] for c, n in zip(cells, held)])
+        held = pc.binary_length(batch["sketch"]).to_numpy() // 4
+        cell = np.frombuffer(b"".join(batch["sketch"].to_pylist()), "<u4")
+        coordinate, count = cell >> 8, cell & MOST
         row = np.repeat(np.arange(len(held)), held)
         wanted = lookup.first[coordinate + 1] > lookup.first[coordinate]
         row, coordinate, count = row[wanted], coordinate[wanted], count[wanted]
