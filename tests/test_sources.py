@@ -104,7 +104,7 @@ def test_profile_equals_the_single_reports(spark, odd):
     """Made up: signed zeros are one value, NaN is none, and texts are told apart exactly."""
     made_up = spark.createDataFrame([("a", 0.0), ("a", -0.0), ("A", float("nan")), (None, None), (None, None)], "t string, x double")
     tables = {"made_up": made_up, "none": made_up.limit(0), "lines": read_retail_lines(spark, odd)}
-    report = profiling.profile_table(tables).collect()
+    report = profiling.profile_tables(tables).collect()
     for name, df in tables.items():
         rows = {r["column_name"]: r for r in report if r["table_name"] == name}
         assert {c: r["distinct_count"] for c, r in rows.items()} == dict(map(tuple, profiling.distinct_counts(df).collect()))

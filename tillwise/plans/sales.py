@@ -271,7 +271,7 @@ def null_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data-quality report of both raw lines tables, a row per table and column."""
-    return profiling.profile_table(
+    return profiling.profile_tables(
         {"receipt_lines": raw_receipts(spark, tables_dir), "retail_lines": read_retail_lines(spark, tables_dir)}
     )
 
