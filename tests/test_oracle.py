@@ -70,6 +70,7 @@ CASES = [
     (products.price_changes_job, products.PRICE_CHANGES_SQL),
     (products.price_response_job, products.PRICE_RESPONSE_SQL),
     (products.sales_report_job, products.SALES_REPORT_SQL),
+    (products.net_purchases_job, products.NET_PURCHASES_SQL),
     (revenue_stream.revenue_by_day_job, revenue_stream.REVENUE_BY_DAY_SQL),
 ]
 

@@ -12,7 +12,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillwise.operators import communities, demand, period_customers, prices, rule_intervals, sequences, spellings
+from tillwise.operators import (
+    communities, demand, period_customers, prices, returned_units, rule_intervals, sequences, spellings,
+)
 from tillwise.plans import baskets, products, retail
 
 LINES = (
@@ -264,3 +266,55 @@ def test_communities_are_as_good_as_sequential_ones(spark, small):
 
 def test_communities_of_no_links(spark):
     assert communities.product_communities(spark.createDataFrame([], "a string, b string, weight double")).collect() == []
+
+
+def plain_returns(events):
+    """Units returned of each purchase, and units matched by each return, one return after another."""
+    left, matched = {}, {}
+    for customer, product, invoice, ts, units in sorted(events, key=lambda e: (e[3], e[4] < 0, e[2] or "")):
+        stack = left.setdefault((customer, product), [])
+        if units > 0:
+            stack.append([invoice, units])
+            matched[customer, product, invoice] = 0.0
+            continue
+        wanted = -units
+        for entry in reversed(stack):
+            taken = min(wanted, entry[1])
+            entry[1] -= taken
+            wanted -= taken
+            matched[customer, product, entry[0]] += taken
+        matched[customer, product, ts] = -units - wanted
+    return matched
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_returns_take_units_from_the_latest_purchases(spark, seed):
+    random = np.random.default_rng(seed)
+    events, returns = [], set()
+    for invoice in range(400):
+        customer, product, hour = int(random.integers(3)), str(random.integers(3)), int(random.integers(150))
+        ts, units = START + dt.timedelta(hours=hour), float(random.integers(1, 9))
+        if random.random() < 0.45 and (customer, product, ts) not in returns:
+            returns.add((customer, product, ts))
+            events.append((customer, product, None, ts, -units))
+        else:
+            events.append((customer, product, str(invoice), ts, units))
+    schema = "customer_id long, stock_code string, invoice_no string, ts timestamp_ntz, units double"
+    table = spark.createDataFrame(events, schema).withColumn("value", F.col("units") * 2)
+    found = returned_units.match_returns(table)
+    got = {(r["customer_id"], r["stock_code"], r["invoice_no"] or r["ts"]): r["matched"] for r in found.collect()}
+    expected = plain_returns(events)
+    assert got == expected and len(got) == len(events)
+    missing = sum(r["unmatched_units"] for r in returned_units.unmatched_returns(found).collect())
+    assert missing == sum(-e[4] - expected[e[0], e[1], e[3]] for e in events if e[4] < 0) > 0
+    for r in returned_units.net_purchases(found).collect():
+        assert r["net_value"] == pytest.approx(2 * (r["units"] - r["returned_units"]))
+
+
+def test_returns_without_product_or_purchase(spark):
+    schema = "customer_id long, stock_code string, invoice_no string, ts timestamp_ntz, units double, value double"
+    rows = [(1, None, "1", START, 3.0, 3.0), (1, None, None, START, -2.0, None), (2, "A", None, START, -2.0, None)]
+    found = returned_units.match_returns(spark.createDataFrame(rows, schema))
+    assert [r["returned_units"] for r in returned_units.net_purchases(found).collect()] == [0.0]
+    assert returned_units.unmatched_returns(found).count() == 2
+    assert returned_units.match_returns(spark.createDataFrame([], schema)).collect() == []

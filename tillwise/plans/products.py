@@ -5,12 +5,18 @@ Each job takes the Spark session and the folder holding the input tables.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwise.operators import demand, prices, reports, spellings
+from tillwise.operators import demand, prices, reports, returned_units, spellings
 from tillwise.operators.baskets import category_lines
 from tillwise.plans.retail import CLEAN_RETAIL_SQL, clean_retail_job
-from tillwise.sources.tables import read_stock_catalog
+from tillwise.session import new_work_folder, stored
+from tillwise.sources.tables import read_retail_lines, read_stock_catalog
+
+log = logging.getLogger(__name__)
 
 PRICE_CHANGES_SQL = f"""
 WITH c AS ({CLEAN_RETAIL_SQL}), p AS (SELECT stock_code, invoice_ts, min(unit_price) AS price FROM c GROUP BY ALL),
@@ -43,6 +49,19 @@ FROM (SELECT c.*, strftime(invoice_ts, '%Y-%m') AS month, coalesce(s.category, '
 GROUP BY CUBE (month, country, category)
 """
 
+NET_PURCHASES_SQL = f"""
+WITH e AS (SELECT customer_id, stock_code, invoice_no, min(invoice_ts) AS ts, sum(quantity) AS units, sum(quantity * unit_price) AS value
+           FROM ({CLEAN_RETAIL_SQL}) WHERE quantity > 0 GROUP BY ALL
+           UNION ALL
+           SELECT customer_id, stock_code, NULL, strptime(invoice_date, '%m/%d/%y %H:%M') AS ts, sum(quantity), NULL
+           FROM retail_lines WHERE customer_id IS NOT NULL AND quantity < 0 AND invoice_no LIKE 'C%' GROUP BY ALL),
+s AS (SELECT *, sum(units) OVER w AS total FROM e WINDOW w AS (PARTITION BY customer_id, stock_code ORDER BY ts, units < 0, invoice_no ROWS UNBOUNDED PRECEDING)),
+h AS (SELECT *, total - least(0, min(total) OVER w) AS height FROM s WINDOW w AS (PARTITION BY customer_id, stock_code ORDER BY ts, units < 0, invoice_no ROWS UNBOUNDED PRECEDING)),
+k AS (SELECT *, min(height) OVER (PARTITION BY customer_id, stock_code ORDER BY ts, units < 0, invoice_no ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS lowest FROM h),
+r AS (SELECT *, least(units, height - lowest) AS returned_units FROM k WHERE units > 0)
+SELECT customer_id, stock_code, invoice_no, units, value, returned_units, value * (1 - returned_units / units) AS net_value FROM r
+"""
+
 
 def price_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line with the last earlier price of its product."""
@@ -69,3 +88,16 @@ def sales_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sales by country and product group with every subtotal."""
     lines = clean_retail_job(spark, tables_dir)
     return reports.sales_report(category_lines(lines, read_stock_catalog(spark, tables_dir), keep_others=True))
+
+
+def net_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each purchase less the units returned later.
+
+    Returned units that match no purchase are written to a table of their own, which the log names.
+    """
+    matched = stored(returned_units.match_returns(returned_units.purchases_and_returns(read_retail_lines(spark, tables_dir))))
+    report = new_work_folder(spark, "unmatched-returns")
+    returned_units.unmatched_returns(matched).write.parquet(report)
+    returns, units = spark.read.parquet(report).agg(F.count("*"), F.sum("unmatched_units")).first()
+    log.warning("%d returns hold %g units that match no purchase, listed in %s", returns, units or 0, report)
+    return returned_units.net_purchases(matched)
