@@ -42,6 +42,35 @@ def test_half_of_the_vectors_are_near_copies(spark):
     assert all(result[i]["component_id"] == (0 if linked[i] else i) for i in result)
 
 
+def test_vectors_of_other_lengths_are_not_linked(spark):
+    rows = [(1, [1.0, 2.0], 1), (2, [1.0, 2.0, 0.0], 1), (3, [2.0, 4.0], 1), (4, [3.0, 6.0, 0.0], 1), (5, [9.0], 1), (5, [9.0], 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").withColumn("length", F.lit("x"))
+    result = sorted(embeddings.near_vectors(table).collect())
+    assert [tuple(r) for r in result] == [(1, 1, 1), (2, 1, 2), (3, 1, 1), (4, 1, 2), (5, 1, 5), (5, 1, 5)]
+
+
+def test_buckets_keep_their_size_as_vectors_grow(spark):
+    rng = np.random.default_rng(4)
+    compared = []
+    for n in (20_000, 80_000):
+        bits = embeddings.table_bits(n)
+        tables = embeddings.tables_for(0.98, bits, embeddings.MISSED_AT_RANDOM)
+        vectors, directions = rng.standard_normal((n, 64)), embeddings.random_directions(64, tables, bits)
+        met = 0
+        for k in range(tables):
+            codes = (vectors @ directions[:, k * bits : (k + 1) * bits] > 0) @ 2 ** np.arange(bits)
+            sizes = np.unique(codes, return_counts=True)[1]
+            met += (sizes * (sizes - 1) // 2).sum() / n
+        near = vectors[:5000] / np.linalg.norm(vectors[:5000], axis=1, keepdims=True)
+        aside = rng.standard_normal(near.shape)
+        aside -= (aside * near).sum(1, keepdims=True) * near
+        near_copies = 0.98 * near + (1 - 0.98**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+        same = ((near @ directions > 0) == (near_copies @ directions > 0)).reshape(len(near), tables, bits)
+        assert same.all(2).any(1).mean() >= 0.999
+        compared.append(met)
+    assert compared[1] < 1.3 * compared[0]
+
+
 def test_near_copies_at_four_fifths_go(spark):
     words = [f"w{k}" for k in range(204)]  # 200 shingles, of which an edit changes 5
     edited = [f"new{k}" if k in (20, 60, 100, 140) else w for k, w in enumerate(words)]  # 180 of 220 shared: 0.818

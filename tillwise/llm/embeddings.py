@@ -8,6 +8,9 @@ are tables always meet in one.
 Learned thresholds lie in the middle of the vectors, so they cut through a group of
 near-duplicates that holds much of them. Further tables take their bits from random
 directions through the origin: there the chance to meet depends on a pair's angle alone.
+
+Substrings get longer with the number of vectors, so that unrelated ones stay rare in a
+bucket, and there are as many tables as the wanted similarity then needs.
 """
 
 from __future__ import annotations
@@ -22,11 +25,11 @@ from pyspark.sql import functions as F
 from tillwise.llm.groups import by_cell, components, into_cells, merge, pairs, whole_cells
 from tillwise.session import cut_lineage
 
-#: Tables with learned bits, and bits of every table.
-TABLES, TABLE_BITS = 16, 16
-#: Tables with random bits: a pair at a cosine of 0.98 misses all of them 4 times in 100,000,
-#: however the other vectors lie.
-RANDOM_TABLES = 24
+#: Bits of a table, at least and at most.
+TABLE_BITS = 16, 31
+#: How often a pair that is just similar enough misses all tables with learned bits, if the
+#: vectors lie evenly, and all those with random bits, however they lie.
+MISSED, MISSED_AT_RANDOM = 1e-3, 5e-5
 #: Vectors that the rotations are learned from, at most; every vector is indexed.
 SAMPLE_VECTORS = 20_000
 #: Members of one bucket that a task compares with each other at once.
@@ -54,10 +57,31 @@ def learn_rotations(sample: np.ndarray, bits: int, steps: int = 30, seed: int =
     return projection, np.median(sample @ projection, axis=0)
 
 
-def random_directions(dimensions: int, bits: int, seed: int = 17) -> np.ndarray:
-    """A projection (dimensions x bits) whose signs differ between two vectors with a
-    probability of their angle over pi."""
-    return np.random.default_rng(seed).standard_normal((dimensions, bits))
+def table_bits(vectors: int) -> int:
+    """Bits at which a bucket holds less than one of ``vectors`` unrelated vectors by chance."""
+    least, most = TABLE_BITS
+    return min(most, max(least, (2 * vectors).bit_length()))
+
+
+def tables_for(cosine: float, bits: int, missed: float) -> int:
+    """Tables of ``bits`` bits in all of which a pair at ``cosine`` differs with a probability
+    of ``missed`` at most."""
+    meet = (1 - np.arccos(cosine) / np.pi) ** bits
+    return int(np.ceil(np.log(missed) / np.log1p(-meet)))
+
+
+def random_directions(dimensions: int, tables: int, bits: int, seed: int = 17) -> np.ndarray:
+    """A projection (dimensions x all bits) whose signs differ between two vectors with a
+    probability of their angle over pi.
+
+    Directions of one table are at right angles as far as the dimensions allow, so unrelated
+    vectors meet no more often than chance has it.
+    """
+    random, made = np.random.default_rng(seed), []
+    for _ in range(tables):
+        for first in range(0, bits, dimensions):
+            made.append(np.linalg.qr(random.standard_normal((dimensions, min(dimensions, bits - first))))[0])
+    return np.hstack(made)
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -65,16 +89,18 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
-def _coded(projection: np.ndarray, threshold: np.ndarray):
+def _coded(projection: np.ndarray, threshold: np.ndarray, bits: int):
+    tables = len(threshold) // bits
+
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
             vectors = _matrix(batch["vector"])
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-            packed = np.packbits(vectors @ projection > threshold, axis=1)
-            places = np.arange(len(batch) + 1, dtype=np.int32) * (TABLES + RANDOM_TABLES)
-            codes = pa.ListArray.from_arrays(pa.array(places), pa.array(packed.view(np.uint16).ravel().astype(np.int32)))
+            signs = (vectors @ projection > threshold).reshape(-1, bits)
+            codes = pa.array((signs @ 2.0 ** np.arange(bits)).astype(np.int32))
+            codes = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * tables), codes)
             yield pa.RecordBatch.from_arrays([*batch.columns, codes], [*batch.schema.names, "codes"])
 
     return code
@@ -111,7 +137,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     """``vec_id``, ``n_links`` and ``component_id`` of every row of ``vectors`` (vec_id,
     embedding, label).
 
-    Vectors with one label, not null, are linked at a cosine of ``cosine`` or more;
+    Vectors of one length with one label, not null, are linked at a cosine of ``cosine`` or more;
     ``component_id`` is the smallest vec_id that links lead to, the vector's own included.
     Vectors that are null or zero, or hold a null or non-finite component, are linked with
     nothing; so are rows without vec_id, which have no component. Rows with equal vectors
@@ -122,25 +148,29 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     usable = vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (size > 0) & (size < float("inf")))
     distinct = usable.groupBy("label", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     distinct = cut_lineage(distinct)
-    widths = [r[0] for r in distinct.select(F.size("vector")).distinct().limit(2).collect()]
-    if not widths:
+    labels = distinct.groupBy("label").agg(F.count("*").alias("vectors"), F.max(F.size("vector")).alias("width"))
+    most, width = labels.agg(F.max("vectors"), F.max("width")).first()
+    if not most:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if len(widths) > 1:
-        raise ValueError("vectors of different lengths can't be compared")
-    sample = distinct.select("vector").orderBy(F.xxhash64("first_id")).limit(SAMPLE_VECTORS).toArrow()
+    # Zeros up to the greatest length change no cosine.
+    filled = F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector"))).alias("vector")
+    equal_length = distinct.select("label", F.size("vector").alias("length"), filled, "first_id", "copies")
+    sample = equal_length.select("vector").orderBy(F.xxhash64("first_id")).limit(SAMPLE_VECTORS).toArrow()
     sample = _matrix(sample["vector"])
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-    projection, threshold = learn_rotations(sample, TABLES * TABLE_BITS)
-    directions = random_directions(sample.shape[1], RANDOM_TABLES * TABLE_BITS)
+    bits = table_bits(most)
+    projection, threshold = learn_rotations(sample, tables_for(cosine, bits, MISSED) * bits)
+    directions = random_directions(width, tables_for(cosine, bits, MISSED_AT_RANDOM), bits)
     projection, threshold = np.hstack([projection, directions]), np.append(threshold, np.zeros(directions.shape[1]))
 
-    coded = distinct.mapInArrow(
-        _coded(projection, threshold), "label long, vector array<double>, first_id long, copies long, codes array<int>"
+    coded = equal_length.mapInArrow(
+        _coded(projection, threshold, bits),
+        "label long, length int, vector array<double>, first_id long, copies long, codes array<int>",
     )
     coded = cut_lineage(coded)
-    keys = coded.select("first_id", "label", F.posexplode("codes").alias("place", "code"))
-    candidates = into_cells(keys, ["label", "place", "code"], "first_id", BUCKET_BLOCK)
-    candidates = candidates.drop("label", "code").join(coded.drop("label"), "first_id")
+    keys = coded.select("first_id", "label", "length", F.posexplode("codes").alias("place", "code"))
+    candidates = into_cells(keys, ["label", "length", "place", "code"], "first_id", BUCKET_BLOCK)
+    candidates = candidates.drop("label", "length", "code").join(coded.drop("label", "length"), "first_id")
     links = cut_lineage(by_cell(candidates).mapInArrow(_compared(cosine), "a long, b long, linked long"))
 
     found = components(links.select("a", "b")).withColumnRenamed("node", "first_id")
