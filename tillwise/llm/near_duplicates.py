@@ -4,6 +4,10 @@ MinHash signatures are cut into bands, and documents that agree in a band are ca
 Candidates are compared batch by batch of their signatures: a pair is dropped as soon as
 the posterior probability that it is similar enough falls below ``MISS``. What survives is
 checked on the full shingle sets.
+
+Surviving links make clusters. A large cluster is first compared in blocks that share a few
+of its members, which mostly joins it into one group; then whatever is still outside its
+largest group is compared with all the rest. Pairs known to be connected need no comparison.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.groups import by_cell, components, into_cells, merge, pairs, whole_cells
@@ -27,6 +31,10 @@ HASHES = BANDS * BAND_ROWS
 MISS = 1e-6
 #: Members of one bucket, and of one cluster, that a task compares with each other at once.
 BUCKET_BLOCK, CLUSTER_BLOCK = 2000, 300
+#: Members of a cluster that all its blocks share.
+PIVOTS = 4
+#: Sets up to which those that hold an element are paired one by one.
+FREQUENT = 32
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(1, 1 << 32, HASHES, np.uint32) | np.uint32(1)
@@ -159,24 +167,37 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             packed = pa.Array.from_buffers(
                 pa.binary(), end - first, [None, pa.py_buffer((borders * 8).astype(np.int32)), pa.py_buffer(sets.tobytes())]
             )
-            kept = [batch[c].slice(first, end - first) for c in ("doc_id", "_cell", "_part", "_cross")]
-            yield pa.RecordBatch.from_arrays([*kept, packed], ["doc_id", "_cell", "_part", "_cross", "shingles"])
+            kept = [batch[c].slice(first, end - first) for c in ("doc_id", "cells")]
+            yield pa.RecordBatch.from_arrays([*kept, packed], ["doc_id", "cells", "shingles"])
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """How many elements each two sets have in common, as a lower triangular matrix."""
+    """How many elements each two sets have in common, as a lower triangular matrix.
+
+    Elements of many sets are counted by matrix products, the others pair by pair.
+    """
     n = len(sets)
     owner = np.repeat(np.arange(n), [len(s) for s in sets])
     values = np.concatenate(sets)
     order = np.argsort(values, kind="stable")
     values, owner = values[order], owner[order]
-    shared = np.zeros(n * n, np.int64)
-    for lag in range(1, n):
-        same = values[lag:] == values[:-lag]
+    element = np.cumsum(np.concatenate([[False], values[1:] != values[:-1]]))
+    frequent = np.bincount(element) > FREQUENT
+    column, chosen = np.cumsum(frequent) - 1, frequent[element]
+    column, holder = column[element[chosen]], owner[chosen]
+    shared = np.zeros((n, n), np.int64)
+    for first in range(0, int(frequent.sum()), 4096):
+        part = slice(*np.searchsorted(column, [first, first + 4096]))
+        held = np.zeros((n, 4096), np.float32)
+        held[holder[part], column[part] - first] = 1
+        shared += np.tril(held @ held.T, -1).astype(np.int64)
+    element, owner = element[~chosen], owner[~chosen]
+    for lag in range(1, FREQUENT):
+        same = element[lag:] == element[:-lag]
         if not same.any():
             break
-        shared += np.bincount(owner[lag:][same] * n + owner[:-lag][same], minlength=n * n)
-    return shared.reshape(n, n)
+        shared += np.bincount(owner[lag:][same] * n + owner[:-lag][same], minlength=n * n).reshape(n, n)
+    return shared
 
 
 def _verified(percent: int):
@@ -203,6 +224,58 @@ def _verified(percent: int):
     return link
 
 
+def _cell(own: Column, other: Column, key: str) -> Column:
+    """The cell in which two blocks are compared, from the view of a member of the first."""
+    return F.struct(
+        F.xxhash64(key, F.least(own, other), F.greatest(own, other)).alias("_cell"),
+        (own > other).cast("int").alias("_part"),
+        (own != other).alias("_cross"),
+    )
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(7)), F.col(blocks)).cast("int")
+
+
+def cells_of_blocks(clusters: DataFrame) -> DataFrame:
+    """``doc_id`` and ``cells`` that compare each block of a cluster (doc_id, cluster) within
+    itself and with the members that all blocks share."""
+    shared = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in range(PIVOTS)]
+    sizes = clusters.groupBy("cluster").agg(
+        F.ceil(F.count("*") / CLUSTER_BLOCK).cast("int").alias("blocks"), F.array(*shared).alias("shared")
+    )
+    everywhere = F.array_contains("shared", F.col("doc_id"))
+    places = F.when(everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block("blocks")))
+    cells = F.transform(places, lambda place: _cell(place, place, "cluster"))
+    return clusters.join(sizes, "cluster").select("doc_id", cells.alias("cells"))
+
+
+def cells_of_the_rest(clusters: DataFrame, groups: DataFrame) -> DataFrame:
+    """``doc_id`` and ``cells`` that compare what is outside the largest of the ``groups``
+    (node, component) of a cluster with the whole cluster.
+
+    Clusters of one block, and those that are one group, have nothing left to compare.
+    """
+    grouped = clusters.join(groups, clusters.doc_id == groups.node, "left")
+    grouped = grouped.select("doc_id", "cluster", F.coalesce("component", "doc_id").alias("group"))
+    sizes = grouped.groupBy("cluster", "group").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("cluster").agg(F.max(F.struct("n", "group")).alias("largest"), F.sum("n").alias("members"))
+    rest = F.col("members") - F.col("largest.n")
+    sizes = sizes.where((F.col("members") > CLUSTER_BLOCK) & (rest > 0)).select(
+        "cluster",
+        F.col("largest.group").alias("largest"),
+        F.ceil(rest / CLUSTER_BLOCK).cast("int").alias("outer"),
+        F.ceil(F.col("largest.n") / CLUSTER_BLOCK).cast("int").alias("inner"),
+    )
+    inside = F.col("group") == F.col("largest")
+    own = F.when(inside, F.col("outer") + _block("inner")).otherwise(_block("outer"))
+    others = F.col("outer") + F.when(inside, 0).otherwise(F.col("inner"))
+    placed = grouped.join(sizes, "cluster").select("doc_id", "cluster", own.alias("own"), others.alias("others"))
+    blocks = F.sequence(F.lit(0), F.col("others") - 1)
+    cells = F.transform(blocks, lambda other: _cell(F.col("own"), other, "cluster"))
+    return placed.select("doc_id", cells.alias("cells"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (doc_id, text).
 
@@ -226,12 +299,20 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     candidates = into_cells(keys, ["band"], "doc_id", BUCKET_BLOCK).drop("band")
     candidates = candidates.join(first.select("doc_id", "signature"), "doc_id")
     survivors = by_cell(candidates).mapInArrow(_survivors(percent / 100), "a long, b long")
-    clusters = components(survivors).withColumnRenamed("node", "doc_id")
-    placed = into_cells(clusters, ["component"], "doc_id", CLUSTER_BLOCK).drop("component")
-    sets = docs.join(placed, "doc_id").mapInArrow(
-        _sets, "doc_id long, _cell long, _part int, _cross boolean, shingles binary"
-    )
-    links = by_cell(sets).mapInArrow(_verified(percent), "a long, b long")
+    clusters = components(survivors).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+
+    def verified(placed: DataFrame) -> DataFrame:
+        cells = "array<struct<_cell: long, _part: int, _cross: boolean>>"
+        sets = docs.join(placed, "doc_id").mapInArrow(_sets, f"doc_id long, cells {cells}, shingles binary")
+        sets = sets.select("doc_id", F.inline("cells"), "shingles")
+        return cut_lineage(by_cell(sets).mapInArrow(_verified(percent), "a long, b long"))
+
+    links = verified(cells_of_blocks(clusters))
+    large = clusters.groupBy("cluster").count().where(F.col("count") > CLUSTER_BLOCK).select("cluster")
+    large = cut_lineage(clusters.join(large, "cluster", "left_semi"))
+    if not large.isEmpty():
+        known = links.join(large, links.a == large.doc_id, "left_semi")
+        links = links.unionByName(verified(cells_of_the_rest(large, components(known))))
     links = links.unionByName(copies.where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
     found = components(links)
     return sketches.join(found, sketches.doc_id == found.node, "left").select(
