@@ -322,3 +322,30 @@ def test_distortion_is_the_mean_distance_to_the_centres(spark):
     for k, parts in ((1, [np.vstack(groups)]), (3, groups)):
         distances = np.concatenate([np.linalg.norm(p - p.mean(0), axis=1) for p in parts])
         assert found[k] == pytest.approx(distances.mean(), rel=1e-6)
+
+
+def jobs_so_far(spark) -> int:
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
+def test_elbow_fits_share_their_passes_over_the_customers(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, *map(float, p)) for i, p in enumerate(rng.normal(0, 1, (300, 3)))]
+    features = spark.createDataFrame(rows, "customer_id long, recency_z double, frequency_z double, monetary_z double")
+    before = jobs_so_far(spark)
+    assert [r["k"] for r in seg.elbow_curves(features).collect()] == list(range(1, 10))
+    assert jobs_so_far(spark) - before < 330  # at most 300 steps, whatever the number of fits
+
+
+def test_fits_taken_together_end_where_each_ends_alone(spark):
+    rng = np.random.default_rng(9)
+    points = rng.normal(0, 1, (400, 3))
+    table = spark.createDataFrame([tuple(map(float, p)) for p in points], Z_COLUMNS).repartition(3)
+    starts = [points[:k] for k in (2, 3, 5)] + [np.vstack([points[:2], points[:1]])]  # one centre twice
+    for start, (centres, cost) in zip(starts, seg.fit_together(table, starts)):
+        alone = start
+        for _ in range(300):
+            owner = ((points[:, None] - alone) ** 2).sum(2).argmin(1)
+            alone = np.array([points[owner == c].mean(0) if (owner == c).any() else alone[c] for c in range(len(alone))])
+        assert centres == pytest.approx(alone, abs=1e-9)
+        assert cost == pytest.approx(((points[:, None] - alone) ** 2).sum(2).min(1).sum())

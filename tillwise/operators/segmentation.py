@@ -6,14 +6,21 @@ the same data sees the same rows in the same order and returns the same centres;
 the best of several seeded runs is kept. Centres are few, so they travel to the
 executors as literals and the nearest centre of every customer is a plain column
 expression, with no join.
+
+The curves for choosing a segment count need about a hundred fits. MLlib would read the
+customers anew for each step of each fit, so there all fits take their steps together, one
+pass over the customers at a time.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel, TaskContext
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -40,16 +47,16 @@ def customer_features(rfm: DataFrame) -> DataFrame:
 ROWS_PER_PARTITION = 100_000
 
 
-def stable_points(features: DataFrame, key: str = "customer_id") -> DataFrame:
+def stable_points(features: DataFrame, key: str = "customer_id", rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Feature rows in a layout fixed by the data alone: hash-partitioned and sorted by key.
 
-    The partition count follows the number of customers (about 100,000 per
-    partition), so a small table costs one task per k-means iteration and a large
+    The partition count follows the number of customers (``rows_per_partition``
+    each), so a small table costs one task per k-means iteration and a large
     one spreads over the cluster. A fixed layout makes reruns see the same rows in
     the same order.
     """
     rows = features.count()
-    parts = max(1, math.ceil(rows / ROWS_PER_PARTITION))
+    parts = max(1, math.ceil(rows / rows_per_partition))
     return features.repartition(parts, key).sortWithinPartitions(key)
 
 
@@ -98,17 +105,121 @@ def fit_kmeans(points: DataFrame, k: int, seeds: tuple[int, ...], max_iter: int
     return best
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def _points_of(batches: Batches) -> Iterator[np.ndarray]:
+    """Blocks of points, a column each, below a row of ones."""
+    for batch in batches:
+        if batch.num_rows:
+            yield np.vstack([np.ones(batch.num_rows), *(c.to_numpy(zero_copy_only=False) for c in batch.columns)])
+
+
+def _distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Squared distances, a row per centre, less each point's squared distance from the origin."""
+    return np.column_stack([(centres**2).sum(1), -2 * centres]) @ points
+
+
+def _draw(fits: list[np.ndarray], seed: int) -> Callable[[Batches], Batches]:
+    """Draws one of a partition's points for each fit, in proportion to its squared distance
+    from the fit's centres; ``weights`` are the sums of those distances."""
+
+    def draw(batches: Batches) -> Batches:
+        rng = np.random.default_rng([seed, len(fits), TaskContext.get().partitionId()])
+        weights, drawn = np.zeros(len(fits)), np.zeros((len(fits), len(Z_COLUMNS)))
+        for points in _points_of(batches):
+            squares = (points[1:] ** 2).sum(0)
+            for i, centres in enumerate(fits):
+                far = (_distances(centres, points).min(0) + squares).clip(0) if len(centres) else points[0]
+                reached = far.cumsum()
+                weights[i] += reached[-1]
+                if rng.random() * weights[i] < reached[-1]:
+                    at = np.searchsorted(reached, rng.random() * reached[-1], side="right")
+                    drawn[i] = points[1:, min(at, len(far) - 1)]
+        yield pa.RecordBatch.from_arrays([pa.array([weights]), pa.array([drawn.ravel()])], ["weights", "found"])
+
+    return draw
+
+
+def _add_up(fits: list[np.ndarray]) -> Callable[[Batches], Batches]:
+    """Sums a partition's points by nearest centre: for each centre the number of points and the
+    sums of their coordinates; ``weights`` are each fit's summed squared distances."""
+
+    def add_up(batches: Batches) -> Batches:
+        weights, sums = np.zeros(len(fits)), [np.zeros((len(c), len(Z_COLUMNS) + 1)) for c in fits]
+        for points in _points_of(batches):
+            rows, squares = np.ascontiguousarray(points.T), (points[1:] ** 2).sum()
+            for i, centres in enumerate(fits):
+                distances = _distances(centres, points)
+                least = distances.min(0)
+                nearest = distances == least
+                if np.count_nonzero(nearest) > len(rows):  # a point between two centres goes to the first
+                    nearest = distances.argmin(0) == np.arange(len(centres))[:, None]
+                weights[i] += least.sum() + squares
+                sums[i] += nearest.astype(float) @ rows
+        yield pa.RecordBatch.from_arrays([pa.array([weights]), pa.array([np.vstack(sums).ravel()])], ["weights", "found"])
+
+    return add_up
+
+
+def _one_pass(points: DataFrame, task: Callable[[Batches], Batches]) -> tuple[np.ndarray, np.ndarray]:
+    """What ``task`` found, a row per partition."""
+    rows = points.select(*Z_COLUMNS).mapInArrow(task, "weights array<double>, found array<double>").collect()
+    return np.array([r["weights"] for r in rows]), np.array([r["found"] for r in rows])
+
+
+def starting_centres(points: DataFrame, sizes: list[int], seed: int) -> list[np.ndarray]:
+    """Starting centres for fits of the given sizes, drawn one by one far from each other (k-means++)."""
+    rng, fits = np.random.default_rng(seed), [np.empty((0, len(Z_COLUMNS))) for _ in sizes]
+    for step in range(max(sizes, default=0)):
+        growing = [i for i, k in enumerate(sizes) if k > step]
+        weights, drawn = _one_pass(points, _draw([fits[i] for i in growing], seed + step))
+        for at, i in enumerate(growing):
+            total = weights[:, at].sum()
+            if total > 0:
+                part = rng.choice(len(weights), p=weights[:, at] / total)
+                fits[i] = np.vstack([fits[i], drawn[part].reshape(len(growing), -1)[at]])
+    return fits
+
+
+def fit_together(points: DataFrame, starts: list[np.ndarray], max_iter: int = 300) -> list[tuple[np.ndarray, float]]:
+    """k-means from each of several sets of starting centres: (centres, sum of squared distances).
+
+    Every pass over ``points`` moves the centres of all fits that haven't settled. A fit has
+    settled when its centres stay where they are; a centre without points stays as well.
+    """
+    fits, costs, moving = list(starts), [math.inf] * len(starts), list(range(len(starts)))
+    for step in range(max_iter + 1):
+        if not moving:
+            break
+        weights, found = _one_pass(points, _add_up([fits[i] for i in moving]))
+        sums, still = found.sum(0).reshape(-1, len(Z_COLUMNS) + 1), []
+        ends = np.cumsum([len(fits[i]) for i in moving])
+        for i, cost, own in zip(moving, weights.sum(0), np.split(sums, ends[:-1])):
+            costs[i] = float(cost)
+            centres = np.where(own[:, :1] > 0, own[:, 1:] / np.maximum(own[:, :1], 1), fits[i])
+            if step < max_iter and not np.array_equal(centres, fits[i]):
+                fits[i] = centres
+                still.append(i)
+        moving = still
+    return list(zip(fits, costs))
+
+
 def elbow_curves(features: DataFrame, ks: range = range(1, 10), n_init: int = 3, seed: int = 42) -> DataFrame:
     """Per k: customers, inertia (sum of squared distances) and distortion (mean distance).
 
-    All k-means runs share one cached, stably laid-out copy of the features, and the
-    costs of every k come from a single aggregate against the fitted centres.
+    All k-means runs share one cached, stably laid-out copy of the features and every pass
+    over it, and the costs of every k come from a single aggregate against the fitted centres.
     """
-    points = stable_points(features.select("customer_id", *Z_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    # With so many fits in one pass, a task has enough to do with fewer customers.
+    points = stable_points(features.select("customer_id", *Z_COLUMNS), rows_per_partition=20_000).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # More centres leave more local optima, so larger k get more starts.
-        starts = {k: n_init if k <= 3 else n_init * (k - 1) for k in ks}
-        fits = {k: fit_kmeans(points, k, tuple(seed + i for i in range(starts[k])))[0] for k in ks}
+        sizes = [k for k in ks for _ in range(n_init if k <= 3 else n_init * (k - 1)) if k > 1]
+        fits = {k: fit_kmeans(points, k, (seed,))[0] for k in ks if k == 1}
+        found = fit_together(points, starting_centres(points, sizes, seed))
+        for k in sorted(set(sizes)):
+            fits[k] = min((fit for size, fit in zip(sizes, found) if size == k), key=lambda fit: fit[1])[0].tolist()
         aggs = [F.count(F.lit(1)).alias("customers")]
         for k, centres in fits.items():
             d2 = nearest_centre(centres)["d2"]
