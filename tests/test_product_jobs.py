@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwise.operators import (
-    communities, demand, period_customers, prices, returned_units, rule_intervals, sequences, spellings,
+    communities, demand, period_customers, prices, reports, returned_units, rule_intervals, sequences, spellings,
 )
 from tillwise.plans import baskets, products, retail
 
@@ -318,3 +318,16 @@ def test_returns_without_product_or_purchase(spark):
     assert [r["returned_units"] for r in returned_units.net_purchases(found).collect()] == [0.0]
     assert returned_units.unmatched_returns(found).count() == 2
     assert returned_units.match_returns(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_sales_report_counts_each_holder_once_per_row(spark):
+    """Keys that are missing have rows of their own beside the subtotals."""
+    lines = spark.sql("""
+        select timestamp_ntz'2011-01-05 00:00:00' as invoice_ts, country, category, invoice_no, customer_id, 2D as quantity, 3D as unit_price
+        from values ('A', 'x', '1', 7L), ('A', 'y', '1', 7L), ('A', 'y', '2', 7L), (null, 'x', '3', 8L), (null, 'x', null, null)
+        as t(country, category, invoice_no, customer_id)""")
+    rows = [tuple(r)[1:] for r in reports.sales_report(lines).where("month is null").collect()]
+    assert (None, None, 5, 3, 2, 10.0, 30.0) in rows
+    assert (None, None, 2, 1, 1, 4.0, 12.0) in rows
+    assert ("A", None, 3, 2, 1, 6.0, 18.0) in rows
+    assert ("A", "y", 2, 2, 1, 4.0, 12.0) in rows
