@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillwise.operators import cleaning, profiling
 from tillwise.plans import pipelines, retail, sales
@@ -129,3 +130,11 @@ def test_segment_baskets_add_up_to_the_customers(spark, tiny):
     assert sum(r["invoices"] for r in profile) == sum(r["frequency"] for r in customers)
     total = sum(r["invoices"] * r["mean_invoice_value"] for r in profile)
     assert total == pytest.approx(sum(r["monetary"] for r in customers))
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 10)
+    lines = spark.range(35).coalesce(1).select(*[F.col("id").cast("string").alias(c) for c in csv_files.RETAIL_HEADERS])
+    csv_files.write_csv(lines, f"{scratch}/csv", csv_files.RETAIL_HEADERS, "ISO-8859-1")
+    assert len([name for name in os.listdir(f"{scratch}/csv") if name.endswith(".csv")]) == 4
+    assert sorted(r["customer_id"] for r in csv_files.read_retail_csv(spark, f"{scratch}/csv").collect()) == list(range(35))

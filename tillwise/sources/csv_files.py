@@ -23,9 +23,14 @@ FORMAT = {
 }
 
 
+#: Rows of one file, at most. A file whose fields may hold line breaks is read by one task.
+ROWS_PER_FILE = 500_000
+
+
 def write_csv(lines: DataFrame, folder: str, headers: dict[str, str], encoding: str) -> None:
     """Store the columns named in ``headers``; characters the encoding lacks become '?'."""
-    lines.select(*[F.col(c).alias(h) for c, h in headers.items()]).write.options(**FORMAT, encoding=encoding).csv(folder)
+    named = lines.select(*[F.col(c).alias(h) for c, h in headers.items()])
+    named.write.options(**FORMAT, encoding=encoding, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
 def read_csv(
