@@ -138,3 +138,11 @@ def test_csv_files_stay_small_enough_for_one_task(spark, scratch, monkeypatch):
     csv_files.write_csv(lines, f"{scratch}/csv", csv_files.RETAIL_HEADERS, "ISO-8859-1")
     assert len([name for name in os.listdir(f"{scratch}/csv") if name.endswith(".csv")]) == 4
     assert sorted(r["customer_id"] for r in csv_files.read_retail_csv(spark, f"{scratch}/csv").collect()) == list(range(35))
+
+
+def test_ingest_keeps_both_sides_open_while_it_writes(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with ingest.both_sides_open(spark):
+        assert int(spark.conf.get(name)) == 2
+    assert spark.conf.get(name) == before

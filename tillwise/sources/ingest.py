@@ -8,6 +8,9 @@ partition. Output and quarantine together hold every input row once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,6 +96,21 @@ def with_status(validated: DataFrame) -> DataFrame:
     return validated.withColumn("ingest_status", status)
 
 
+@contextmanager
+def both_sides_open(spark: SparkSession) -> Iterator[None]:
+    """Writes that begin inside keep a file open for each status.
+
+    Otherwise a task first sorts all its rows by status, and holds them for it.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 2)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_ingested(validated: DataFrame, folder: str) -> T.StructType:
     """Write accepted rows and quarantine in one pass, partitioned by ``ingest_status``.
 
@@ -100,7 +118,8 @@ def write_ingested(validated: DataFrame, folder: str) -> T.StructType:
     schema to read it with.
     """
     rows = with_status(validated)
-    rows.write.partitionBy("ingest_status").parquet(folder)
+    with both_sides_open(rows.sparkSession):
+        rows.write.partitionBy("ingest_status").parquet(folder)
     return rows.schema
 
 
