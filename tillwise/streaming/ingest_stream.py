@@ -45,7 +45,8 @@ def _start(
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    with ingest.both_sides_open(spark):  # a query keeps the settings it started with
+        return writer.start()
 
 
 def _status(spark: SparkSession, source: str):
