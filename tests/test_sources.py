@@ -146,3 +146,10 @@ def test_ingest_keeps_both_sides_open_while_it_writes(spark):
     with ingest.both_sides_open(spark):
         assert int(spark.conf.get(name)) == 2
     assert spark.conf.get(name) == before
+
+
+def test_repeated_rows_are_told_apart_by_every_value(spark):
+    rows = [("a", None, 0.0), ("a", None, -0.0), (None, "a", 0.0), ("a", "", 0.0), ("a", "null", 0.0), ("a", None, float("nan")), ("a", None, None)]
+    table = spark.createDataFrame(rows, "x string, y string, z double")
+    assert tuple(profiling.duplicate_stats(table).first()) == (7, 1)
+    assert len(bytes(table.select(profiling.row_digest(table)).first()[0])) == 32
