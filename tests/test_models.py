@@ -349,3 +349,20 @@ def test_fits_taken_together_end_where_each_ends_alone(spark):
             alone = np.array([points[owner == c].mean(0) if (owner == c).any() else alone[c] for c in range(len(alone))])
         assert centres == pytest.approx(alone, abs=1e-9)
         assert cost == pytest.approx(((points[:, None] - alone) ** 2).sum(2).min(1).sum())
+
+
+def four_groups() -> np.ndarray:
+    rng = np.random.default_rng(10)
+    return np.array([(9, 9, 9), (9, -9, -9), (-9, 9, -9), (-9, -9, 9)])[:, None] + rng.normal(0, 0.1, (4, 20, 3))
+
+
+def group_features(spark):
+    rows = [(i, *map(float, p)) for i, p in enumerate(four_groups().reshape(-1, 3))]
+    return spark.createDataFrame(rows, "customer_id long, recency_z double, frequency_z double, monetary_z double")
+
+
+def test_segment_count_is_chosen_in_few_passes(spark):
+    features, before = group_features(spark), jobs_so_far(spark)
+    chosen = seg.choose_segment_count(seg.elbow_curves(features, ks=range(1, 8))).collect()
+    assert {r["criterion"]: r["chosen_k"] for r in chosen}["inertia"] == 4
+    assert jobs_so_far(spark) - before < 150
