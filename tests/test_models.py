@@ -366,3 +366,11 @@ def test_segment_count_is_chosen_in_few_passes(spark):
     chosen = seg.choose_segment_count(seg.elbow_curves(features, ks=range(1, 8))).collect()
     assert {r["criterion"]: r["chosen_k"] for r in chosen}["inertia"] == 4
     assert jobs_so_far(spark) - before < 150
+
+
+def test_distortion_takes_few_passes(spark):
+    features, before = group_features(spark), jobs_so_far(spark)
+    found = {r["k"]: r["distortion"] for r in seg.elbow_curves(features, ks=range(3, 7)).collect()}
+    groups = four_groups()
+    assert found[4] == pytest.approx(np.linalg.norm(groups - groups.mean(1, keepdims=True), axis=2).mean(), rel=1e-6)
+    assert jobs_so_far(spark) - before < 150
