@@ -331,3 +331,11 @@ def test_sales_report_counts_each_holder_once_per_row(spark):
     assert (None, None, 2, 1, 1, 4.0, 12.0) in rows
     assert ("A", None, 3, 2, 1, 6.0, 18.0) in rows
     assert ("A", "y", 2, 2, 1, 4.0, 12.0) in rows
+
+
+def test_frequent_sequences_are_stored_as_tables(spark):
+    """Spark knows the size of a stored table, so joins can send it to the customers."""
+    lines = made_up_lines(spark, [("1", "A", 1, 1), ("2", "B", 1, 2)])
+    found = sequences.purchase_sequences(lines, 0.5)
+    assert [r["products"] for r in found.collect()] == [["A", "B"]]
+    assert found.inputFiles()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import min_basket_count
-from tillwise.session import cut_lineage
+from tillwise.session import cut_lineage, stored
 
 
 def purchase_times(lines: DataFrame) -> DataFrame:
@@ -39,14 +39,15 @@ def purchase_sequences(lines: DataFrame, min_support: float = 0.05) -> DataFrame
     For each customer and sequence only the earliest time is kept at which the sequence can
     be complete: any continuation that is possible at all is possible from there. So a
     customer has one row per followed sequence however many invoices they have. Each length
-    is checkpointed.
+    is checkpointed. The frequent sequences themselves are few and stored as a table, whose size
+    Spark knows: it then sends them to the followers instead of shuffling all followers.
     """
     times = cut_lineage(purchase_times(lines))
     everyone = times.select("customer_id").distinct().count()
     need = min_basket_count(min_support, everyone)
 
     def frequent(followers: DataFrame) -> DataFrame:
-        return cut_lineage(followers.groupBy("products").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= need))
+        return stored(followers.groupBy("products").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= need))
 
     state = times.select("customer_id", F.array("item").alias("products"), F.element_at("times", 1).alias("done"))
     level = frequent(state)
