@@ -374,3 +374,17 @@ def test_distortion_takes_few_passes(spark):
     groups = four_groups()
     assert found[4] == pytest.approx(np.linalg.norm(groups - groups.mean(1, keepdims=True), axis=2).mean(), rel=1e-6)
     assert jobs_so_far(spark) - before < 150
+
+
+def test_starts_are_sought_among_cells_that_hold_every_point(spark, monkeypatch):
+    points = np.random.default_rng(12).normal(0, 1, (3000, 3))
+    table = spark.createDataFrame([tuple(map(float, p)) for p in points], Z_COLUMNS).persist()
+    monkeypatch.setattr(seg, "MAX_CELLS", 500)
+    means, numbers = seg.in_cells(table)
+    assert len(means) <= 500 and numbers.sum() == 3000
+    assert (means * numbers[:, None]).sum(0) == pytest.approx(points.sum(0))
+    before = jobs_so_far(spark)
+    starts = seg.starting_centres(table, [4, 4, 4, 7], 1)
+    assert {k: centres.shape for k, centres in starts.items()} == {4: (4, 3), 7: (7, 3)}
+    assert jobs_so_far(spark) - before < 20  # whatever the number of steps
+    table.unpersist()

@@ -7,9 +7,9 @@ the best of several seeded runs is kept. Centres are few, so they travel to the
 executors as literals and the nearest centre of every customer is a plain column
 expression, with no join.
 
-The curves for choosing a segment count need about a hundred fits. MLlib would read the
-customers anew for each step of each fit, so there all fits take their steps together, one
-pass over the customers at a time.
+The curves for choosing a segment count need about a hundred fits. They start on customers
+added up in small cells, a task for each fit. The best fit of each size then takes its steps
+over all customers until it settles, together with those of the other sizes, one pass at a time.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -106,6 +106,9 @@ def fit_kmeans(points: DataFrame, k: int, seeds: tuple[int, ...], max_iter: int
 
 
 Batches = Iterator[pa.RecordBatch]
+#: Width of the cells in which the search for starting centres adds up customers, in standard
+#: deviations, and the cells above which the width is doubled.
+CELL_WIDTH, MAX_CELLS = 0.05, 50_000
 
 
 def _points_of(batches: Batches) -> Iterator[np.ndarray]:
@@ -120,27 +123,6 @@ def _distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.column_stack([(centres**2).sum(1), -2 * centres]) @ points
 
 
-def _draw(fits: list[np.ndarray], seed: int) -> Callable[[Batches], Batches]:
-    """Draws one of a partition's points for each fit, in proportion to its squared distance
-    from the fit's centres; ``weights`` are the sums of those distances."""
-
-    def draw(batches: Batches) -> Batches:
-        rng = np.random.default_rng([seed, len(fits), TaskContext.get().partitionId()])
-        weights, drawn = np.zeros(len(fits)), np.zeros((len(fits), len(Z_COLUMNS)))
-        for points in _points_of(batches):
-            squares = (points[1:] ** 2).sum(0)
-            for i, centres in enumerate(fits):
-                far = (_distances(centres, points).min(0) + squares).clip(0) if len(centres) else points[0]
-                reached = far.cumsum()
-                weights[i] += reached[-1]
-                if rng.random() * weights[i] < reached[-1]:
-                    at = np.searchsorted(reached, rng.random() * reached[-1], side="right")
-                    drawn[i] = points[1:, min(at, len(far) - 1)]
-        yield pa.RecordBatch.from_arrays([pa.array([weights]), pa.array([drawn.ravel()])], ["weights", "found"])
-
-    return draw
-
-
 def _add_up(fits: list[np.ndarray]) -> Callable[[Batches], Batches]:
     """Sums a partition's points by nearest centre: for each centre the number of points and the
     sums of their coordinates; ``weights`` are each fit's summed squared distances."""
@@ -168,18 +150,69 @@ def _one_pass(points: DataFrame, task: Callable[[Batches], Batches]) -> tuple[np
     return np.array([r["weights"] for r in rows]), np.array([r["found"] for r in rows])
 
 
-def starting_centres(points: DataFrame, sizes: list[int], seed: int) -> list[np.ndarray]:
-    """Starting centres for fits of the given sizes, drawn one by one far from each other (k-means++)."""
-    rng, fits = np.random.default_rng(seed), [np.empty((0, len(Z_COLUMNS))) for _ in sizes]
-    for step in range(max(sizes, default=0)):
-        growing = [i for i, k in enumerate(sizes) if k > step]
-        weights, drawn = _one_pass(points, _draw([fits[i] for i in growing], seed + step))
-        for at, i in enumerate(growing):
-            total = weights[:, at].sum()
-            if total > 0:
-                part = rng.choice(len(weights), p=weights[:, at] / total)
-                fits[i] = np.vstack([fits[i], drawn[part].reshape(len(growing), -1)[at]])
-    return fits
+def in_cells(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All points, added up in the cells of a fine grid: the cells' means and numbers of points.
+
+    The grid gets coarser until no more than ``MAX_CELLS`` of its cells hold points.
+    """
+    width, at = CELL_WIDTH, [f"{c}_cell" for c in Z_COLUMNS]
+    while True:
+        grid = [F.floor(F.col(c) / width).alias(name) for c, name in zip(Z_COLUMNS, at)]
+        cells = points.groupBy(*grid).agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in Z_COLUMNS])
+        found = cells.limit(MAX_CELLS + 1).toArrow()
+        if found.num_rows <= MAX_CELLS:
+            found = found.sort_by([(name, "ascending") for name in at])
+            return np.column_stack([found[c].to_numpy() for c in Z_COLUMNS]), found["n"].to_numpy()
+        width *= 2
+
+
+def fit_cells(means: np.ndarray, numbers: np.ndarray, k: int, seed: list[int], max_iter: int = 300) -> tuple[np.ndarray, float]:
+    """k-means of cells that weigh as much as their points: (centres, sum of squared distances).
+
+    The starting centres are drawn one by one far from each other (k-means++).
+    """
+    rng, centres = np.random.default_rng(seed), np.empty((0, means.shape[1]))
+    points, squares = np.vstack([np.ones(len(means)), means.T]), (means**2).sum(1)
+    far = np.ones(len(means))
+    while len(centres) < k and (reached := (far * numbers).cumsum())[-1] > 0:
+        drawn = np.searchsorted(reached, rng.random() * reached[-1], side="right")
+        centres = np.vstack([centres, means[min(drawn, len(means) - 1)]])
+        far = (_distances(centres, points).min(0) + squares).clip(0)
+    for _ in range(max_iter):
+        nearest = _distances(centres, points).argmin(0)
+        held = np.bincount(nearest, numbers, len(centres))
+        sums = np.column_stack([np.bincount(nearest, numbers * x, len(centres)) for x in means.T])
+        moved = np.where(held[:, None] > 0, sums / np.maximum(held, 1)[:, None], centres)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return centres, float((numbers * (_distances(centres, points).min(0) + squares)).sum())
+
+
+def starting_centres(points: DataFrame, sizes: list[int], seed: int) -> dict[int, np.ndarray]:
+    """For each different size the centres of the best of its fits to the points' cells.
+
+    There are few cells, so one task takes a fit from its first centre to its last step.
+    """
+    if not sizes:
+        return {}
+    means, numbers = in_cells(points)
+    if not len(means):
+        return {k: means for k in sizes}
+
+    def fit(batches: Batches) -> Batches:
+        for batch in batches:
+            for i in batch["id"].to_pylist():
+                centres, cost = fit_cells(means, numbers, sizes[i], [seed, i])
+                yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([cost]), pa.array([centres.ravel()])], ["id", "cost", "centres"])
+
+    spark = points.sparkSession
+    tasks = min(len(sizes), spark.sparkContext.defaultParallelism)
+    fits = spark.range(0, len(sizes), 1, tasks).mapInArrow(fit, "id long, cost double, centres array<double>")
+    best: dict[int, np.ndarray] = {}
+    for r in sorted(fits.collect(), key=lambda r: (r["cost"], r["id"])):
+        best.setdefault(sizes[r["id"]], np.array(r["centres"]).reshape(-1, len(Z_COLUMNS)))
+    return best
 
 
 def fit_together(points: DataFrame, starts: list[np.ndarray], max_iter: int = 300) -> list[tuple[np.ndarray, float]]:
@@ -211,15 +244,14 @@ def elbow_curves(features: DataFrame, ks: range = range(1, 10), n_init: int = 3,
     All k-means runs share one cached, stably laid-out copy of the features and every pass
     over it, and the costs of every k come from a single aggregate against the fitted centres.
     """
-    # With so many fits in one pass, a task has enough to do with fewer customers.
-    points = stable_points(features.select("customer_id", *Z_COLUMNS), rows_per_partition=20_000).persist(StorageLevel.MEMORY_AND_DISK)
+    points = stable_points(features.select("customer_id", *Z_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # More centres leave more local optima, so larger k get more starts.
         sizes = [k for k in ks for _ in range(n_init if k <= 3 else n_init * (k - 1)) if k > 1]
         fits = {k: fit_kmeans(points, k, (seed,))[0] for k in ks if k == 1}
-        found = fit_together(points, starting_centres(points, sizes, seed))
-        for k in sorted(set(sizes)):
-            fits[k] = min((fit for size, fit in zip(sizes, found) if size == k), key=lambda fit: fit[1])[0].tolist()
+        starts = starting_centres(points, sizes, seed)
+        for k, (centres, _) in zip(starts, fit_together(points, list(starts.values()))):
+            fits[k] = centres.tolist()
         aggs = [F.count(F.lit(1)).alias("customers")]
         for k, centres in fits.items():
             d2 = nearest_centre(centres)["d2"]
