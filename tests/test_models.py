@@ -388,3 +388,12 @@ def test_starts_are_sought_among_cells_that_hold_every_point(spark, monkeypatch)
     assert {k: centres.shape for k, centres in starts.items()} == {4: (4, 3), 7: (7, 3)}
     assert jobs_so_far(spark) - before < 20  # whatever the number of steps
     table.unpersist()
+
+
+def test_only_the_best_fit_of_a_size_passes_over_the_customers(spark, monkeypatch):
+    passed, fit_together = [], seg.fit_together
+    monkeypatch.setattr(seg, "fit_together", lambda points, starts: passed.extend(map(len, starts)) or fit_together(points, starts))
+    found = {r["k"]: r["distortion"] for r in seg.elbow_curves(group_features(spark), ks=range(1, 6)).collect()}
+    assert sorted(passed) == [2, 3, 4, 5]
+    groups = four_groups()
+    assert found[4] == pytest.approx(np.linalg.norm(groups - groups.mean(1, keepdims=True), axis=2).mean(), rel=1e-6)
