@@ -35,6 +35,8 @@ BUCKET_BLOCK, CLUSTER_BLOCK = 2000, 300
 PIVOTS = 4
 #: Sets up to which those that hold an element are paired one by one.
 FREQUENT = 32
+#: Bits of the map in which documents are looked up before their texts are shuffled.
+BITMAP_SLOTS = 1 << 24
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(1, 1 << 32, HASHES, np.uint32) | np.uint32(1)
@@ -276,6 +278,20 @@ def cells_of_the_rest(clusters: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.select("doc_id", cells.alias("cells"))
 
 
+def probably_among(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``members``, and a few others.
+
+    Ids are looked up in a bitmap of bounded size that every task gets, so texts that a join
+    with the members would drop need not be shuffled for it.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_SLOTS))
+    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
+    bits = members.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bit"))
+    bits = bits.groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    found = docs.withColumn("_word", word).join(F.broadcast(bits), "_word").where(F.getbit("_bits", bit) == 1)
+    return found.select(*docs.columns)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (doc_id, text).
 
@@ -303,7 +319,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     def verified(placed: DataFrame) -> DataFrame:
         cells = "array<struct<_cell: long, _part: int, _cross: boolean>>"
-        sets = docs.join(placed, "doc_id").mapInArrow(_sets, f"doc_id long, cells {cells}, shingles binary")
+        sets = probably_among(docs, placed).join(placed, "doc_id").mapInArrow(_sets, f"doc_id long, cells {cells}, shingles binary")
         sets = sets.select("doc_id", F.inline("cells"), "shingles")
         return cut_lineage(by_cell(sets).mapInArrow(_verified(percent), "a long, b long"))
 
