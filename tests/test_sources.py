@@ -153,3 +153,12 @@ def test_repeated_rows_are_told_apart_by_every_value(spark):
     table = spark.createDataFrame(rows, "x string, y string, z double")
     assert tuple(profiling.duplicate_stats(table).first()) == (7, 1)
     assert len(bytes(table.select(profiling.row_digest(table)).first()[0])) == 32
+
+
+def test_profile_shuffles_values_once_and_no_whole_rows(spark):
+    jobs = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    table = spark.range(0, 1000, 1, 4).select((F.col("id") % 10).alias("x"), (F.col("id") % 500).cast("string").alias("y"))
+    before = jobs()
+    report = profiling.profile_table(table)
+    assert jobs() - before <= 3  # one for the values, one for their totals and one for the result
+    assert [(r["distinct_count"], r["row_count"], r["duplicate_rows"]) for r in report.collect()] == [(10, 1000, 500), (500, 1000, 500)]
