@@ -167,3 +167,13 @@ def test_recommendations_equal_brute_force(spark):
                 expected[customer, item] = max(r["confidence"], expected.get((customer, item), 0))
     assert {(r[0], r[1]): r[2] for r in mb.recommend_products(lines, rules).collect()} == expected
     assert expected
+
+
+def test_pairs_are_counted_as_the_general_miner_counts_them(spark):
+    rows = [(str(i), f"item {j}") for i in range(60) for j in range(1, 9) if i % j == 0] + [("0", None), (None, "item 1")]
+    lines = spark.createDataFrame(rows, "invoice_no string, description string")
+    pairs = mb.items_and_pairs(lines, 0.1)
+    general, _ = mb.itemsets_with_baskets(lines, 0.1, max_size=2)
+    assert sorted(map(tuple, pairs.collect())) == sorted(map(tuple, general.collect()))
+    assert pairs.where("size = 2").count() > 5
+    assert mb.items_and_pairs(lines.limit(0), 0.1).count() == 0

@@ -112,9 +112,38 @@ def itemsets_apriori(
     max_size: int | None = None,
 ) -> DataFrame:
     """Frequent itemsets level by level (Apriori); see :func:`itemsets_with_baskets`."""
+    if max_size == 2:
+        return items_and_pairs(lines, min_support, basket, item)
     return itemsets_with_baskets(lines, min_support, basket, item, max_size)[0]
 
 
+def items_and_pairs(lines: DataFrame, min_support: float, basket: str = "invoice_no", item: str = "description") -> DataFrame:
+    """Frequent items and frequent pairs of them.
+
+    No further level builds on the pairs that each basket holds, so these are only counted, never
+    stored, and items go by short numbers meanwhile. Frequent items are few: at most the mean
+    size of a basket divided by ``min_support``.
+    """
+    held = basket_items(lines, basket, item).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = held.select("basket").distinct().count()
+        if n == 0:
+            return _empty_itemsets(lines)
+        frequent = F.col("basket_count") >= min_basket_count(min_support, n)
+        singles = held.groupBy("item").agg(F.count(F.lit(1)).alias("basket_count")).where(frequent)
+        singles = cut_lineage(singles.withColumn("number", F.monotonically_increasing_id()))
+        numbered = held.join(F.broadcast(singles.select("item", "number")), "item")
+        a, b = (numbered.select("basket", F.col("number").alias(end)) for end in "ab")
+        found = a.join(b, "basket").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("basket_count")).where(frequent)
+        for end in "ab":
+            names = singles.select(F.col("number").alias(end), F.col("item").alias(f"item_{end}"))
+            found = found.join(F.broadcast(names), end)
+        found = cut_lineage(found.select(F.array_sort(F.array("item_a", "item_b")).alias("items"), "basket_count"))
+        return _itemset_rows(singles.select(F.array("item").alias("items"), "basket_count").unionByName(found), n)
+    finally:
+        held.unpersist()
+
+
 def itemsets_with_baskets(
     lines: DataFrame, min_support: float = 0.01, basket: str = "invoice_no", item: str = "description",
     max_size: int | None = None,
