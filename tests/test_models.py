@@ -12,7 +12,7 @@ from tillwise.functions.special import digamma, log_gamma
 from tillwise.operators import purchase_models as pm
 from tillwise.operators import segmentation as seg
 from tillwise.operators.cleaning import clean_retail, clean_sales
-from tillwise.operators.rfm import Z_COLUMNS, rfm_table
+from tillwise.operators.rfm import Z_COLUMNS, rfm_from_untyped, rfm_table
 from tillwise.plans import retail
 from tillwise.sources.tables import read_receipt_lines, read_retail_lines
 
@@ -397,3 +397,26 @@ def test_only_the_best_fit_of_a_size_passes_over_the_customers(spark, monkeypatc
     assert sorted(passed) == [2, 3, 4, 5]
     groups = four_groups()
     assert found[4] == pytest.approx(np.linalg.norm(groups - groups.mean(1, keepdims=True), axis=2).mean(), rel=1e-6)
+
+
+def test_a_pass_over_the_customers_allows_many_steps(spark):
+    points = np.random.default_rng(3).normal(0, 1, (20_000, 3))
+    table = spark.createDataFrame([tuple(map(float, p)) for p in points], Z_COLUMNS).repartition(2).persist()
+    table.count()
+    before = jobs_so_far(spark)
+    (centres, cost), = seg.fit_together(table, [points[:5]])
+    assert jobs_so_far(spark) - before < 60  # it takes about 160 steps
+    distances = ((points[:, None] - centres) ** 2).sum(2)
+    owner = distances.argmin(1)
+    assert centres == pytest.approx(np.array([points[owner == c].mean(0) for c in range(5)]), abs=1e-9)
+    assert cost == pytest.approx(distances.min(1).sum())
+    table.unpersist()
+
+
+def test_invoice_times_are_read_after_adding_up_their_lines(spark):
+    # Made-up lines: invoice "a" of customer 1 has two times, and customer 2 has one line.
+    lines = [("a", "x", 2.0, "12/1/19 8:07", 1.5, 1), ("a", "x", 2.0, "12/1/19 8:07", 1.5, 1), ("a", "y", 1.0, "12/1/19 10:07", 4.0, 1),
+             ("b", "x", 0.0, "1/5/20 9:00", 2.0, 1), ("a", "x", 3.0, "1/7/20 8:59", 1.0, 2)]
+    raw = spark.createDataFrame(lines, "invoice_no string, description string, quantity double, invoice_date string, unit_price double, customer_id long")
+    found = {tuple(r) for r in rfm_from_untyped(raw).collect()}
+    assert found == {(1, 2, 2, 10.0), (2, 1, 1, 3.0)}

@@ -9,7 +9,8 @@ expression, with no join.
 
 The curves for choosing a segment count need about a hundred fits. They start on customers
 added up in small cells, a task for each fit. The best fit of each size then takes its steps
-over all customers until it settles, together with those of the other sizes, one pass at a time.
+over all customers until it settles. Between two steps only customers near a border between
+centres can change sides, so one pass sums up the others and allows many steps.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -111,43 +113,22 @@ Batches = Iterator[pa.RecordBatch]
 CELL_WIDTH, MAX_CELLS = 0.05, 50_000
 
 
-def _points_of(batches: Batches) -> Iterator[np.ndarray]:
-    """Blocks of points, a column each, below a row of ones."""
-    for batch in batches:
-        if batch.num_rows:
-            yield np.vstack([np.ones(batch.num_rows), *(c.to_numpy(zero_copy_only=False) for c in batch.columns)])
-
-
 def _distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Squared distances, a row per centre, less each point's squared distance from the origin."""
-    return np.column_stack([(centres**2).sum(1), -2 * centres]) @ points
-
+    """Squared distances, a row per centre, less each point's squared distance from the origin.
 
-def _add_up(fits: list[np.ndarray]) -> Callable[[Batches], Batches]:
-    """Sums a partition's points by nearest centre: for each centre the number of points and the
-    sums of their coordinates; ``weights`` are each fit's summed squared distances."""
+    ``points`` has a column for each point, below a row of ones.
+    """
+    return np.column_stack([(centres**2).sum(1), -2 * centres]) @ points
 
-    def add_up(batches: Batches) -> Batches:
-        weights, sums = np.zeros(len(fits)), [np.zeros((len(c), len(Z_COLUMNS) + 1)) for c in fits]
-        for points in _points_of(batches):
-            rows, squares = np.ascontiguousarray(points.T), (points[1:] ** 2).sum()
-            for i, centres in enumerate(fits):
-                distances = _distances(centres, points)
-                least = distances.min(0)
-                nearest = distances == least
-                if np.count_nonzero(nearest) > len(rows):  # a point between two centres goes to the first
-                    nearest = distances.argmin(0) == np.arange(len(centres))[:, None]
-                weights[i] += least.sum() + squares
-                sums[i] += nearest.astype(float) @ rows
-        yield pa.RecordBatch.from_arrays([pa.array([weights]), pa.array([np.vstack(sums).ravel()])], ["weights", "found"])
 
-    return add_up
+def _add_up(points: np.ndarray, nearest: np.ndarray, k: int) -> np.ndarray:
+    """For each of ``k`` centres the number of its points and the sums of their coordinates."""
+    return np.column_stack([np.bincount(nearest, row, k) for row in points])
 
 
-def _one_pass(points: DataFrame, task: Callable[[Batches], Batches]) -> tuple[np.ndarray, np.ndarray]:
-    """What ``task`` found, a row per partition."""
-    rows = points.select(*Z_COLUMNS).mapInArrow(task, "weights array<double>, found array<double>").collect()
-    return np.array([r["weights"] for r in rows]), np.array([r["found"] for r in rows])
+def _moved(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The means of the centres' points; a centre without points stays."""
+    return np.where(sums[:, :1] > 0, sums[:, 1:] / np.maximum(sums[:, :1], 1), centres)
 
 
 def in_cells(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -173,16 +154,14 @@ def fit_cells(means: np.ndarray, numbers: np.ndarray, k: int, seed: list[int], m
     """
     rng, centres = np.random.default_rng(seed), np.empty((0, means.shape[1]))
     points, squares = np.vstack([np.ones(len(means)), means.T]), (means**2).sum(1)
+    weighted = points * numbers
     far = np.ones(len(means))
     while len(centres) < k and (reached := (far * numbers).cumsum())[-1] > 0:
         drawn = np.searchsorted(reached, rng.random() * reached[-1], side="right")
         centres = np.vstack([centres, means[min(drawn, len(means) - 1)]])
         far = (_distances(centres, points).min(0) + squares).clip(0)
     for _ in range(max_iter):
-        nearest = _distances(centres, points).argmin(0)
-        held = np.bincount(nearest, numbers, len(centres))
-        sums = np.column_stack([np.bincount(nearest, numbers * x, len(centres)) for x in means.T])
-        moved = np.where(held[:, None] > 0, sums / np.maximum(held, 1)[:, None], centres)
+        moved = _moved(centres, _add_up(weighted, _distances(centres, points).argmin(0), len(centres)))
         if np.array_equal(moved, centres):
             break
         centres = moved
@@ -192,7 +171,8 @@ def fit_cells(means: np.ndarray, numbers: np.ndarray, k: int, seed: list[int], m
 def starting_centres(points: DataFrame, sizes: list[int], seed: int) -> dict[int, np.ndarray]:
     """For each different size the centres of the best of its fits to the points' cells.
 
-    There are few cells, so one task takes a fit from its first centre to its last step.
+    There are few cells, so one task takes a fit from its first centre to its last step. Fits
+    with the most centres take longest and go first.
     """
     if not sizes:
         return {}
@@ -207,32 +187,88 @@ def starting_centres(points: DataFrame, sizes: list[int], seed: int) -> dict[int
                 yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([cost]), pa.array([centres.ravel()])], ["id", "cost", "centres"])
 
     spark = points.sparkSession
-    tasks = min(len(sizes), spark.sparkContext.defaultParallelism)
-    fits = spark.range(0, len(sizes), 1, tasks).mapInArrow(fit, "id long, cost double, centres array<double>")
+    fits = spark.range(len(sizes) - 1, -1, -1, len(sizes)).mapInArrow(fit, "id long, cost double, centres array<double>")
     best: dict[int, np.ndarray] = {}
     for r in sorted(fits.collect(), key=lambda r: (r["cost"], r["id"])):
         best.setdefault(sizes[r["id"]], np.array(r["centres"]).reshape(-1, len(Z_COLUMNS)))
     return best
 
 
+#: Points near a border that a fit takes from one pass: at most this share, and this many in all.
+BORDER_SHARE, MAX_BORDER_POINTS = 0.1, 100_000
+
+
+def _split_at_borders(fits: list[np.ndarray], share: float) -> Callable[[Batches], Batches]:
+    """Tells a partition's points near a border between two centres from the others, a row per fit.
+
+    ``border`` holds the given share of the points, those nearest to a border. ``sums`` adds up the
+    others by nearest centre, and each of them is nearer to it than to any other by ``lead`` or more.
+    ``squares`` is the sum of all points' squared distances from the origin.
+    """
+
+    def split(batches: Batches) -> Batches:
+        blocks = [np.vstack([np.ones(b.num_rows), *(c.to_numpy(zero_copy_only=False) for c in b.columns)]) for b in batches if b.num_rows]
+        if not blocks:
+            return
+        points = np.hstack(blocks)
+        squares, near = (points[1:] ** 2).sum(0), int(share * points.shape[1])
+        for i, centres in enumerate(fits):
+            distances = _distances(centres, points)
+            two = np.partition(np.vstack([distances, np.full(len(squares), np.inf)]), 1, axis=0)[:2]
+            leads = np.subtract(*np.sqrt((two[::-1] + squares).clip(0)))
+            order = np.argpartition(leads, near)
+            border, others = order[:near], order[near:]
+            sums = _add_up(points[:, others], distances.argmin(0)[others], len(centres))
+            found = [i, squares.sum(), leads[others].min(), sums.ravel(), points[1:, border].T.ravel()]
+            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in found], ["fit", "squares", "lead", "sums", "border"])
+
+    return split
+
+
+def _step_near_borders(
+    centres: np.ndarray, others: np.ndarray, lead: float, border: np.ndarray, steps: int
+) -> tuple[np.ndarray, np.ndarray, int, bool]:
+    """Moves centres while no point but those of ``border`` can change to another centre.
+
+    Returns the centres, the sums of their points, the steps left and whether the fit has ended.
+    """
+    start, points = centres, np.vstack([np.ones(len(border)), border.T])
+    while True:
+        sums = others + _add_up(points, _distances(centres, points).argmin(0), len(centres))
+        moved = _moved(centres, sums)
+        if not steps or np.array_equal(moved, centres):
+            return centres, sums, steps, True
+        centres, steps = moved, steps - 1
+        # Two centres can close a lead by moving half of it each; the rest allows for rounding.
+        if 2 * np.sqrt(((centres - start) ** 2).sum(1).max()) + 1e-6 >= lead:
+            return centres, sums, steps, False
+
+
 def fit_together(points: DataFrame, starts: list[np.ndarray], max_iter: int = 300) -> list[tuple[np.ndarray, float]]:
     """k-means from each of several sets of starting centres: (centres, sum of squared distances).
 
-    Every pass over ``points`` moves the centres of all fits that haven't settled. A fit has
-    settled when its centres stay where they are; a centre without points stays as well.
+    Every pass over ``points`` serves all fits that haven't settled, each for as many steps as the
+    points it found near borders allow, and for one at least. A fit has settled when its centres
+    stay where they are; a centre without points stays as well. A task holds a partition of
+    ``points`` in memory (see :func:`stable_points`).
     """
-    fits, costs, moving = list(starts), [math.inf] * len(starts), list(range(len(starts)))
-    for step in range(max_iter + 1):
-        if not moving:
-            break
-        weights, found = _one_pass(points, _add_up([fits[i] for i in moving]))
-        sums, still = found.sum(0).reshape(-1, len(Z_COLUMNS) + 1), []
-        ends = np.cumsum([len(fits[i]) for i in moving])
-        for i, cost, own in zip(moving, weights.sum(0), np.split(sums, ends[:-1])):
-            costs[i] = float(cost)
-            centres = np.where(own[:, :1] > 0, own[:, 1:] / np.maximum(own[:, :1], 1), fits[i])
-            if step < max_iter and not np.array_equal(centres, fits[i]):
-                fits[i] = centres
+    fits, costs, steps = list(starts), [0.0] * len(starts), [max_iter] * len(starts)
+    moving = list(range(len(starts))) if (rows := points.count()) else []
+    while moving:
+        split = _split_at_borders([fits[i] for i in moving], min(BORDER_SHARE, MAX_BORDER_POINTS / rows))
+        found = points.select(*Z_COLUMNS).mapInArrow(
+            split, "fit long, squares double, lead double, sums array<double>, border array<double>"
+        ).toArrow()
+        still = []
+        for at, i in enumerate(moving):
+            own = found.filter(pc.equal(found["fit"], at))
+            others = pc.list_flatten(own["sums"]).to_numpy().reshape(-1, len(fits[i]), len(Z_COLUMNS) + 1).sum(0)
+            border = pc.list_flatten(own["border"]).to_numpy().reshape(-1, len(Z_COLUMNS))
+            fits[i], sums, steps[i], ended = _step_near_borders(fits[i], others, pc.min(own["lead"]).as_py(), border, steps[i])
+            if ended:
+                to_origin = (fits[i] ** 2).sum(1) @ sums[:, 0] - 2 * (fits[i] * sums[:, 1:]).sum()
+                costs[i] = max(0.0, float(pc.sum(own["squares"]).as_py() + to_origin))
+            else:
                 still.append(i)
         moving = still
     return list(zip(fits, costs))

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import segmentation as seg
+from tillwise.operators.cleaning import valid_retail_lines
+from tillwise.operators.rfm import rfm_from_untyped
 from tillwise.plans.retail import RFM_TABLE_SQL, STANDARDIZE_FEATURES_SQL, rfm_table_job
-from tillwise.sources.tables import read_segment_centres
+from tillwise.sources.tables import read_retail_lines, read_segment_centres
 
 _ASSIGNED_SQL = f"""
 WITH r AS ({RFM_TABLE_SQL}), z AS ({STANDARDIZE_FEATURES_SQL}),
@@ -59,7 +61,7 @@ def name_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return seg.customer_features(rfm_table_job(spark, tables_dir))
+    return seg.customer_features(rfm_from_untyped(valid_retail_lines(read_retail_lines(spark, tables_dir))))
 
 
 def elbow_inertia_job(spark: SparkSession, tables_dir: str) -> DataFrame:
